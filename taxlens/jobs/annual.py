@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from taxlens.plans import annual_panels as P
 from taxlens.plans import annual_rules as R
 from taxlens.plans import warehouse as W
+from taxlens.sources.sinks import cut_lineage
 from taxlens.sources.tables import Tables
 
 # The last year of the audit window; year-scoped views default to it.
@@ -19,39 +20,68 @@ DEFAULT_YEAR = 2024
 
 
 class AnnualInputs:
-    """The annual tables of one root folder, derived lazily from the raw ones."""
+    """The annual tables of one root folder, derived lazily from the raw ones.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``staged=True`` the group-year tables that feed several later plans
+    (annual totals, analytic base, rule hits) are checkpointed once when
+    first used, so a job that fans out over them does not re-plan and re-run
+    the warehouse chain for each consumer. They are small next to the
+    monthly declarations they summarise.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, staged: bool = False):
         self.t = Tables(spark, root)
+        self.staged = staged
+        self._memo: dict = {}
+
+    def _once(self, key, build, stage: bool = False):
+        # Each derived table is planned once per instance and shared by the
+        # plans that use it.
+        if key not in self._memo:
+            df = build()
+            self._memo[key] = cut_lineage(df) if stage and self.staged else df
+        return self._memo[key]
+
+    def use_stored(self, annual: DataFrame | None = None, base: DataFrame | None = None,
+                   flags: DataFrame | None = None, share=R.DEFAULT_SHARE,
+                   tolerance=R.DEFAULT_TOLERANCE) -> "AnnualInputs":
+        """Build later tables from already stored ones instead of the raw chain."""
+        for key, df in (("annual", annual), ("base", base), (("flags", share, tolerance), flags)):
+            if df is not None:
+                self._memo[key] = df
+        return self
 
     @property
     def cadastro(self) -> DataFrame:
         return self.t.cadastro
 
     def monthly(self) -> DataFrame:
-        return W.monthly_declarations(self.t.dime_declaracoes, self.cadastro)
+        return self._once("monthly", lambda: W.monthly_declarations(self.t.dime_declaracoes, self.cadastro))
 
     def annual(self) -> DataFrame:
-        return W.annual_declarations(self.monthly())
+        return self._once("annual", lambda: W.annual_declarations(self.monthly()), stage=True)
 
     def credits(self) -> DataFrame:
-        return W.annual_credits(self.t.dcip)
+        return self._once("credits", lambda: W.annual_credits(self.t.dcip))
 
     def base(self) -> DataFrame:
-        return W.analytic_base(self.annual(), self.cadastro, self.credits())
+        return self._once("base", lambda: W.analytic_base(self.annual(), self.cadastro, self.credits()),
+                          stage=True)
 
     def panel(self) -> DataFrame:
-        return W.sector_panel(self.annual(), self.cadastro)
+        return self._once("panel", lambda: W.sector_panel(self.annual(), self.cadastro))
 
     def rule_hits(self, share=R.DEFAULT_SHARE, tolerance=R.DEFAULT_TOLERANCE) -> dict[str, DataFrame]:
-        return R.run_rules(self.base(), self.cadastro, self.t.cfop_sumarizada, self.t.dime_quadros,
-                           share, tolerance)
+        return self._once(("hits", share, tolerance), lambda: R.run_rules(
+            self.base(), self.cadastro, self.t.cfop_sumarizada, self.t.dime_quadros, share, tolerance))
 
     def flags(self, share=R.DEFAULT_SHARE, tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
-        return R.tag_union(self.rule_hits(share, tolerance))
+        return self._once(("flags", share, tolerance), lambda: R.tag_union(self.rule_hits(share, tolerance)),
+                          stage=True)
 
     def features(self, share=R.DEFAULT_SHARE, tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
-        return P.annual_features(self.panel(), self.credits(), self.flags(share, tolerance), R.FLAGS)
+        return self._once(("features", share, tolerance), lambda: P.annual_features(
+            self.panel(), self.credits(), self.flags(share, tolerance), R.FLAGS))
 
 
 # --- warehouse -------------------------------------------------------------------------------

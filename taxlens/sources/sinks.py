@@ -39,6 +39,16 @@ class Warehouse:
         return spark.read.parquet(self.path(name))
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into ``spark.checkpoint.dir``.
+
+    Used for small intermediate tables read by several later plans: they are
+    computed once, and a lost executor re-reads the checkpoint files instead
+    of replaying the upstream plan. Never a machine-local copy.
+    """
+    return df.checkpoint(eager=True)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path``, replacing all earlier content, and read it back.
 
@@ -97,3 +107,16 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def stream_source(path: str) -> str:
+    """A path the file stream source accepts for ``path``.
+
+    A landing folder is used as is. A single Parquet file (one table file)
+    becomes a glob that matches only that file, since the stream source
+    lists folders and globs rather than plain files.
+    """
+    p = path.rstrip("/")
+    if os.path.isfile(local_path(p)):
+        return f"{p[:-1]}[{p[-1]}]"
+    return p

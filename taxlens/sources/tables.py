@@ -125,9 +125,15 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._read: dict[str, DataFrame] = {}
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        return read_table(self.spark, self.root, name, columns)
+        # One scan node per table: later plans reuse it, so the file listing
+        # and schema check happen once and repeated subplans share exchanges.
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        df = self._read[name]
+        return df.select(*columns) if columns is not None else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
