@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic stays on (guarded divisions
@@ -36,12 +38,31 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; that
+    setting is used as is. Only a local-mode session without one (tests,
+    a laptop) gets a fresh scratch folder of its own.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir"))
+        return
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints "
+                           "and stored tables")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stored tables and stream progress default to folders below it, so every
     executor and a restarted driver see the same files.
     """
+    ensure_checkpoint_dir(spark)
     # The configured base stays the same across driver restarts; the folder
     # returned by getCheckpointDir() carries a per-context suffix.
     directory = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)

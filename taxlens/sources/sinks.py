@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.session import checkpoint_dir
+from taxlens.session import checkpoint_dir, ensure_checkpoint_dir
 
 
 class Warehouse:
@@ -46,6 +46,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     computed once, and a lost executor re-reads the checkpoint files instead
     of replaying the upstream plan. Never a machine-local copy.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
