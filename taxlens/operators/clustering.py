@@ -1,44 +1,124 @@
 """K-means profiles and a two-component projection of scaled features.
 
-K-means is MLlib's distributed implementation (k-means|| start, Lloyd
-iterations as cluster-wide aggregates), restarted with successive seeds; the
-fit with the lowest within-cluster sum of squares wins. Labels are then
-renumbered by the smallest key of each cluster so they do not depend on the
-random start.
-
-The projection needs the covariance of at most a few dozen columns: one
-Spark aggregate computes every pairwise population covariance, NumPy
-diagonalises the small matrix on the driver, and the projection is column
-arithmetic back on the executors.
+Both are built from per-partition partial sums: each task reduces its Arrow
+batches with NumPy to a few small arrays, only those arrays reach the
+driver (their size depends on the number of columns, clusters and restarts,
+never on the rows), and the driver adds them up. This is the same
+aggregate-then-combine pattern MLlib uses internally, written so that:
+
+* every k-means restart advances in the same pass over the data: one Spark
+  job per Lloyd iteration for all restarts together, instead of one
+  sequence of jobs per restart;
+* the covariance of the model inputs costs one pass, however many columns.
+
+Cluster labels are renumbered by the smallest key of each cluster, so they
+do not depend on the random start. Principal components are signed so their
+largest-magnitude loading is positive.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PARTIAL_SCHEMA = "part binary"
+
+
+def _partials(df: DataFrame, columns: list[str], reduce) -> list:
+    """Run ``reduce(matrix) -> picklable`` on every Arrow batch; collect the results."""
+    cols = list(columns)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"part": [pickle.dumps(reduce(pdf[cols].to_numpy(dtype=float)))]})
+
+    return [pickle.loads(r[0]) for r in df.select(*cols).mapInPandas(run, PARTIAL_SCHEMA).collect()]
+
+
+# --- k-means -----------------------------------------------------------------------------------
+
+def _assign(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest center (lowest index on ties) and squared distance, per restart."""
+    d = ((x[None, :, None, :] - centers[:, None, :, :]) ** 2).sum(axis=3)  # restarts x rows x k
+    label = d.argmin(axis=2)
+    return label, np.take_along_axis(d, label[:, :, None], axis=2)[:, :, 0]
+
+
+def _initial_centers(df: DataFrame, key: str, columns: list[str], k: int, restarts: int,
+                     seed: int) -> np.ndarray:
+    """For each restart, the ``k`` rows with the smallest hash of (key, restart, seed)."""
+    h = F.xxhash64(F.col(key), F.col("_r"), F.lit(seed))
+    cand = df.select(key, *columns, F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("_r"))
+    w = Window.partitionBy("_r").orderBy(h, key)
+    picked = (cand.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= k)
+              .select("_r", "_i", *columns).collect())
+    centers = np.zeros((restarts, k, len(columns)))
+    for row in picked:
+        centers[row["_r"], row["_i"] - 1] = [row[c] for c in columns]
+    return centers
+
 
 def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int = 10, seed: int = 42,
-           max_iter: int = 50) -> DataFrame:
-    """``key, cluster`` with clusters numbered 0..k-1 by their smallest key."""
-    vectors = (VectorAssembler(inputCols=list(columns), outputCol="_features")
-               .transform(df.select(key, *columns)).select(key, "_features").persist())
-    best = None
-    for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, featuresCol="_features",
-                       predictionCol="_c").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    labelled = best[1].transform(vectors).select(key, "_c")
+           max_iter: int = 100, tol: float = 1e-9) -> DataFrame:
+    """``key, cluster`` with clusters numbered 0..k-1 by their smallest key.
+
+    Lloyd iterations from ``restarts`` random starts run together; the start
+    with the lowest within-cluster sum of squares wins. A cluster left empty
+    keeps its previous center.
+    """
+    data = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns]).persist()
+    n = data.count()
+    if n == 0:
+        data.unpersist()
+        return df.sparkSession.createDataFrame([], f"{key} {dict(df.dtypes)[key]}, cluster int")
+    k = min(k, n)
+    centers = _initial_centers(data, key, columns, k, restarts, seed)
+    d = len(columns)
+    cost = np.full(restarts, np.inf)
+    for _ in range(max_iter):
+        c = centers
+
+        def step(x, c=c):
+            label, dist = _assign(x, c)
+            sums = np.zeros((restarts, k, d))
+            counts = np.zeros((restarts, k))
+            for r in range(restarts):
+                np.add.at(sums[r], label[r], x)
+                np.add.at(counts[r], label[r], 1)
+            return sums, counts, dist.sum(axis=1)
+
+        parts = _partials(data, columns, step)
+        sums = sum(p[0] for p in parts)
+        counts = sum(p[1] for p in parts)
+        cost = sum(p[2] for p in parts)
+        new = np.where(counts[:, :, None] > 0, sums / np.maximum(counts, 1)[:, :, None], centers)
+        moved = float(np.abs(new - centers).max())
+        centers = new
+        if moved <= tol:
+            break
+    # Cost of the final centers decides the winning restart.
+    final = _partials(data, columns, lambda x: _assign(x, centers)[1].sum(axis=1))
+    cost = sum(final)
+    best = centers[int(np.argmin(cost))]
+    cols = list(columns)
+    key_type = dict(data.dtypes)[key]
+
+    def label_rows(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            lab = _assign(x, best[None])[0][0] if len(x) else np.zeros(0, dtype=int)
+            yield pd.DataFrame({key: pdf[key], "_c": lab.astype("int32")})
+
+    labelled = data.mapInPandas(label_rows, f"{key} {key_type}, _c int")
     firsts = labelled.groupBy("_c").agg(F.min(key).alias("_first"))
     order = firsts.select("_c", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("cluster"))
-    out = labelled.join(F.broadcast(order), "_c").select(key, "cluster")
-    vectors.unpersist()
-    return out
+    # ``order`` has at most k rows.
+    return labelled.join(F.broadcast(order), "_c").select(key, "cluster")
 
 
 def cluster_count(n: int, lo: int = 2, hi: int = 5, per: int = 10) -> int:
@@ -46,52 +126,44 @@ def cluster_count(n: int, lo: int = 2, hi: int = 5, per: int = 10) -> int:
     return min(hi, max(lo, n // per))
 
 
+# --- principal components ----------------------------------------------------------------------
+
 def covariance_matrix(df: DataFrame, columns: list[str]) -> np.ndarray:
-    """Population covariance matrix of ``columns`` from one Spark aggregate."""
+    """Population covariance of ``columns`` from per-partition sums and cross-products."""
+    parts = _partials(df, columns, lambda x: (len(x), x.sum(axis=0), x.T @ x))
     d = len(columns)
-    aggs = [F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"c{i}_{j}")
-            for i, a in enumerate(columns) for j, b in enumerate(columns) if j >= i]
-    row = df.agg(*aggs).first()
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
-    return cov
+    if not parts:
+        return np.zeros((d, d))
+    n = sum(p[0] for p in parts)
+    s = sum(p[1] for p in parts)
+    xtx = sum(p[2] for p in parts)
+    mean = s / n
+    return xtx / n - np.outer(mean, mean)
 
 
 def principal_components(df: DataFrame, columns: list[str], n: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` leading unit eigenvectors (rows) and their share of total variance.
-
-    Each vector is signed so its largest-magnitude loading is positive.
-    """
+    """The ``n`` leading unit eigenvectors (rows) and their share of total variance."""
     cov = covariance_matrix(df, columns)
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1][:n]
-    comps = vectors[:, order].T
+    comps = vectors[:, order].T.copy()
     for c in comps:
         if c[np.argmax(np.abs(c))] < 0:
             c *= -1
     total = float(np.trace(cov))
-    shares = np.array([values[i] / total if total > 0 else 0.0 for i in order])
-    if total <= 0:
-        comps = np.zeros_like(comps)
-    return comps, shares
+    if total <= 1e-12:
+        return np.zeros_like(comps), np.zeros(len(order))
+    return comps, np.array([max(values[i], 0.0) / total for i in order])
 
 
-def project(df: DataFrame, key: str, columns: list[str], names=("pc1", "pc2"),
-            center: bool = False) -> tuple[DataFrame, np.ndarray]:
-    """Rows projected on the leading components; also returns the variance shares."""
+def project(df: DataFrame, key: str, columns: list[str], names=("pc1", "pc2")) -> tuple[DataFrame, np.ndarray]:
+    """Rows projected on the leading components (inputs already centred); also the variance shares."""
     comps, shares = principal_components(df, columns, len(names))
-    means = {}
-    if center:
-        row = df.agg(*[F.avg(c).alias(c) for c in columns]).first()
-        means = {c: row[c] or 0.0 for c in columns}
     exprs = []
     for name, comp in zip(names, comps):
-        terms = [F.lit(float(w)) * (F.col(c).cast("double") - F.lit(means.get(c, 0.0)))
-                 for w, c in zip(comp, columns) if w != 0.0]
-        value = terms[0] if terms else F.lit(0.0)
-        for t in terms[1:]:
-            value = value + t
+        value = F.lit(0.0)
+        for w, c in zip(comp, columns):
+            if w != 0.0:
+                value = value + F.lit(float(w)) * F.col(c).cast("double")
         exprs.append(value.alias(name))
     return df.select(key, *exprs), shares

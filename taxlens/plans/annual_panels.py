@@ -15,7 +15,13 @@ from taxlens.functions.columns import period, ratio
 from taxlens.operators.histogram import histogram
 from taxlens.operators.ranking import top_k
 from taxlens.operators.statistics import box_stats, correlation_matrix as _corr_matrix
-from taxlens.plans.warehouse import registered_roots
+from taxlens.operators.histogram import histogram_sql
+from taxlens.plans.annual_rules import ALL_FLAGS_SQL as _FLAGS
+from taxlens.plans.warehouse import ANALYTIC_BASE_SQL as _BASE
+from taxlens.plans.warehouse import ANNUAL_CREDITS_SQL as _CREDITS
+from taxlens.plans.warehouse import ANNUAL_DECLARATIONS_SQL as _ANNUAL
+from taxlens.plans.warehouse import MONTHLY_DECLARATIONS_SQL as _MONTHLY
+from taxlens.plans.warehouse import SECTOR_PANEL_SQL as _PANEL
 
 REGISTRY_COLUMNS = ["ie", "cnpj", "cnpj_raiz", "razao_social", "nome_fantasia", "cnae", "cnae_desc",
                     "regime_tributacao", "enquadramento", "nome_ges", "municipio",
@@ -314,23 +320,35 @@ ANNUAL_FEATURE_SUMS = [
 
 
 def annual_features(panel: DataFrame, credits: DataFrame, flags: DataFrame, flag_names: list[str]) -> DataFrame:
-    """One feature row per group: attributes, sums, means, volatility, ratios, growth, credit, flags."""
+    """One feature row per group: attributes, sums, means, volatility, ratios, growth, credit, flags.
+
+    One aggregate over the panel computes the attributes, sums, moments and
+    the first/last-year revenue; credit and rule features are aggregated per
+    group on their own tables and joined to that one row per group.
+    """
     fat = F.col("faturamento_total")
+    year_if_known = F.when(fat.isNotNull(), F.col("ano"))
     g = panel.groupBy("cnpj_raiz").agg(
         F.max("razao_social").alias("razao_social"), F.max("cnae").alias("cnae"),
         F.max("cnae_desc").alias("cnae_desc"), F.max("regime_tributacao").alias("regime"),
         F.max("nome_ges").alias("nome_ges"), F.max("municipio").alias("municipio"),
         F.max("ind_simples_nacional").alias("ind_simples"),
-        F.countDistinct("ano").alias("qtd_anos"),
+        # The panel has one row per group and year, so counting years needs no distinct.
+        F.count("ano").alias("qtd_anos"),
         F.max("qtd_estabelecimentos").alias("max_estabelecimentos"),
         *[F.sum(c).alias(n) for n, c in ANNUAL_FEATURE_SUMS],
         F.avg(fat).cast("double").alias("fat_medio"),
         F.avg("icms_recolher_total").cast("double").alias("icms_medio"),
-        F.coalesce(F.stddev_samp(fat.cast("double")), F.lit(0.0)).alias("fat_std"))
+        F.coalesce(F.stddev_samp(fat.cast("double")), F.lit(0.0)).alias("fat_std"),
+        F.min_by(fat, year_if_known).alias("fat_primeiro_ano"),
+        F.max_by(fat, year_if_known).alias("fat_ultimo_ano"))
+    first, last = F.col("fat_primeiro_ano"), F.col("fat_ultimo_ano")
     g = g.withColumns({
         "total_saidas": (F.col("saidas_int") + F.col("saidas_ie") + F.col("exportacao")).cast("decimal(38,2)"),
         "total_entradas": (F.col("entradas_int") + F.col("entradas_ie") + F.col("importacao"))
         .cast("decimal(38,2)"),
+        "variacao_fat_pct": F.when(first > 0, F.lit(100.0) * (last - first).cast("double") / first.cast("double"))
+        .otherwise(F.lit(0.0)),
     })
     g = g.withColumns({
         "carga_tributaria": F.lit(100.0) * ratio("icms_total", "bc_saidas_total"),
@@ -340,9 +358,20 @@ def annual_features(panel: DataFrame, credits: DataFrame, flags: DataFrame, flag
         "razao_cred_deb": ratio("creditos_total", "debitos_total"),
         "coef_var_fat": F.lit(100.0) * ratio("fat_std", "fat_medio"),
     })
-    out = (g.join(revenue_growth(panel), "cnpj_raiz", "left")
-           .join(credit_features(panel, credits), "cnpj_raiz", "left")
-           .join(flag_features(panel, flags, flag_names), "cnpj_raiz", "left"))
+    k = credits.groupBy("cnpj_raiz").agg(
+        F.sum("vl_cp_total").alias("cp_total_dcip"), F.countDistinct("tipo_beneficio").alias("qtd_tipos_ttd"),
+        F.max("teve_extempraneo").alias("teve_extempraneo"))
+    f = F.col("flag")
+    hits = flags.groupBy("cnpj_raiz").agg(
+        F.countDistinct("flag").alias("qtd_flags"),
+        *[F.max(F.when(f == n, 1).otherwise(0)).alias(n) for n in flag_names])
+    out = g.join(k, "cnpj_raiz", "left").join(hits, "cnpj_raiz", "left").withColumns({
+        "cp_total_dcip": F.coalesce(F.col("cp_total_dcip"), F.lit(0)).cast("decimal(38,2)"),
+        "qtd_tipos_ttd": F.coalesce(F.col("qtd_tipos_ttd"), F.lit(0)).cast("bigint"),
+        "teve_extempraneo": F.coalesce(F.col("teve_extempraneo"), F.lit(0)).cast("int"),
+        "qtd_flags": F.coalesce(F.col("qtd_flags"), F.lit(0)).cast("bigint"),
+        **{n: F.coalesce(F.col(n), F.lit(0)).cast("int") for n in flag_names},
+    })
     return out.select(*annual_feature_columns(flag_names))
 
 
@@ -354,3 +383,203 @@ def annual_feature_columns(flag_names: list[str]) -> list[str]:
                "pct_dcip_fat", "pct_exportacao", "pct_entradas_ie", "razao_cred_deb", "coef_var_fat",
                "fat_primeiro_ano", "fat_ultimo_ano", "variacao_fat_pct", "cp_total_dcip", "qtd_tipos_ttd",
                "teve_extempraneo", "qtd_flags"] + list(flag_names))
+
+
+# Reference SQL (DuckDB) over views named like the raw tables; year-scoped
+# statements use the year 2024 and the default sizes.
+_SUMS = ", ".join(f"SUM({m}) AS {m}" for m in MONTHLY_SERIES_MEASURES)
+
+TAXPAYER_KPIS_SQL = f"""
+SELECT cnpj_raiz, SUM(faturamento_total) AS fat_total, SUM(icms_recolher_total) AS icms_total,
+       SUM(creditos_total) AS creditos_total, SUM(cred_dcip_total) AS dcip_total,
+       MAX(qtd_estabelecimentos) AS max_estabelecimentos
+FROM ({_ANNUAL}) GROUP BY cnpj_raiz
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT cnpj_raiz, printf('%d-%02d', ano, mes) AS periodo, {_SUMS} FROM ({_MONTHLY}) GROUP BY 1, 2
+"""
+
+EFD_SERIES_SQL = f"""
+SELECT cnpj_raiz, printf('%d-%02d', ano, mes) AS periodo, {", ".join(f"SUM({m}) AS {m}" for m in EFD_MEASURES)}
+FROM efd_e110 GROUP BY 1, 2
+"""
+
+CREDIT_SERIES_SQL = """
+SELECT cnpj_raiz, printf('%d-%02d', ano, mes) AS periodo, tipo_beneficio,
+       SUM(vl_credito_presumido) AS vl_credito_presumido FROM dcip GROUP BY 1, 2, 3
+"""
+
+CREDIT_KPIS_SQL = f"""
+WITH k AS (SELECT cnpj_raiz, COALESCE(SUM(vl_cp_total), 0) AS cp_total, list_sort(list(DISTINCT tipo_beneficio)) AS tipos,
+                  MAX(teve_extempraneo) AS teve_extempraneo FROM ({_CREDITS}) GROUP BY cnpj_raiz),
+     b AS (SELECT cnpj_raiz, SUM(faturamento_total) AS fat FROM ({_BASE}) GROUP BY cnpj_raiz)
+SELECT k.cnpj_raiz, k.cp_total, k.tipos, k.teve_extempraneo,
+       CASE WHEN b.fat IS NULL THEN NULL WHEN b.fat > 0 THEN 100.0 * CAST(k.cp_total AS DOUBLE) / CAST(b.fat AS DOUBLE)
+            ELSE 0.0 END AS pct_cp_faturamento
+FROM k LEFT JOIN b ON k.cnpj_raiz = b.cnpj_raiz
+"""
+
+RECONCILE_DECLARATIONS_SQL = f"""
+WITH e AS (SELECT cnpj_raiz, ano, SUM(vl_tot_debitos) AS efd_debitos, SUM(vl_tot_creditos) AS efd_creditos,
+                  SUM(vl_icms_recolher) AS efd_icms FROM efd_e110 GROUP BY 1, 2)
+SELECT COALESCE(a.cnpj_raiz, e.cnpj_raiz) AS cnpj_raiz, COALESCE(a.ano, e.ano) AS ano, a.debitos_total,
+       a.creditos_total, a.icms_recolher_total, e.efd_debitos, e.efd_creditos, e.efd_icms,
+       a.debitos_total - e.efd_debitos AS dif_debitos, a.creditos_total - e.efd_creditos AS dif_creditos,
+       a.icms_recolher_total - e.efd_icms AS dif_icms
+FROM ({_ANNUAL}) a FULL OUTER JOIN e ON a.cnpj_raiz = e.cnpj_raiz AND a.ano = e.ano
+"""
+
+TAXPAYER_HISTORY_SQL = _MONTHLY
+
+REGISTRY_LISTING_SQL = f"SELECT DISTINCT {', '.join(REGISTRY_COLUMNS)} FROM cadastro"
+
+REGISTRY_DISTRIBUTION_SQL = """
+SELECT * FROM (SELECT 'cnae' AS dimensao, cnae AS valor, cnae_desc AS descricao, COUNT(*) AS qtd
+               FROM cadastro GROUP BY cnae, cnae_desc
+               ORDER BY qtd DESC, cnae NULLS LAST, cnae_desc NULLS LAST LIMIT 15)
+UNION ALL SELECT 'ges', nome_ges, NULL, COUNT(*) FROM cadastro GROUP BY nome_ges
+UNION ALL SELECT 'regime', regime_tributacao, NULL, COUNT(*) FROM cadastro GROUP BY regime_tributacao
+"""
+
+SEARCH_TAXPAYERS_SQL = f"""
+SELECT DISTINCT {', '.join(REGISTRY_COLUMNS)} FROM cadastro
+WHERE contains(translate(cnpj, './-', ''), 'malharia') OR contains(replace(ie, '.', ''), 'malharia')
+   OR contains(upper(razao_social), 'MALHARIA')
+ORDER BY {', '.join(c + ' NULLS LAST' for c in ['cnpj'] + [c for c in REGISTRY_COLUMNS if c != 'cnpj'])}
+LIMIT 20
+"""
+
+TOP_REVENUE_SQL = f"""
+WITH r AS (SELECT * FROM (SELECT cnpj_raiz, razao_social, cnae_desc, nome_ges, municipio,
+             ROW_NUMBER() OVER (PARTITION BY cnpj_raiz ORDER BY ie NULLS LAST, razao_social NULLS LAST,
+               cnae_desc NULLS LAST, nome_ges NULLS LAST, municipio NULLS LAST) AS rn
+           FROM cadastro WHERE cnpj_raiz IS NOT NULL) WHERE rn = 1)
+SELECT a.cnpj_raiz, r.razao_social, r.cnae_desc, r.nome_ges, r.municipio, a.faturamento_total,
+       a.icms_recolher_total, a.cred_dcip_total
+FROM ({_ANNUAL}) a JOIN r ON a.cnpj_raiz = r.cnpj_raiz WHERE a.ano = 2024
+ORDER BY a.faturamento_total DESC NULLS LAST, a.cnpj_raiz LIMIT 10
+"""
+
+TOP_CREDIT_SQL = f"""
+SELECT cnpj_raiz, razao_social, cnae_desc, tipo_cp, faturamento_total, vl_cp_total, icms_recolher_total
+FROM ({_BASE}) WHERE ano = 2024 AND vl_cp_total > 0 ORDER BY vl_cp_total DESC, cnpj_raiz LIMIT 10
+"""
+
+SECTOR_EVOLUTION_SQL = f"""
+SELECT ano, COUNT(DISTINCT cnpj_raiz) AS qtd_contribuintes, SUM(faturamento_total) AS faturamento_setor,
+       SUM(receita_bruta_total) AS receita_bruta_setor, SUM(debitos_total) AS debitos_setor,
+       SUM(creditos_total) AS creditos_setor, SUM(icms_recolher_total) AS icms_setor,
+       SUM(cred_dcip_total) AS dcip_setor, SUM(saidas_internas) AS saidas_internas_setor,
+       SUM(saidas_interestaduais) AS saidas_ie_setor, SUM(exportacao) AS exportacao_setor,
+       SUM(entradas_internas) AS entradas_internas_setor, SUM(entradas_interestaduais) AS entradas_ie_setor,
+       SUM(importacao) AS importacao_setor, AVG(faturamento_total) AS faturamento_medio,
+       AVG(icms_recolher_total) AS icms_medio
+FROM ({_ANNUAL}) GROUP BY ano
+"""
+
+SECTOR_KPIS_SQL = f"""
+SELECT COUNT(DISTINCT cnpj_raiz) AS qtd_grupos, SUM(faturamento_total) AS fat_total,
+       SUM(icms_recolher_total) AS icms_total, SUM(cred_dcip_total) AS dcip_total FROM ({_PANEL})
+"""
+
+REVENUE_HISTOGRAM_SQL = histogram_sql(
+    f"SELECT faturamento_total AS x FROM ({_PANEL}) WHERE ano = 2024 AND faturamento_total > 0", 50)
+
+TAX_BURDEN_DISTRIBUTION_SQL = histogram_sql(f"""
+SELECT x FROM (SELECT CASE WHEN bc_saidas_total > 0 THEN 100.0 * CAST(icms_recolher_total AS DOUBLE)
+                            / CAST(bc_saidas_total AS DOUBLE) ELSE 0.0 END AS x
+               FROM ({_PANEL}) WHERE ano = 2024) WHERE x BETWEEN 0 AND 30""", 50)
+
+REVENUE_CONCENTRATION_SQL = f"""
+WITH p AS (SELECT cnpj_raiz, faturamento_total FROM ({_PANEL}) WHERE ano = 2024),
+     t AS (SELECT * FROM p ORDER BY faturamento_total DESC NULLS LAST, cnpj_raiz LIMIT 10)
+SELECT 'Top 10' AS grupo, COALESCE((SELECT SUM(faturamento_total) FROM t), 0) AS faturamento
+UNION ALL
+SELECT 'Demais', COALESCE((SELECT SUM(faturamento_total) FROM p), 0) - COALESCE((SELECT SUM(faturamento_total) FROM t), 0)
+"""
+
+REVENUE_BOXPLOT_SQL = f"""
+WITH p AS (SELECT nome_ges, CAST(faturamento_total AS DOUBLE) AS x FROM ({_PANEL})
+           WHERE ano = 2024 AND nome_ges IS NOT NULL),
+     t AS (SELECT nome_ges FROM p GROUP BY nome_ges ORDER BY SUM(x) DESC NULLS LAST, nome_ges LIMIT 10),
+     s AS (SELECT nome_ges, COUNT(x) AS n, MIN(x) AS minimo, quantile_cont(x, 0.25) AS q1,
+                  quantile_cont(x, 0.5) AS mediana, quantile_cont(x, 0.75) AS q3, MAX(x) AS maximo
+           FROM p WHERE nome_ges IN (SELECT nome_ges FROM t) AND x IS NOT NULL GROUP BY nome_ges)
+SELECT s.*, (SELECT MIN(x) FROM p WHERE p.nome_ges = s.nome_ges AND x >= s.q1 - 1.5 * (s.q3 - s.q1)) AS whisker_lo,
+       (SELECT MAX(x) FROM p WHERE p.nome_ges = s.nome_ges AND x <= s.q3 + 1.5 * (s.q3 - s.q1)) AS whisker_hi,
+       (SELECT COUNT(*) FROM p WHERE p.nome_ges = s.nome_ges
+          AND (x < s.q1 - 1.5 * (s.q3 - s.q1) OR x > s.q3 + 1.5 * (s.q3 - s.q1))) AS outliers
+FROM s
+"""
+
+CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b,
+  CASE WHEN stddev_pop(CAST({a} AS DOUBLE)) > 0 AND stddev_pop(CAST({b} AS DOUBLE)) > 0
+       THEN GREATEST(-1.0, LEAST(1.0, covar_pop(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE))
+            / (stddev_pop(CAST({a} AS DOUBLE)) * stddev_pop(CAST({b} AS DOUBLE))))) END AS corr
+FROM ({_PANEL}) WHERE ano = 2024 AND {a} IS NOT NULL AND {b} IS NOT NULL"""
+    for a in CORRELATION_MEASURES for b in CORRELATION_MEASURES)
+
+REVENUE_VS_TAX_POINTS_SQL = f"""
+SELECT cnpj_raiz, razao_social, municipio, faturamento_total, icms_recolher_total,
+       GREATEST(cred_dcip_total, 0) AS dcip_positivo
+FROM ({_PANEL}) WHERE ano = 2024 AND faturamento_total > 0
+"""
+
+REVENUE_GROWTH_SQL = f"""
+SELECT cnpj_raiz, f AS fat_primeiro_ano, l AS fat_ultimo_ano,
+       CASE WHEN f > 0 THEN 100.0 * CAST(l - f AS DOUBLE) / CAST(f AS DOUBLE) ELSE 0.0 END AS variacao_fat_pct
+FROM (SELECT cnpj_raiz, arg_min(faturamento_total, ano) FILTER (WHERE faturamento_total IS NOT NULL) AS f,
+             arg_max(faturamento_total, ano) FILTER (WHERE faturamento_total IS NOT NULL) AS l
+      FROM ({_PANEL}) GROUP BY cnpj_raiz)
+"""
+
+CREDIT_FEATURES_SQL = f"""
+WITH k AS (SELECT cnpj_raiz, SUM(vl_cp_total) AS s, COUNT(DISTINCT tipo_beneficio) AS t, MAX(teve_extempraneo) AS e
+           FROM ({_CREDITS}) GROUP BY cnpj_raiz)
+SELECT p.cnpj_raiz, COALESCE(k.s, 0) AS cp_total_dcip, COALESCE(k.t, 0) AS qtd_tipos_ttd,
+       COALESCE(k.e, 0) AS teve_extempraneo
+FROM (SELECT DISTINCT cnpj_raiz FROM ({_PANEL})) p LEFT JOIN k ON p.cnpj_raiz = k.cnpj_raiz
+"""
+
+_FLAG_NAMES = ["ICMS_BAIXO", "ENT_COMERCIAL", "CP_SEM_PROD", "CP_CUMULATIVO", "Q9070_Q14031"]
+
+FLAG_FEATURES_SQL = f"""
+WITH f AS ({_FLAGS}),
+     g AS (SELECT cnpj_raiz, COUNT(DISTINCT flag) AS qtd_flags,
+                  {", ".join(f"MAX(CASE WHEN flag = '{n}' THEN 1 ELSE 0 END) AS {n}" for n in _FLAG_NAMES)}
+           FROM f GROUP BY cnpj_raiz)
+SELECT p.cnpj_raiz, COALESCE(g.qtd_flags, 0) AS qtd_flags,
+       {", ".join(f"COALESCE(g.{n}, 0) AS {n}" for n in _FLAG_NAMES)}
+FROM (SELECT DISTINCT cnpj_raiz FROM ({_PANEL})) p LEFT JOIN g ON p.cnpj_raiz = g.cnpj_raiz
+"""
+
+_RATIO = "CASE WHEN CAST({b} AS DOUBLE) > 0 THEN CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE) ELSE 0.0 END"
+
+ANNUAL_FEATURES_SQL = f"""
+WITH g AS (SELECT cnpj_raiz, MAX(razao_social) AS razao_social, MAX(cnae) AS cnae, MAX(cnae_desc) AS cnae_desc,
+                  MAX(regime_tributacao) AS regime, MAX(nome_ges) AS nome_ges, MAX(municipio) AS municipio,
+                  MAX(ind_simples_nacional) AS ind_simples, COUNT(DISTINCT ano) AS qtd_anos,
+                  MAX(qtd_estabelecimentos) AS max_estabelecimentos,
+                  {", ".join(f"SUM({c}) AS {n}" for n, c in ANNUAL_FEATURE_SUMS)},
+                  AVG(faturamento_total) AS fat_medio, AVG(icms_recolher_total) AS icms_medio,
+                  COALESCE(stddev_samp(CAST(faturamento_total AS DOUBLE)), 0.0) AS fat_std
+           FROM ({_PANEL}) GROUP BY cnpj_raiz),
+     h AS (SELECT *, saidas_int + saidas_ie + exportacao AS total_saidas,
+                  entradas_int + entradas_ie + importacao AS total_entradas FROM g)
+SELECT h.cnpj_raiz, razao_social, cnae, cnae_desc, regime, nome_ges, municipio, ind_simples, qtd_anos,
+       max_estabelecimentos, {", ".join(n for n, _ in ANNUAL_FEATURE_SUMS)}, total_saidas, total_entradas,
+       fat_medio, icms_medio, fat_std,
+       100.0 * {_RATIO.format(a="icms_total", b="bc_saidas_total")} AS carga_tributaria,
+       100.0 * {_RATIO.format(a="dcip_total", b="fat_total")} AS pct_dcip_fat,
+       100.0 * {_RATIO.format(a="exportacao", b="total_saidas")} AS pct_exportacao,
+       100.0 * {_RATIO.format(a="entradas_ie", b="total_entradas")} AS pct_entradas_ie,
+       {_RATIO.format(a="creditos_total", b="debitos_total")} AS razao_cred_deb,
+       100.0 * {_RATIO.format(a="fat_std", b="fat_medio")} AS coef_var_fat,
+       r.fat_primeiro_ano, r.fat_ultimo_ano, r.variacao_fat_pct, c.cp_total_dcip, c.qtd_tipos_ttd, c.teve_extempraneo,
+       f.qtd_flags, {", ".join("f." + n for n in _FLAG_NAMES)}
+FROM h JOIN ({REVENUE_GROWTH_SQL}) r ON r.cnpj_raiz = h.cnpj_raiz
+JOIN ({CREDIT_FEATURES_SQL}) c ON c.cnpj_raiz = h.cnpj_raiz
+JOIN ({FLAG_FEATURES_SQL}) f ON f.cnpj_raiz = h.cnpj_raiz
+"""

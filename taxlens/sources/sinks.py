@@ -11,11 +11,12 @@ lineage a lost executor would otherwise have to replay.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.session import checkpoint_dir, ensure_checkpoint_dir
+from taxlens.session import checkpoint_dir
 
 
 class Warehouse:
@@ -40,14 +41,17 @@ class Warehouse:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into ``spark.checkpoint.dir``.
+    """Write ``df`` once as a Parquet table below ``spark.checkpoint.dir`` and read it back.
 
     Used for small intermediate tables read by several later plans: they are
-    computed once, and a lost executor re-reads the checkpoint files instead
-    of replaying the upstream plan. Never a machine-local copy.
+    computed once, and a lost executor re-reads the files instead of
+    replaying the upstream plan. Unlike ``Dataset.checkpoint()``, which runs
+    the plan once for the action and again to write the checkpoint, the write
+    is the only pass. The folder is shared storage, never a machine-local copy.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_dir(df.sparkSession)}/taxlens_stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

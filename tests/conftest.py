@@ -14,6 +14,11 @@ import pytest
 from taxlens.session import build_session
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", 8, app_name="taxlens-tests")
