@@ -18,6 +18,7 @@ from taxlens.operators.isolation_forest import isolation_forest
 from taxlens.operators.ranking import competition_rank, top_k
 from taxlens.operators.scaling import min_max_scale, standardize
 from taxlens.functions.columns import round_half_away
+from taxlens.plans.annual_panels import ANNUAL_FEATURES_SQL
 
 KEY = "cnpj_raiz"
 
@@ -181,3 +182,34 @@ def scoring_table(features: DataFrame, trees: int = 200, contamination: float =
            .join(projection(std).select(KEY, "pc1", "pc2"), KEY))
     return out.select(KEY, "is_anomalia", "decision", "score_fiscal",
                       band_of("score_fiscal").alias("faixa_risco"), "ranking", "cluster", "pc1", "pc2")
+
+
+def _scaled_sql(kind: str) -> str:
+    clean = ", ".join(
+        f"CASE WHEN {c} IS NULL OR isnan(CAST({c} AS DOUBLE)) OR isinf(CAST({c} AS DOUBLE)) THEN 0.0 "
+        f"ELSE CAST({c} AS DOUBLE) END AS {c}" for c in MODEL_INPUTS)
+    if kind == "z":
+        cols = ", ".join(f"CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - AVG({c}) OVER ()) / stddev_pop({c}) OVER () "
+                         f"ELSE 0.0 END AS {c}" for c in MODEL_INPUTS)
+    else:
+        cols = ", ".join(f"CASE WHEN MAX({c}) OVER () > MIN({c}) OVER () THEN ({c} - MIN({c}) OVER ()) / "
+                         f"(MAX({c}) OVER () - MIN({c}) OVER ()) ELSE 0.0 END AS {c}" for c in MODEL_INPUTS)
+    return f"SELECT cnpj_raiz, {cols} FROM (SELECT cnpj_raiz, {clean} FROM ({ANNUAL_FEATURES_SQL}))"
+
+
+def _risk_profile_sql() -> str:
+    parts = []
+    for c in PROFILE_INDICATORS:
+        x = f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT cnpj_raiz, '{c}' AS indicador, "
+            f"CASE WHEN MAX({x}) OVER () > MIN({x}) OVER () THEN ({x} - MIN({x}) OVER ()) / (MAX({x}) OVER () - MIN({x}) OVER ()) ELSE 0.0 END AS valor, "
+            f"CASE WHEN MAX({x}) OVER () > MIN({x}) OVER () THEN (AVG({x}) OVER () - MIN({x}) OVER ()) / (MAX({x}) OVER () - MIN({x}) OVER ()) ELSE 0.0 END AS media "
+            f"FROM f")
+    return f"WITH f AS ({ANNUAL_FEATURES_SQL}) " + " UNION ALL ".join(parts)
+
+
+# Reference SQL (DuckDB) for the deterministic scaled views of the features.
+ANNUAL_STANDARDIZED_FEATURES_SQL = _scaled_sql("z")
+ANNUAL_MIN_MAX_FEATURES_SQL = _scaled_sql("minmax")
+RISK_PROFILE_SQL = _risk_profile_sql()

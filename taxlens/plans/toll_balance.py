@@ -265,3 +265,14 @@ SELECT COALESCE(SUM(vl_remetido), 0) AS vl_remetido, COUNT(*) AS qtd_linhas,
        COUNT(DISTINCT cod_part) AS qtd_parceiros
 FROM ({UNRETURNED_SHIPMENTS_SQL})
 """
+
+FILING_BALANCE_TOTALS_SQL = f"""
+WITH b AS ({SHIPMENT_BALANCE_SQL}),
+     f AS (SELECT identificadorarquivo FROM b GROUP BY 1 ORDER BY SUM(vl_remetido) DESC, identificadorarquivo LIMIT 1)
+SELECT COALESCE(SUM(COALESCE(vl_remetido, 0)), 0) AS vl_remetido, COALESCE(SUM(COALESCE(vl_retornado, 0)), 0) AS vl_retornado,
+       COALESCE(SUM(COALESCE(vl_industrializacao, 0)), 0) AS vl_industrializacao,
+       COALESCE(SUM(COALESCE(saldo_valor, 0)), 0) AS saldo_valor,
+       COUNT(*) FILTER (WHERE saldo_qtd > 0) AS pendentes, COUNT(*) FILTER (WHERE saldo_qtd = 0) AS ok,
+       COUNT(*) FILTER (WHERE saldo_qtd < 0) AS excesso
+FROM b WHERE identificadorarquivo IN (SELECT identificadorarquivo FROM f)
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from taxlens.functions.cfop import cfop_label, is_return, is_shipment
 from taxlens.operators.ranking import top_k_per_group
+from taxlens.plans.toll_balance import SHIPMENT_BALANCE_SQL, UNRETURNED_SHIPMENTS_SQL
+from taxlens.plans.toll_overview import CFOP_LABEL_SQL
 
 LINE_COLUMNS = ["identificadorarquivo", "chv_nfe", "cod_part", "cnpj_participante", "cod_item", "cfop",
                 "mes_referencia", "dt_doc", "qtd", "vl_item", "vl_icms"]
@@ -125,17 +127,72 @@ def top_partners(flows_with_names: DataFrame, k: int = 15) -> DataFrame:
                       "valor_total", "qtd_operacoes", "qtd_itens")
 
 
-PARTY_FLOWS_SQL = """
+_PARTY_FLOWS_TEMPLATE = """
 WITH f AS (SELECT DISTINCT codigocnpj AS party_cnpj, identificadorarquivo FROM mapa_contribuintes),
      p AS (SELECT DISTINCT codigocnpj AS party_cnpj FROM mapa_contribuintes)
 SELECT f.party_cnpj, CASE WHEN l.cnpj_participante = f.party_cnpj THEN 'ambos' ELSE 'declarante' END AS papel,
        l.identificadorarquivo, l.chv_nfe, l.cod_part, l.cnpj_participante, l.cod_item, l.cfop, l.mes_referencia,
-       l.dt_doc, l.qtd, l.vl_item, l.vl_icms
+       l.dt_doc, l.qtd, l.vl_item, l.vl_icms{extra}
 FROM fluxo_completo l JOIN f ON l.identificadorarquivo = f.identificadorarquivo
 UNION ALL
 SELECT p.party_cnpj, 'participante', l.identificadorarquivo, l.chv_nfe, l.cod_part, l.cnpj_participante,
-       l.cod_item, l.cfop, l.mes_referencia, l.dt_doc, l.qtd, l.vl_item, l.vl_icms
+       l.cod_item, l.cfop, l.mes_referencia, l.dt_doc, l.qtd, l.vl_item, l.vl_icms{extra}
 FROM fluxo_completo l JOIN p ON l.cnpj_participante = p.party_cnpj
 WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.party_cnpj = p.party_cnpj
                   AND f.identificadorarquivo = l.identificadorarquivo)
 """
+PARTY_FLOWS_SQL = _PARTY_FLOWS_TEMPLATE.format(extra="")
+PARTY_FLOWS_WITH_NAMES_SQL = _PARTY_FLOWS_TEMPLATE.format(extra=", l.nome_participante")
+
+_SHIP, _RET = "cfop IN (5901, 6901)", "cfop IN (5902, 6902, 5903, 6903)"
+
+PARTY_ANOMALIES_SQL = f"""
+WITH pf AS ({PARTY_FLOWS_SQL}), u AS ({UNRETURNED_SHIPMENTS_SQL}),
+     inv AS (SELECT DISTINCT party_cnpj, chv_nfe FROM pf WHERE chv_nfe IS NOT NULL),
+     h AS (SELECT inv.party_cnpj, COUNT(*) AS n FROM u JOIN inv ON u.chv_nfe = inv.chv_nfe GROUP BY 1)
+SELECT p.party_cnpj, COALESCE(h.n, 0) AS qtd_anomalias
+FROM (SELECT DISTINCT codigocnpj AS party_cnpj FROM mapa_contribuintes) p LEFT JOIN h ON h.party_cnpj = p.party_cnpj
+"""
+
+PARTY_KPIS_SQL = f"""
+WITH pf AS ({PARTY_FLOWS_SQL}), b AS ({SHIPMENT_BALANCE_SQL}), a AS ({PARTY_ANOMALIES_SQL}),
+     f AS (SELECT DISTINCT codigocnpj AS party_cnpj, identificadorarquivo FROM mapa_contribuintes),
+     p AS (SELECT DISTINCT codigocnpj AS party_cnpj FROM mapa_contribuintes),
+     fl AS (SELECT party_cnpj, COUNT(*) AS total_operacoes,
+                   COALESCE(SUM(CASE WHEN {_SHIP} THEN vl_item END), 0) AS vl_remessas,
+                   COALESCE(SUM(CASE WHEN {_RET} THEN vl_item END), 0) AS vl_retornos,
+                   COUNT(DISTINCT cod_part) AS qtd_parceiros, COUNT(DISTINCT cod_item) AS qtd_itens,
+                   COUNT(DISTINCT chv_nfe) AS qtd_notas FROM pf GROUP BY 1),
+     bal AS (SELECT p.party_cnpj, SUM(b.saldo_valor) AS s FROM p JOIN b
+               ON b.cod_part = p.party_cnpj OR EXISTS (SELECT 1 FROM f WHERE f.party_cnpj = p.party_cnpj
+                                                        AND f.identificadorarquivo = b.identificadorarquivo)
+             GROUP BY 1)
+SELECT p.party_cnpj, COALESCE(fl.total_operacoes, 0) AS total_operacoes, COALESCE(fl.vl_remessas, 0) AS vl_remessas,
+       COALESCE(fl.vl_retornos, 0) AS vl_retornos, COALESCE(bal.s, 0) AS saldo_pendente,
+       COALESCE(fl.qtd_parceiros, 0) AS qtd_parceiros, COALESCE(fl.qtd_itens, 0) AS qtd_itens,
+       COALESCE(fl.qtd_notas, 0) AS qtd_notas, a.qtd_anomalias
+FROM p LEFT JOIN fl ON fl.party_cnpj = p.party_cnpj LEFT JOIN bal ON bal.party_cnpj = p.party_cnpj
+LEFT JOIN a ON a.party_cnpj = p.party_cnpj
+"""
+
+FLOW_BREAKDOWN_SQL = f"""
+WITH pf AS ({PARTY_FLOWS_SQL})
+SELECT party_cnpj, 'cfop' AS dimensao, {CFOP_LABEL_SQL} AS chave, COALESCE(SUM(vl_item), 0) AS valor,
+       COUNT(vl_item) AS qtd FROM pf GROUP BY 1, 3
+UNION ALL
+SELECT party_cnpj, 'mes', CAST(mes_referencia AS VARCHAR), COALESCE(SUM(vl_item), 0), COUNT(vl_item)
+FROM pf GROUP BY 1, 3
+"""
+
+TOP_PARTNERS_SQL = f"""
+WITH pf AS ({PARTY_FLOWS_WITH_NAMES_SQL})
+SELECT party_cnpj, posicao, cod_part, nome_participante, cnpj_participante, valor_total, qtd_operacoes, qtd_itens
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY party_cnpj ORDER BY valor_total DESC, cod_part, nome_participante,
+                                   cnpj_participante) AS posicao
+      FROM (SELECT party_cnpj, cod_part, nome_participante, cnpj_participante,
+                   COALESCE(SUM(vl_item), 0) AS valor_total, COUNT(vl_item) AS qtd_operacoes,
+                   COUNT(DISTINCT cod_item) AS qtd_itens
+            FROM pf WHERE cod_part IS NOT NULL AND nome_participante IS NOT NULL AND cnpj_participante IS NOT NULL
+            GROUP BY 1, 2, 3, 4))
+WHERE posicao <= 15
+"""

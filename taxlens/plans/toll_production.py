@@ -219,3 +219,40 @@ SELECT codigocnpj, ano_referencia, mes_referencia, vl_recolher, vl_debitos, vl_c
     ORDER BY vl_debitos NULLS LAST, vl_creditos NULLS LAST, vl_aj_debitos NULLS LAST, vl_aj_creditos NULLS LAST,
              vl_sld_credor NULLS LAST) AS rn FROM ajustes_e111) WHERE rn = 1
 """
+
+UNSHIPPED_PRODUCTION_KPIS_SQL = f"""
+SELECT identificadorarquivo, COUNT(*) AS registros, COUNT(DISTINCT cod_insumo) AS insumos
+FROM ({PRODUCTION_WITHOUT_SHIPMENT_SQL}) GROUP BY identificadorarquivo
+"""
+
+
+def _top_sql(inner: str, part: str, order: str, k: int, columns: str) -> str:
+    return f"""
+SELECT {columns} FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY {part} ORDER BY {order}) AS posicao FROM ({inner}))
+WHERE posicao <= {k}
+"""
+
+
+TOP_INPUTS_SQL = _top_sql(BILL_OF_MATERIALS_SQL, "identificadorarquivo",
+                          "total_insumo_consumido DESC NULLS LAST, desc_produzido, cod_insumo, desc_insumo NULLS LAST",
+                          20, "identificadorarquivo, posicao, desc_produzido, cod_insumo, desc_insumo, "
+                              "total_insumo_consumido, razao_insumo_por_produto")
+
+TOP_PRODUCTS_SQL = _top_sql("""SELECT identificadorarquivo, cod_produzido, desc_produzido,
+                                      SUM(qtd_produzida) AS total_produzido FROM producao_descrita
+                               WHERE cod_produzido IS NOT NULL AND desc_produzido IS NOT NULL GROUP BY 1, 2, 3""",
+                            "identificadorarquivo", "total_produzido DESC NULLS LAST, cod_produzido, desc_produzido",
+                            15, "identificadorarquivo, posicao, cod_produzido, desc_produzido, total_produzido")
+
+TOP_STOCK_OWNERS_SQL = _top_sql("""SELECT identificadorarquivo, cod_part, nome_proprietario,
+                                          COALESCE(SUM(qtd), 0) AS qtd_total, COUNT(DISTINCT cod_item) AS itens
+                                   FROM estoque_terceiros WHERE cod_part IS NOT NULL AND nome_proprietario IS NOT NULL
+                                   GROUP BY 1, 2, 3""",
+                                "identificadorarquivo", "qtd_total DESC, cod_part, nome_proprietario", 10,
+                                "identificadorarquivo, posicao, cod_part, nome_proprietario, qtd_total, itens")
+
+TOP_ADJUSTMENTS_SQL = _top_sql("""SELECT codigocnpj, cod_aj_apur, descr_compl_aj, COALESCE(SUM(vl_aj_apur), 0) AS valor_total,
+                                         COUNT(vl_aj_apur) AS ocorrencias FROM ajustes_e111
+                                  WHERE cod_aj_apur IS NOT NULL AND descr_compl_aj IS NOT NULL GROUP BY 1, 2, 3""",
+                               "codigocnpj", "valor_total DESC, cod_aj_apur, descr_compl_aj", 50,
+                               "codigocnpj, posicao, cod_aj_apur, descr_compl_aj, valor_total, ocorrencias")

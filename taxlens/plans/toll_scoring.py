@@ -20,6 +20,8 @@ from taxlens.operators.ranking import competition_rank, top_k
 from taxlens.operators.scaling import standardize
 from taxlens.operators.statistics import correlation_with, percentiles
 from taxlens.plans.annual_scoring import TooFewEntities, band_of
+from taxlens.plans.toll_balance import BALANCE_BY_DECLARANT_SQL
+from taxlens.plans.toll_overview import DECLARANT_OVERVIEW_SQL
 
 KEY = "identificadorarquivo"
 
@@ -228,3 +230,54 @@ def top_scored(scoring: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` highest final scores, ties by ascending filing id."""
     return top_k(scoring, k, [F.col("score_final").desc_nulls_last(), KEY]).select(
         KEY, "codigocnpj", "nomeempresarial", "score_regras", "risk_score", "score_final", "faixa", "ranking")
+
+
+# Reference SQL (DuckDB) for the deterministic parts of the scoring.
+def _features_sql() -> str:
+    v = ", ".join(f"COALESCE(CAST(v.{c} AS DOUBLE), 0.0) AS {c}" for c in OVERVIEW_MEASURES)
+    b = ", ".join(f"COALESCE(CAST(b.{c} AS DOUBLE), 0.0) AS {c}" for c in BALANCE_MEASURES)
+    inner = f"""SELECT v.identificadorarquivo, {v}, {b}
+        FROM ({DECLARANT_OVERVIEW_SQL}) v
+        LEFT JOIN ({BALANCE_BY_DECLARANT_SQL}) b ON b.identificadorarquivo = v.identificadorarquivo
+        WHERE v.total_operacoes >= 2"""
+    return f"""
+SELECT identificadorarquivo, {", ".join(OVERVIEW_MEASURES)},
+       vl_remessas - vl_retornos AS saldo_remessa_retorno,
+       CASE WHEN vl_remessas > 0 THEN 100.0 * vl_retornos / vl_remessas ELSE 0.0 END AS pct_retorno,
+       CASE WHEN total_operacoes > 0 THEN (vl_remessas + vl_retornos) / total_operacoes ELSE 0.0 END
+         AS valor_medio_operacao,
+       CASE WHEN total_operacoes > 0 THEN total_icms / total_operacoes ELSE 0.0 END AS icms_por_operacao,
+       total_operacoes / GREATEST(total_parceiros, 1.0) AS concentracao_parceiros,
+       {", ".join(BALANCE_MEASURES)}
+FROM ({inner})
+"""
+
+
+TOLL_FEATURES_SQL = _features_sql()
+
+TOLL_RULE_SCORE_SQL = f"""
+WITH f AS ({TOLL_FEATURES_SQL}),
+     p AS (SELECT quantile_cont(saldo_remessa_retorno, 0.9) AS s90, quantile_cont(vl_remessas, 0.8) AS r80,
+                  quantile_cont(concentracao_parceiros, 0.9) AS c90 FROM f),
+     pts AS (SELECT identificadorarquivo, CAST(
+               (CASE WHEN p.s90 > 0 AND saldo_remessa_retorno > p.s90 THEN 25 ELSE 0 END)
+             + (CASE WHEN p.s90 > 0 AND saldo_remessa_retorno > p.s90 / 2 THEN 10 ELSE 0 END)
+             + (CASE WHEN vl_remessas > 0 AND pct_retorno < 50 THEN 20 ELSE 0 END)
+             + (CASE WHEN vl_remessas > 0 AND pct_retorno < 20 THEN 10 ELSE 0 END)
+             + (CASE WHEN p.r80 > 0 AND vl_remessas > p.r80 THEN 15 ELSE 0 END)
+             + (CASE WHEN p.c90 > 0 AND concentracao_parceiros > p.c90 THEN 10 ELSE 0 END)
+             + (CASE WHEN itens_pendentes > 0 THEN 15 ELSE 0 END)
+             + (CASE WHEN itens_pendentes > 5 THEN 10 ELSE 0 END)
+             + (CASE WHEN (CASE WHEN valor_medio_operacao > 0 THEN icms_por_operacao / valor_medio_operacao
+                                ELSE 0.0 END) < 0.01 THEN 10 ELSE 0 END) AS DOUBLE) AS pontos
+             FROM f, p)
+SELECT identificadorarquivo, pontos,
+       CASE WHEN (SELECT MAX(pontos) FROM pts) > 0 THEN 100.0 * pontos / (SELECT MAX(pontos) FROM pts)
+            ELSE pontos END AS score_regras
+FROM pts
+"""
+
+PEER_COMPARISON_SQL = f"""
+WITH f AS ({TOLL_FEATURES_SQL})
+{" UNION ALL ".join(f"SELECT identificadorarquivo, '{m}' AS metrica, {m} AS valor, (SELECT AVG({m}) FROM f) AS media FROM f" for m in PEER_METRICS)}
+"""
