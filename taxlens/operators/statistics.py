@@ -12,7 +12,8 @@ def _corr_of(a: Column, b: Column) -> Column:
     both = a.isNotNull() & b.isNotNull()
     ax, by = F.when(both, a), F.when(both, b)
     c = F.try_divide(F.covar_pop(ax, by), F.stddev_pop(ax) * F.stddev_pop(by))
-    return F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
+    # greatest/least skip nulls, so clamp rounding noise only on defined values.
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
 
 
 def _pairs_long(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
