@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from taxlens.plans import annual_panels as P
 from taxlens.plans import annual_rules as R
 from taxlens.plans import warehouse as W
-from taxlens.sources.sinks import cut_lineage
 from taxlens.sources.tables import Tables
 
 # The last year of the audit window; year-scoped views default to it.
@@ -23,10 +22,11 @@ class AnnualInputs:
     """The annual tables of one root folder, derived lazily from the raw ones.
 
     With ``staged=True`` the group-year tables that feed several later plans
-    (annual totals, analytic base, rule hits) are checkpointed once when
-    first used, so a job that fans out over them does not re-plan and re-run
-    the warehouse chain for each consumer. They are small next to the
-    monthly declarations they summarise.
+    (annual totals, analytic base, rule hits) are cached once when first
+    used, so a job that fans out over them does not re-plan and re-run the
+    warehouse chain for each consumer. They are small next to the monthly
+    declarations they summarise; a lost cached block is recomputed from its
+    plan. Call :meth:`release` once the job's result is written.
     """
 
     def __init__(self, spark: SparkSession, root: str, staged: bool = False):
@@ -39,9 +39,16 @@ class AnnualInputs:
         # plans that use it.
         if key not in self._memo:
             df = build()
-            self._memo[key] = cut_lineage(df) if stage and self.staged else df
+            self._memo[key] = df.persist() if stage and self.staged else df
         return self._memo[key]
 
+    def release(self) -> None:
+        """Drop the cached staging tables of this instance."""
+        if self.staged:
+            for df in self._memo.values():
+                if isinstance(df, DataFrame) and df.is_cached:
+                    df.unpersist()
+
     def use_stored(self, annual: DataFrame | None = None, base: DataFrame | None = None,
                    flags: DataFrame | None = None, share=R.DEFAULT_SHARE,
                    tolerance=R.DEFAULT_TOLERANCE) -> "AnnualInputs":

@@ -23,7 +23,11 @@ from taxlens.sources.sinks import Warehouse, cut_lineage
 
 def annual_feature_table(spark: SparkSession, root: str, share=DEFAULT_SHARE,
                          tolerance=DEFAULT_TOLERANCE) -> DataFrame:
-    return cut_lineage(AnnualInputs(spark, root, staged=True).features(share, tolerance))
+    """The feature table written once to the shared checkpoint folder."""
+    inputs = AnnualInputs(spark, root, staged=True)
+    table = cut_lineage(inputs.features(share, tolerance))
+    inputs.release()
+    return table
 
 
 def annual_standardized_features(spark: SparkSession, root: str) -> DataFrame:

@@ -20,15 +20,19 @@ def clean_numeric(df: DataFrame, key, columns: list[str]) -> DataFrame:
 
 
 def column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict[str, float]]:
-    """Mean, population deviation, minimum and maximum of each column, one pass."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c)
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    return {c: {"mean": row[f"m{i}"], "std": row[f"s{i}"], "min": row[f"lo{i}"], "max": row[f"hi{i}"]}
-            for i, c in enumerate(columns)}
+    """Mean, population deviation, minimum and maximum of each column, one pass.
+
+    Columns are stacked into (column, value) rows and aggregated per column,
+    which keeps the aggregate to four functions however many columns there
+    are (a very wide aggregate compiles slowly and falls out of codegen).
+    """
+    items = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in columns])
+    rows = (df.select(F.inline(items)).groupBy("c")
+            .agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("std"), F.min("v").alias("min"),
+                 F.max("v").alias("max")).collect())
+    found = {r["c"]: {"mean": r["mean"], "std": r["std"], "min": r["min"], "max": r["max"]} for r in rows}
+    empty = {"mean": None, "std": None, "min": None, "max": None}
+    return {c: found.get(c, empty) for c in columns}
 
 
 def standardize(df: DataFrame, key, columns: list[str], stats=None) -> DataFrame:

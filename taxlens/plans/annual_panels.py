@@ -385,7 +385,7 @@ def annual_feature_columns(flag_names: list[str]) -> list[str]:
                "teve_extempraneo", "qtd_flags"] + list(flag_names))
 
 
-# Reference SQL (DuckDB) over views named like the raw tables; year-scoped
+# Equivalent DuckDB SQL over views named like the raw tables, compared with the queries by the tests; year-scoped
 # statements use the year 2024 and the default sizes.
 _SUMS = ", ".join(f"SUM({m}) AS {m}" for m in MONTHLY_SERIES_MEASURES)
 

@@ -189,7 +189,7 @@ SELECT n.flag, (SELECT COUNT(*) FROM f WHERE f.flag = n.flag) AS total FROM n
 """
 
 
-# Reference SQL (DuckDB) for the rules with their default parameters.
+# Equivalent DuckDB SQL of the rules with their default parameters, for the tests.
 FLAG_LOW_TAX_SQL = _rules_sql(_BASE)[ICMS_BAIXO]
 FLAG_RESALE_INFLOWS_SQL = _rules_sql(_BASE)[ENT_COMERCIAL]
 FLAG_CREDIT_WITHOUT_PRODUCTION_SQL = _rules_sql(_BASE)[CP_SEM_PROD]

@@ -209,7 +209,7 @@ def _risk_profile_sql() -> str:
     return f"WITH f AS ({ANNUAL_FEATURES_SQL}) " + " UNION ALL ".join(parts)
 
 
-# Reference SQL (DuckDB) for the deterministic scaled views of the features.
+# Equivalent DuckDB SQL of the deterministic scaled views of the features, for the tests.
 ANNUAL_STANDARDIZED_FEATURES_SQL = _scaled_sql("z")
 ANNUAL_MIN_MAX_FEATURES_SQL = _scaled_sql("minmax")
 RISK_PROFILE_SQL = _risk_profile_sql()

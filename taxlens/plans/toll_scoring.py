@@ -232,7 +232,7 @@ def top_scored(scoring: DataFrame, k: int = 50) -> DataFrame:
         KEY, "codigocnpj", "nomeempresarial", "score_regras", "risk_score", "score_final", "faixa", "ranking")
 
 
-# Reference SQL (DuckDB) for the deterministic parts of the scoring.
+# Equivalent DuckDB SQL of the deterministic parts of the scoring; the tests compare the queries with it.
 def _features_sql() -> str:
     v = ", ".join(f"COALESCE(CAST(v.{c} AS DOUBLE), 0.0) AS {c}" for c in OVERVIEW_MEASURES)
     b = ", ".join(f"COALESCE(CAST(b.{c} AS DOUBLE), 0.0) AS {c}" for c in BALANCE_MEASURES)

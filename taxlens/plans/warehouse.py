@@ -169,7 +169,7 @@ def sector_panel(annual: DataFrame, cadastro: DataFrame) -> DataFrame:
         "cnae_desc", "regime_tributacao", "nome_ges", "municipio", "ind_simples_nacional")
 
 
-# Reference SQL (DuckDB dialect) stating what each table holds, over views
+# Equivalent DuckDB SQL stating what each table holds (the tests compare the plans with it), over views
 # named like the raw tables.
 MONTHLY_DECLARATIONS_SQL = f"""
 SELECT nu_ie AS ie, nu_cnpj AS cnpj, substr(nu_cnpj, 1, 8) AS cnpj_raiz,
