@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from taxlens.plans import annual_checks as C
 from taxlens.plans import annual_panels as P
 from taxlens.plans import annual_rules as R
 from taxlens.plans import warehouse as W
@@ -263,3 +264,15 @@ def flag_features(spark: SparkSession, root: str, share=R.DEFAULT_SHARE,
 def annual_features(spark: SparkSession, root: str, share=R.DEFAULT_SHARE,
                     tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
     return AnnualInputs(spark, root).features(share, tolerance)
+
+
+# --- further cross-checks --------------------------------------------------------------------
+
+def late_filings(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.late_filings(t.dime_declaracoes, t.cadastro)
+
+
+def credit_vs_book_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return C.credit_vs_book_adjustments(t.dcip, t.efd_e110)
