@@ -49,17 +49,33 @@ def _assign(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return label, np.take_along_axis(d, label[:, :, None], axis=2)[:, :, 0]
 
 
+# Size bound of the seeding sample collected to the driver.
+SEED_SAMPLE = 2000
+
+
 def _initial_centers(df: DataFrame, key: str, columns: list[str], k: int, restarts: int,
                      seed: int) -> np.ndarray:
-    """For each restart, the ``k`` rows with the smallest hash of (key, restart, seed)."""
-    h = F.xxhash64(F.col(key), F.col("_r"), F.lit(seed))
-    cand = df.select(key, *columns, F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))).alias("_r"))
-    w = Window.partitionBy("_r").orderBy(h, key)
-    picked = (cand.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= k)
-              .select("_r", "_i", *columns).collect())
+    """k-means++ starts, one per restart, drawn from a bounded hash-ordered sample.
+
+    The sample is the ``SEED_SAMPLE`` rows with the smallest hash of
+    (key, seed) -- the same rows whatever the partitioning -- so only a
+    bounded number of rows reaches the driver. Good starts cut the number of
+    Lloyd passes over the full data.
+    """
+    h = F.xxhash64(F.col(key), F.lit(seed))
+    sample = df.orderBy(h, key).limit(SEED_SAMPLE).select(*columns).collect()
+    x = np.array([[r[c] for c in columns] for r in sample], dtype=float)
     centers = np.zeros((restarts, k, len(columns)))
-    for row in picked:
-        centers[row["_r"], row["_i"] - 1] = [row[c] for c in columns]
+    for r in range(restarts):
+        rng = np.random.default_rng([seed, r])
+        chosen = [int(rng.integers(len(x)))]
+        d2 = ((x - x[chosen[0]]) ** 2).sum(axis=1)
+        for _ in range(1, k):
+            total = d2.sum()
+            nxt = int(rng.choice(len(x), p=d2 / total)) if total > 0 else int(rng.integers(len(x)))
+            chosen.append(nxt)
+            d2 = np.minimum(d2, ((x - x[nxt]) ** 2).sum(axis=1))
+        centers[r] = x[chosen]
     return centers
 
 

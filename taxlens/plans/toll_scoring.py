@@ -216,10 +216,13 @@ def scoring_table(features: DataFrame, overview: DataFrame, ml_weight: float = 0
                   contamination: float = 0.15, k: int = 4, trees: int = 200, seed: int = 42,
                   restarts: int = 10) -> DataFrame:
     """Every eligible filing with registry data, scores, band, rank and cluster."""
-    forest = toll_isolation_forest(features, trees, contamination, seed)
+    if not 0.05 <= contamination <= 0.40:
+        raise ValueError("contamination must lie between 0.05 and 0.40")
+    std = standardized(features)
+    forest = isolation_forest(std, KEY, MODEL_INPUTS, trees, contamination, seed)
     blended = blend_scores(anomaly_risk(forest), toll_rule_score(features), ml_weight)
     ranked = competition_rank(blended, "score_final", "ranking")
-    labels = kmeans(standardized(features), KEY, MODEL_INPUTS, k, restarts, seed)
+    labels = kmeans(std, KEY, MODEL_INPUTS, k, restarts, seed)
     out = (ranked.join(forest.select(KEY, "is_anomalia"), KEY).join(labels, KEY)
            .join(overview.select(KEY, "codigocnpj", "nomeempresarial"), KEY, "left"))
     return out.select(KEY, "codigocnpj", "nomeempresarial", "score_regras", "is_anomalia", "risk_score",
