@@ -34,12 +34,27 @@ def competition_rank(df: DataFrame, score: str, rank: str = "ranking") -> DataFr
     """Add ``rank`` = 1 + number of rows with a strictly higher ``score``.
 
     Ties share the lowest rank (90, 90, 80 rank 1, 1, 3); null scores rank
-    after every scored row. Ranks are computed over the distinct scores and
-    their counts, then joined back, so no window spans all entities.
+    after every scored row. The rank is a prefix sum of row counts over the
+    distinct scores, highest first, computed without a single-partition
+    window: the distinct scores are range-partitioned, each partition's total
+    count is collected (one number per partition), and each partition adds
+    the totals of the partitions before it to its own running sum.
     """
+    spark = df.sparkSession
     counts = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
-    higher = Window.orderBy(F.col(score).desc_nulls_last()).rowsBetween(
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (counts.repartitionByRange(parts, F.col(score).desc_nulls_last())
+              .withColumn("_p", F.spark_partition_id()).persist())
+    totals = sorted((r["_p"], r["t"]) for r in ranged.groupBy("_p").agg(F.sum("_n").alias("t")).collect())
+    # Partition ids follow the range order: partition i holds higher scores than i + 1.
+    offsets, running = [], 0
+    for pid, total in totals:
+        offsets.append((pid, running))
+        running += total
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_p int, _off bigint")
+    local = Window.partitionBy("_p").orderBy(F.col(score).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        score, (F.lit(1) + F.coalesce(F.sum("_n").over(higher), F.lit(0))).cast("int").alias(rank))
+    ranked = (ranged.withColumn("_before", F.coalesce(F.sum("_n").over(local), F.lit(0)))
+              .join(F.broadcast(offset_df), "_p")
+              .select(score, (F.lit(1) + F.col("_off") + F.col("_before")).cast("int").alias(rank)))
     return df.join(ranked, df[score].eqNullSafe(ranked[score]), "left").drop(ranked[score])

@@ -10,6 +10,8 @@ lineage once (checkpoint or stored table) before the several passes below.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,11 +115,17 @@ def clusters(standardized: DataFrame, restarts: int = 10, seed: int = 42) -> Dat
     return kmeans(standardized, KEY, MODEL_INPUTS, cluster_count(n), restarts, seed)
 
 
+def _percent_1(share: float) -> float:
+    """A share as a percentage rounded half up to one decimal place."""
+    return float(Decimal(repr(float(share) * 100)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+
+
 def projection(standardized: DataFrame) -> DataFrame:
     """First two principal components and their variance shares in percent (1 place)."""
     coords, shares = project(standardized, KEY, MODEL_INPUTS)
-    return coords.select(KEY, "pc1", "pc2", F.lit(round(float(shares[0]) * 100, 1)).alias("var_pc1"),
-                         F.lit(round(float(shares[1]) * 100, 1) if len(shares) > 1 else 0.0).alias("var_pc2"))
+    second = _percent_1(shares[1]) if len(shares) > 1 else 0.0
+    return coords.select(KEY, "pc1", "pc2", F.lit(_percent_1(shares[0])).alias("var_pc1"),
+                         F.lit(second).alias("var_pc2"))
 
 
 def cluster_profiles(labels: DataFrame, features: DataFrame, scored: DataFrame) -> DataFrame:

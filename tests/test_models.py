@@ -129,3 +129,14 @@ def test_correlation_of_constant_column_is_null(spark):
     m = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
     assert len(m) == 9 and m[("a", "c")] is None and m[("c", "c")] is None
     assert m[("a", "b")] == pytest.approx(m[("b", "a")]) and m[("a", "a")] == pytest.approx(1.0)
+
+
+def test_competition_rank_matches_brute_force_across_partitions(spark):
+    rng = np.random.default_rng(9)
+    scores = [float(v) for v in rng.integers(0, 300, size=2000)] + [None] * 3
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "k int, s double").repartition(5)
+    got = {r.k: r.ranking for r in competition_rank(df, "s").collect()}
+    scored = [s for s in scores if s is not None]
+    for i, s in enumerate(scores):
+        want = 1 + (sum(1 for t in scored if t > s) if s is not None else len(scored))
+        assert got[i] == want
