@@ -63,12 +63,3 @@ def min_max_scale(df: DataFrame, key, columns: list[str], stats=None) -> DataFra
         else:
             out.append(((F.col(c) - F.lit(lo)) / F.lit(hi - lo)).alias(c))
     return clean.select(*keys, *out)
-
-
-def min_max_column(df: DataFrame, column: str, out: str | None = None, scale: float = 1.0) -> DataFrame:
-    """Rescale one column to ``0..scale`` across rows; a constant column gives 0."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    value = (F.lit(0.0) if lo is None or hi == lo
-             else F.lit(float(scale)) * (F.col(column) - F.lit(lo)) / F.lit(hi - lo))
-    return df.withColumn(out or column, value)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxlens.functions.columns import period, ratio
+from taxlens.operators.facets import entity_history
 from taxlens.operators.histogram import histogram
 from taxlens.operators.ranking import top_k
 from taxlens.operators.statistics import box_stats, correlation_matrix as _corr_matrix
@@ -110,8 +111,7 @@ def reconcile_declarations(annual: DataFrame, efd: DataFrame) -> DataFrame:
 
 def taxpayer_history(monthly: DataFrame, cnpj_raiz: str | None = None) -> DataFrame:
     """Clean monthly declarations in time order; one group when ``cnpj_raiz`` is given."""
-    rows = monthly if cnpj_raiz is None else monthly.where(F.col("cnpj_raiz") == cnpj_raiz)
-    return rows.orderBy("cnpj_raiz", "ano", "mes", "cnpj")
+    return entity_history(monthly, "cnpj_raiz", cnpj_raiz, ["ano", "mes", "cnpj"])
 
 
 # --- registry views ------------------------------------------------------------------------------

@@ -27,13 +27,6 @@ from taxlens.operators.ranking import top_k_per_group
 
 TRIPLE = ["identificadorarquivo", "cod_part", "cod_item"]
 
-BALANCE_COLUMNS = ["identificadorarquivo", "cod_part", "cod_item", "qtd_remetida", "qtd_retornada",
-                   "qtd_industrializada", "saldo_qtd", "vl_remetido", "vl_retornado",
-                   "vl_industrializacao", "saldo_valor"]
-
-UNRETURNED_COLUMNS = ["identificadorarquivo", "cod_part", "cod_item", "chv_nfe", "dt_doc", "qtd_remetida",
-                      "qtd_pendente", "vl_remetido"]
-
 # Balance status labels: pending, settled, excess, unknown.
 PENDENTE, OK, EXCESSO, ND = "Pendente", "OK", "Excesso", "N/D"
 

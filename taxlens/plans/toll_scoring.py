@@ -30,7 +30,6 @@ OVERVIEW_MEASURES = ["total_operacoes", "total_notas", "total_parceiros", "total
 DERIVED = ["saldo_remessa_retorno", "pct_retorno", "valor_medio_operacao", "icms_por_operacao",
            "concentracao_parceiros"]
 BALANCE_MEASURES = ["total_saldo_valor", "itens_pendentes", "itens_ok", "itens_excesso"]
-FEATURE_COLUMNS = OVERVIEW_MEASURES + DERIVED + BALANCE_MEASURES
 
 # The sixteen model inputs.
 MODEL_INPUTS = ["total_operacoes", "total_notas", "total_parceiros", "total_itens", "vl_remessas", "vl_retornos",

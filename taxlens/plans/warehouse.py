@@ -35,7 +35,6 @@ MEASURE_RENAMES = {
     "vl_tot_sai_bc_imposto_retido": "vl_sai_bc_st",
     "vl_tot_sai_imposto_retido": "vl_sai_icms_st",
 }
-MONTHLY_MEASURES = [MEASURE_RENAMES.get(m, m) for m in RAW_DECLARATION_MEASURES]
 
 # Annual total <- monthly measure.
 ANNUAL_TOTALS = [
@@ -61,11 +60,6 @@ REPRESENTATIVE_COLUMNS = ["ie", "cnpj", "razao_social", "cnae", "cnae_desc", "re
 # Presumed-credit benefit types with a column of their own in the base.
 BENEFITS = ["TTD47", "TTD372", "TTD409", "TTD410", "TTD411"]
 
-BASE_COLUMNS = (["ie", "cnpj", "cnpj_raiz", "razao_social", "cnae", "cnae_desc",
-                 "regime_tributacao", "ano"] + TOTAL_COLUMNS
-                + ["vl_cp_ttd47", "vl_cp_ttd372", "vl_cp_total", "tipo_cp", "vl_cp_ttd409",
-                   "vl_cp_ttd410", "vl_cp_ttd411", "extempraneo_47", "extempraneo_372"])
-
 
 def registered_roots(cadastro: DataFrame) -> DataFrame:
     """Distinct non-null group roots of the registry."""
