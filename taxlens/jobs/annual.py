@@ -95,116 +95,141 @@ class AnnualInputs:
 # --- warehouse -------------------------------------------------------------------------------
 
 def monthly_declarations(spark: SparkSession, root: str) -> DataFrame:
+    """Valid monthly filings of every establishment of a registered group, 2020 to 2024."""
     return AnnualInputs(spark, root).monthly()
 
 
 def annual_declarations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per group root and year: distinct establishments and 14 sums."""
     return AnnualInputs(spark, root).annual()
 
 
 def group_representative(spark: SparkSession, root: str) -> DataFrame:
+    """One registry row per group root: the one with the lowest ``ie`` text."""
     return W.group_representative(Tables(spark, root).cadastro)
 
 
 def annual_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Presumed credit per group root, benefit type (exact text) and year."""
     return AnnualInputs(spark, root).credits()
 
 
 def analytic_base(spark: SparkSession, root: str) -> DataFrame:
+    """Registered group-years using TTD47 or TTD372, with representative and credits."""
     return AnnualInputs(spark, root).base()
 
 
 def sector_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Annual totals of registered groups with their aggregated registry attributes."""
     return AnnualInputs(spark, root).panel()
 
 
 def reconcile_declarations(spark: SparkSession, root: str) -> DataFrame:
+    """Declared debits, credits and tax against the digital books, full outer join."""
     a = AnnualInputs(spark, root)
     return P.reconcile_declarations(a.annual(), a.t.efd_e110)
 
 
 def registry_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct registry entries over the 12 attributes, by company name."""
     return P.registry_listing(Tables(spark, root).cadastro)
 
 
 # --- rules -----------------------------------------------------------------------------------
 
 def flag_low_tax(spark: SparkSession, root: str, limit=0.02) -> DataFrame:
+    """Tax due at most ``limit`` of a positive outflow tax base (exact decimals)."""
     return R.flag_low_tax(AnnualInputs(spark, root).base(), limit)
 
 
 def flag_resale_inflows(spark: SparkSession, root: str, share=R.DEFAULT_SHARE) -> DataFrame:
+    """Resale purchases above ``share`` (0..1) of all inflows; rows without a summary pass."""
     a = AnnualInputs(spark, root)
     return R.flag_resale_inflows(a.base(), a.t.cfop_sumarizada, share)
 
 
 def flag_credit_without_production(spark: SparkSession, root: str) -> DataFrame:
+    """Presumed credit claimed in a year with no positive own production."""
     a = AnnualInputs(spark, root)
     return R.flag_credit_without_production(a.base(), a.t.cfop_sumarizada)
 
 
 def flag_cumulative_credit(spark: SparkSession, root: str) -> DataFrame:
+    """TTD47/TTD372 credit while under the simplified regime or with late credit."""
     a = AnnualInputs(spark, root)
     return R.flag_cumulative_credit(a.base(), a.cadastro)
 
 
 def flag_box_mismatch(spark: SparkSession, root: str, tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
+    """TTD47 group-years whose boxes break ``Q9070 + 3% x returns base = Q14031``."""
     a = AnnualInputs(spark, root)
     return R.flag_box_mismatch(a.base(), a.t.dime_quadros, tolerance)
 
 
 def flag_severity(spark: SparkSession, root: str, share=R.DEFAULT_SHARE,
                   tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
+    """Per registered root: sorted distinct rules hit in any year, their count and grade."""
     a = AnnualInputs(spark, root)
     return R.flag_severity(a.flags(share, tolerance), a.cadastro)
 
 
 def flag_totals(spark: SparkSession, root: str, share=R.DEFAULT_SHARE,
                 tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
+    """Rows per rule, zeros included: exactly five rows."""
     return R.flag_totals(AnnualInputs(spark, root).flags(share, tolerance))
 
 
 # --- panels ----------------------------------------------------------------------------------
 
 def credit_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per group with credit records: total, types, late credit and share of base revenue."""
     a = AnnualInputs(spark, root)
     return P.credit_kpis(a.credits(), a.base())
 
 
 def credit_series(spark: SparkSession, root: str) -> DataFrame:
+    """Presumed credit per group, period and benefit type."""
     return P.credit_series(Tables(spark, root).dcip)
 
 
 def taxpayer_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """All-year revenue, tax due, credits and presumed credit; most establishments."""
     return P.taxpayer_kpis(AnnualInputs(spark, root).annual())
 
 
 def monthly_series(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """Per group and ``yyyy-mm`` period: revenue, debits, credits, tax and splits."""
     return P.monthly_series(AnnualInputs(spark, root).monthly(), years)
 
 
 def efd_series(spark: SparkSession, root: str, years=None) -> DataFrame:
+    """Per group and period: digital-book assessment sums (establishments add up)."""
     return P.efd_series(Tables(spark, root).efd_e110, years)
 
 
 def registry_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts by activity code (top ``top_cnae``), by audit team and by regime."""
     return P.registry_distribution(Tables(spark, root).cadastro)
 
 
 def sector_evolution(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: groups, twelve sector sums and mean revenue and tax per group."""
     return P.sector_evolution(AnnualInputs(spark, root).annual())
 
 
 def sector_kpis(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    """Distinct groups and total revenue, tax due and presumed credit."""
     return P.sector_kpis(AnnualInputs(spark, root).panel(), year)
 
 
 def top_revenue(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
+    """The ``k`` registered groups with the highest revenue in ``year``."""
     a = AnnualInputs(spark, root)
     return P.top_revenue(a.annual(), a.cadastro, year, k)
 
 
 def top_credit(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
+    """The ``k`` group-years of ``year`` with the largest positive TTD47+TTD372 credit."""
     return P.top_credit(AnnualInputs(spark, root).base(), year, k)
 
 
@@ -214,65 +239,79 @@ DEFAULT_SEARCH_TERM = "malharia"
 
 def search_taxpayers(spark: SparkSession, root: str, term: str = DEFAULT_SEARCH_TERM,
                      limit: int = 20) -> DataFrame:
+    """Registry entries whose CNPJ, IE or name contains ``term`` (literal match)."""
     return P.search_taxpayers(Tables(spark, root).cadastro, term, limit)
 
 
 def taxpayer_history(spark: SparkSession, root: str, cnpj_raiz: str | None = None) -> DataFrame:
+    """Clean monthly declarations in time order; one group when ``cnpj_raiz`` is given."""
     return P.taxpayer_history(AnnualInputs(spark, root).monthly(), cnpj_raiz)
 
 
 def revenue_histogram(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, n: int = 50) -> DataFrame:
+    """Positive group revenue of ``year`` in ``n`` exact equal-width bins."""
     return P.revenue_histogram(AnnualInputs(spark, root).panel(), year, n)
 
 
 def tax_burden_distribution(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
                             n: int = 50) -> DataFrame:
+    """Effective tax rate of groups in ``year`` within 0..30 percent, in ``n`` bins."""
     return P.tax_burden_distribution(AnnualInputs(spark, root).panel(), year, n)
 
 
 def revenue_concentration(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
+    """Revenue of the ``k`` largest groups of ``year`` against all others."""
     return P.revenue_concentration(AnnualInputs(spark, root).panel(), year, k)
 
 
 def revenue_boxplot(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
+    """Box statistics of group revenue for the ``k`` audit teams with most revenue."""
     return P.revenue_boxplot(AnnualInputs(spark, root).panel(), year, k)
 
 
 def correlation_matrix(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Pearson correlation of every ordered pair of the 13 annual measures in ``year``."""
     return P.correlation_matrix(AnnualInputs(spark, root).panel(), year)
 
 
 def revenue_vs_tax_points(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Revenue against tax per group in ``year``, sized by non-negative presumed credit."""
     return P.revenue_vs_tax_points(AnnualInputs(spark, root).panel(), year)
 
 
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each group's first and last year with revenue, and the change in %."""
     return P.revenue_growth(AnnualInputs(spark, root).panel())
 
 
 def credit_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per panel group: total presumed credit, benefit types and any late credit (0 if none)."""
     a = AnnualInputs(spark, root)
     return P.credit_features(a.panel(), a.credits())
 
 
 def flag_features(spark: SparkSession, root: str, share=R.DEFAULT_SHARE,
                   tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
+    """Per panel group: distinct rules hit and one 0/1 column per rule in ``names``."""
     a = AnnualInputs(spark, root)
     return P.flag_features(a.panel(), a.flags(share, tolerance), R.FLAGS)
 
 
 def annual_features(spark: SparkSession, root: str, share=R.DEFAULT_SHARE,
                     tolerance=R.DEFAULT_TOLERANCE) -> DataFrame:
+    """One feature row per group: attributes, sums, means, volatility, ratios, growth, credit, flags."""
     return AnnualInputs(spark, root).features(share, tolerance)
 
 
 # --- further cross-checks --------------------------------------------------------------------
 
 def late_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Per group and year: valid filings, those received late, the longest delay and the late share."""
     t = Tables(spark, root)
     return C.late_filings(t.dime_declaracoes, t.cadastro)
 
 
 def credit_vs_book_adjustments(spark: SparkSession, root: str) -> DataFrame:
+    """Presumed credit claimed per group and year against the credit adjustments booked in the books."""
     t = Tables(spark, root)
     return C.credit_vs_book_adjustments(t.dcip, t.efd_e110)
