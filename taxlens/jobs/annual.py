@@ -8,6 +8,7 @@ chain is composed in the plan; jobs that store tables say so.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxlens.plans import annual_checks as C
 from taxlens.plans import annual_panels as P
@@ -244,8 +245,16 @@ def search_taxpayers(spark: SparkSession, root: str, term: str = DEFAULT_SEARCH_
 
 
 def taxpayer_history(spark: SparkSession, root: str, cnpj_raiz: str | None = None) -> DataFrame:
-    """Clean monthly declarations in time order; one group when ``cnpj_raiz`` is given."""
-    return P.taxpayer_history(AnnualInputs(spark, root).monthly(), cnpj_raiz)
+    """Clean monthly declarations in time order; one group when ``cnpj_raiz`` is given.
+
+    For one group the raw filings are first narrowed to CNPJs starting with
+    the root, a prefix filter Parquet evaluates in the scan.
+    """
+    a = AnnualInputs(spark, root)
+    if cnpj_raiz is None:
+        return P.taxpayer_history(a.monthly())
+    raw = a.t.dime_declaracoes.where(F.col("nu_cnpj").startswith(cnpj_raiz))
+    return P.taxpayer_history(W.monthly_declarations(raw, a.cadastro), cnpj_raiz)
 
 
 def revenue_histogram(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, n: int = 50) -> DataFrame:

@@ -6,7 +6,13 @@ from taxlens.jobs import annual, toll
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
 
 
 def test_key_filter_reaches_the_scan(spark, sf001):
@@ -37,3 +43,15 @@ def test_no_python_in_relational_queries(spark, sf001):
 def test_distinct_counts_aggregate_map_side(spark, sf001):
     plan = _plan(toll.participant_overview(spark, sf001))
     assert "partial_count" in plan or "PartialMerge" in plan or "partial_" in plan
+
+
+def test_group_history_prefix_reaches_the_scan(spark, sf001):
+    plan = _plan(annual.taxpayer_history(spark, sf001, cnpj_raiz="03858741"))
+    assert "StringStartsWith(nu_cnpj,03858741)" in plan
+
+
+def test_group_history_equals_the_filtered_table(spark, sf001):
+    one = annual.taxpayer_history(spark, sf001, cnpj_raiz="03858741")
+    whole = annual.monthly_declarations(spark, sf001).where("cnpj_raiz = '03858741'")
+    assert one.count() == whole.count() > 0
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, whole.collect()))
