@@ -18,13 +18,19 @@ largest-magnitude loading is positive.
 
 from __future__ import annotations
 
+import sys
 import pickle
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The task-side code of this module travels with each job, so executors
+# need NumPy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PARTIAL_SCHEMA = "part binary"
 
 
