@@ -37,7 +37,8 @@ def rebuild_warehouse(spark: SparkSession, root: str, wh: Warehouse) -> dict[str
     """Monthly, annual (by year) and analytic-base (by year) tables, in order."""
     t = Tables(spark, root)
     _validate_inputs(t, ANNUAL_INPUTS)
-    monthly = wh.replace(W.monthly_declarations(t.dime_declaracoes, t.cadastro), "monthly_declarations")
+    # All three tables are partitioned by year, so year-scoped reads prune whole folders.
+    monthly = wh.replace(W.monthly_declarations(t.dime_declaracoes, t.cadastro), "monthly_declarations", ["ano"])
     annual = wh.replace(W.annual_declarations(monthly), "annual_declarations", ["ano"])
     base = wh.replace(W.analytic_base(annual, t.cadastro, W.annual_credits(t.dcip)), "analytic_base", ["ano"])
     return {"monthly": monthly, "annual": annual, "base": base}
