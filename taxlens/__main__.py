@@ -5,7 +5,8 @@
     python -m taxlens annual_audit_run /data/raw --show 20
 
 Queries are the public functions of the job modules whose first two
-parameters are (spark, root). Results are written as Parquet (``--out``),
+parameters are (spark, root). Results are written as Parquet to a new
+folder (``--out``; an existing folder is an error, never overwritten),
 or shown (``--show``); the storing jobs also write their own tables below
 ``spark.checkpoint.dir``.
 """
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="taxlens", description=__doc__.splitlines()[0])
     parser.add_argument("query", help="query name, or 'list'")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
-    parser.add_argument("--out", help="write the result as Parquet here (replaced)")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; leave unset under spark-submit")
     parser.add_argument("--shuffle-partitions", type=int)
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, args.shuffle_partitions)
     df = queries[args.query](spark, args.root)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         df.show(args.show or 20, truncate=False)
     return 0

@@ -50,25 +50,33 @@ NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, righ
 
 
 def _grow(tree: int, x: np.ndarray, seed: int, max_depth: int) -> list[tuple]:
+    """Grow one isolation tree on sample ``x``; nodes as (tree, node, feature, threshold, left, right, size).
+
+    Each split takes a feature uniformly among those not constant on the
+    node (features are tried in a random order until one varies) and a split
+    point uniformly between its minimum and maximum there.
+    """
     rng = np.random.default_rng([seed, tree])
     nodes: list[list] = []
+    n_features = x.shape[1]
 
     def build(rows: np.ndarray, depth: int) -> int:
         idx = len(nodes)
         nodes.append([tree, idx, -1, 0.0, -1, -1, int(len(rows))])
         if depth >= max_depth or len(rows) <= 1:
             return idx
-        sub = x[rows]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        varying = np.flatnonzero(hi > lo)
-        if len(varying) == 0:
+        for f in rng.permutation(n_features):
+            col = x[rows, f]
+            lo, hi = col.min(), col.max()
+            if hi > lo:
+                break
+        else:
             return idx
-        f = int(varying[rng.integers(len(varying))])
-        t = float(rng.uniform(lo[f], hi[f]))
-        go_left = sub[:, f] < t
+        t = float(rng.uniform(lo, hi))
+        go_left = col < t
         left = build(rows[go_left], depth + 1)
         right = build(rows[~go_left], depth + 1)
-        nodes[idx][2:6] = [f, t, left, right]
+        nodes[idx][2:6] = [int(f), t, left, right]
         return idx
 
     build(np.arange(len(x)), 0)

@@ -1,16 +1,22 @@
 """Stored tables and file exports.
 
-A stored table is a Parquet folder that a run replaces as a whole. Spark's
-overwrite clears the folder and writes every partition again, so a rerun
-after a stop at any point leaves the same rows, never a mix of two runs.
+A stored table is a folder of numbered versions (``v=000001``, ...). Each
+run writes a complete new version next to the earlier ones and readers take
+the newest version whose writer finished (Spark's ``_SUCCESS`` marker), so a
+run replaces the table as a whole: a stop at any point leaves the previous
+version readable and a rerun simply writes the next one, never a mix of two
+runs. Nothing is deleted: earlier versions stay until the data team's
+retention policy removes them.
+
 The writer returns a fresh read of what it wrote: later stages build on the
 stored rows instead of re-running the upstream plan, which also cuts the
-lineage a lost executor would otherwise have to replay.
+lineage a lost executor would otherwise have to replay. Folder listings go
+through the Hadoop file system of the path, so the same code works on a
+local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +43,7 @@ class Warehouse:
         return replace_table(df, self.path(name), partition_by)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        return read_latest(spark, self.path(name))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -54,17 +60,72 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark writer finished ``path`` (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions stored under ``path``, ascending."""
+    found = []
+    for name in child_names(spark, path):
+        if name.startswith("v=") and name[2:].isdigit() and is_complete(spark, f"{path}/{name}"):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def latest_path(spark: SparkSession, path: str) -> str | None:
+    done = versions(spark, path)
+    return f"{path}/v={done[-1]:06d}" if done else None
+
+
+def next_path(spark: SparkSession, path: str) -> str:
+    """A version folder above every existing one, finished or not."""
+    taken = [int(n[2:]) for n in child_names(spark, path) if n.startswith("v=") and n[2:].isdigit()]
+    return f"{path}/v={(max(taken) + 1) if taken else 1:06d}"
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the stored table at ``path``."""
+    target = latest_path(spark, path)
+    if target is None:
+        raise FileNotFoundError(f"no complete version stored under {path}")
+    return spark.read.parquet(target)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path``, replacing all earlier content, and read it back.
+    """Store ``df`` as the new version of the table at ``path`` and read it back.
 
-    Partition columns keep their place in the returned column order.
+    Partition columns keep their place in the returned column order. An
+    existing folder is never overwritten: a concurrent writer of the same
+    version fails instead of mixing rows.
     """
+    spark = df.sparkSession
     columns = df.columns
-    writer = df.write.mode("overwrite")
+    target = next_path(spark, path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    writer.parquet(target)
+    stored = spark.read.parquet(target)
     if partition_by:
         # Partition values are read back with inferred types; restore the
         # written types and the original column order.
@@ -77,22 +138,27 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a spreadsheet-friendly CSV folder: header, ';' separator, UTF-8.
 
     Numbers are written with a decimal comma and no thousands separator,
-    dates as yyyy-mm-dd and nulls as empty fields. The folder is replaced.
-    Returns the rows as the texts written, one string column per column.
+    dates as yyyy-mm-dd and nulls as empty fields. Each export is a new
+    version folder under ``path`` that replaces the earlier ones for
+    :func:`read_exported_csv`. Returns the rows as the texts written, one
+    string column per column.
     """
     as_text = df.select(*[_csv_text(df, c).alias(c) for c in df.columns])
-    (as_text.write.mode("overwrite")
+    (as_text.write.mode("errorifexists")
      .option("header", True).option("sep", ";").option("encoding", "UTF-8")
      .option("nullValue", "").option("emptyValue", "")
-     .csv(path))
+     .csv(next_path(df.sparkSession, path)))
     return as_text
 
 
 def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read back a folder written by :func:`export_csv`, all columns as text."""
+    """Read back the newest export written by :func:`export_csv`, all columns as text."""
+    target = latest_path(spark, path)
+    if target is None:
+        raise FileNotFoundError(f"no complete export under {path}")
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.option("header", True).option("sep", ";").option("encoding", "UTF-8")
-            .schema(schema).csv(path))
+            .schema(schema).csv(target))
 
 
 def _csv_text(df: DataFrame, column: str):
@@ -105,16 +171,7 @@ def _csv_text(df: DataFrame, column: str):
     return col.cast("string")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain file APIs can open a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
-def stream_source(path: str) -> str:
+def stream_source(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts for ``path``.
 
     A landing folder is used as is. A single Parquet file (one table file)
@@ -122,6 +179,7 @@ def stream_source(path: str) -> str:
     lists folders and globs rather than plain files.
     """
     p = path.rstrip("/")
-    if os.path.isfile(local_path(p)):
+    fs, jpath = _fs(spark, p)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
         return f"{p[:-1]}[{p[-1]}]"
     return p

@@ -28,7 +28,7 @@ def declaration_stream(spark: SparkSession, source: str, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(stream_source(source))
+    return reader.parquet(stream_source(spark, source))
 
 
 def maintain_monthly_declarations(spark: SparkSession, source: str, cadastro: DataFrame, table: str,

@@ -4,12 +4,13 @@ Lines arrive in any order; each updates the row of its booked month and
 operation class, however late. Sums and counts add up across micro-batches,
 but the distinct filings and invoices of a (month, class) do not, so the
 state keeps the distinct pairs themselves: each micro-batch stores its
-partial sums and the pairs no earlier batch has seen, under a folder named
-by its batch id. Rewriting a batch after a restart replaces that folder
-(dynamic partition overwrite) and compares only with earlier batches, so the
-result is the same whether or not the batch had run before: no line is
-counted twice or lost. The summary adds the partial sums and counts the
-stored pairs, each pair stored once.
+partial sums and the pairs no earlier batch has seen, in an attempt folder
+below a folder named by its batch id. A batch replayed after a restart
+writes another attempt and compares only with earlier batches, so every
+attempt of a batch holds the same rows; readers take one finished attempt
+per batch. No line is counted twice or lost, and nothing is deleted. The
+summary adds the partial sums and counts the stored pairs, each pair stored
+once.
 
 State grows with the distinct (month, class, invoice) pairs, not with the
 lines; pair lookups touch only the months present in the batch.
@@ -17,29 +18,47 @@ lines; pair lookups touch only the months present in the batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.functions.cfop import operation_class
-from taxlens.sources.sinks import exists, stream_source
+from taxlens.sources.sinks import child_names, is_complete, stream_source
 from taxlens.sources.tables import validate
 
 KEY = ["mes_referencia", "tipo_operacao"]
 
+SUMMARY_SCHEMA = ("mes_referencia int, tipo_operacao string, qtd_operacoes bigint, valor_total decimal(28,2), "
+                  "qtd_total decimal(28,3), icms_total decimal(28,2), contribuintes bigint, notas bigint")
+
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def _batch_paths(spark: SparkSession, path: str, below: int | None = None) -> list[str]:
+    """One finished attempt folder per stored batch (the first by name), optionally before ``below``."""
+    found = []
+    for name in child_names(spark, path):
+        if not name.startswith("batch_id="):
+            continue
+        batch = int(name.split("=", 1)[1])
+        if below is not None and batch >= below:
+            continue
+        done = [a for a in child_names(spark, f"{path}/{name}") if is_complete(spark, f"{path}/{name}/{a}")]
+        if done:
+            found.append(f"{path}/{name}/{done[0]}")
+    return found
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not exists(path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+def _read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
+    paths = _batch_paths(spark, path, below)
+    return spark.read.parquet(*paths) if paths else None
 
 
 def _new_pairs(spark: SparkSession, pairs: DataFrame, path: str, batch_id: int) -> DataFrame:
-    seen = _earlier(spark, path, batch_id)
+    seen = _read_batches(spark, path, below=batch_id)
     if seen is None:
         return pairs
     months = [r[0] for r in pairs.select("mes_referencia").distinct().collect()]
@@ -64,13 +83,18 @@ def update_state(batch: DataFrame, batch_id: int, state: str) -> None:
 
 def summary(spark: SparkSession, state: str) -> DataFrame:
     """The maintained monthly summary, read from the state folders."""
-    sums = (spark.read.parquet(f"{state}/sums").groupBy(*KEY)
+    stored = {part: _read_batches(spark, f"{state}/{part}") for part in ("sums", "filings", "invoices")}
+    if stored["sums"] is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    sums = (stored["sums"].groupBy(*KEY)
             .agg(F.sum("qtd_operacoes").cast("bigint").alias("qtd_operacoes"),
                  F.sum("valor_total").cast("decimal(28,2)").alias("valor_total"),
                  F.sum("qtd_total").cast("decimal(28,3)").alias("qtd_total"),
                  F.sum("icms_total").cast("decimal(28,2)").alias("icms_total")))
-    filings = spark.read.parquet(f"{state}/filings").groupBy(*KEY).agg(F.count(F.lit(1)).alias("contribuintes"))
-    invoices = spark.read.parquet(f"{state}/invoices").groupBy(*KEY).agg(F.count(F.lit(1)).alias("notas"))
+    filings = stored["filings"].groupBy(*KEY).agg(F.count(F.lit(1)).alias("contribuintes"))
+    invoices = (stored["invoices"].groupBy(*KEY).agg(F.count(F.lit(1)).alias("notas"))
+                if stored["invoices"] is not None else
+                spark.createDataFrame([], "mes_referencia int, tipo_operacao string, notas bigint"))
     return (sums.join(filings, KEY, "left").join(invoices, KEY, "left")
             .select(*KEY, "qtd_operacoes", "valor_total", "qtd_total", "icms_total",
                     F.coalesce(F.col("contribuintes"), F.lit(0)).cast("bigint").alias("contribuintes"),
@@ -86,7 +110,7 @@ def maintain_monthly_operations(spark: SparkSession, source: str, state: str, ch
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    query = (reader.parquet(stream_source(source)).writeStream
+    query = (reader.parquet(stream_source(spark, source)).writeStream
              .foreachBatch(lambda df, batch_id: update_state(df, batch_id, state))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -12,35 +12,18 @@ merge leaves the previous version readable and the merge can simply be rerun.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from taxlens.plans.toll_overview import latest_registration
-from taxlens.sources.sinks import local_path
+from taxlens.sources.sinks import latest_path, next_path
 
 COLUMNS = ["codigocnpj", "nomeempresarial", "inscricaoestadual", "cod_municipio", "nomefantasia", "mes_referencia"]
 
 
-def _versions(table: str) -> list[int]:
-    folder = local_path(table)
-    if not os.path.isdir(folder):
-        return []
-    found = []
-    for name in os.listdir(folder):
-        m = re.fullmatch(r"v=(\d+)", name)
-        if m and os.path.exists(os.path.join(folder, name, "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
-
-
 def read_registry(spark: SparkSession, table: str) -> DataFrame | None:
     """The current table, or None before the first merge."""
-    versions = _versions(table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/v={versions[-1]}")
+    latest = latest_path(spark, table)
+    return spark.read.parquet(latest) if latest else None
 
 
 def merge_registry_batch(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
@@ -53,7 +36,6 @@ def merge_registry_batch(spark: SparkSession, table: str, batch: DataFrame) -> D
                                     "nomefantasia AS nome_fantasia", "mes_referencia")
         incoming = incoming.unionByName(stored)
     merged = latest_registration(incoming).select(*COLUMNS)
-    versions = _versions(table)
-    target = f"{table}/v={(versions[-1] + 1) if versions else 1}"
-    merged.write.mode("overwrite").parquet(target)
+    target = next_path(spark, table)
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -6,7 +6,7 @@ import glob
 import os
 
 from taxlens.jobs import runs
-from taxlens.sources.sinks import read_exported_csv
+from taxlens.sources.sinks import Warehouse, read_exported_csv, read_latest, replace_table
 from taxlens.sources.tables import SchemaError, validate
 
 import pytest
@@ -17,7 +17,7 @@ def test_csv_export_round_trip(spark, sf001, scratch):
     written = runs.declarant_report_export(spark, sf001, path=target)
     back = read_exported_csv(spark, target, written.columns)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, back.collect()))
-    text = open(glob.glob(os.path.join(target, "part-*.csv"))[0], encoding="utf-8").read().splitlines()
+    text = open(glob.glob(os.path.join(target, "v=*", "part-*.csv"))[0], encoding="utf-8").read().splitlines()
     assert text[0].split(";")[:2] == ["identificadorarquivo", "codigocnpj"]
     row = written.first()
     assert "," in row.vl_remessas and "." not in row.vl_remessas
@@ -28,9 +28,20 @@ def test_rebuild_replaces_tables(spark, sf001, scratch):
     a = runs.annual_warehouse_rebuild(spark, sf001, warehouse=scratch).count()
     b = runs.annual_warehouse_rebuild(spark, sf001, warehouse=scratch).count()
     assert a == b > 0
-    monthly = spark.read.parquet(os.path.join(scratch, "monthly_declarations")).count()
+    wh = Warehouse(scratch)
+    assert wh.read(spark, "analytic_base").count() == b
+    monthly = wh.read(spark, "monthly_declarations").count()
     assert monthly == runs.AnnualInputs(spark, sf001).monthly().count()
-    assert os.path.isdir(os.path.join(scratch, "analytic_base", "ano=2020"))
+    assert os.path.isdir(os.path.join(scratch, "analytic_base", "v=000002", "ano=2020"))
+
+
+def test_unfinished_version_is_ignored(spark, scratch):
+    table = os.path.join(scratch, "t")
+    replace_table(spark.createDataFrame([(1,)], "x int"), table)
+    os.makedirs(os.path.join(table, "v=000002"))
+    assert read_latest(spark, table).count() == 1
+    replace_table(spark.createDataFrame([(1,), (2,)], "x int"), table)
+    assert read_latest(spark, table).count() == 2
 
 
 def test_missing_column_fails_before_writing(spark):
