@@ -3,6 +3,7 @@
 Stream state (checkpoints, sink tables) lives in a folder named after the
 source folder below ``spark.checkpoint.dir`` unless ``state`` is given, so a
 rerun over the same source resumes its own progress and never mixes sources.
+Reruns over unchanged sources find nothing new and return the same table.
 """
 
 from __future__ import annotations
@@ -19,11 +20,15 @@ from taxlens.streaming.operations import maintain_monthly_operations
 from taxlens.streaming.registry_merge import merge_registry_batch, read_registry
 
 
+# Layout of the stream state folders; a new layout never resumes older state.
+STATE_FORMAT = "format2"
+
+
 def _state(spark: SparkSession, root: str, name: str, state: str | None) -> str:
     if state:
         return state.rstrip("/")
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/taxlens_streams/{name}/{tag}"
+    return f"{checkpoint_dir(spark)}/taxlens_streams/{STATE_FORMAT}/{name}/{tag}"
 
 
 def monthly_declarations_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

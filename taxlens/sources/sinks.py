@@ -83,18 +83,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete versions stored under ``path``, ascending."""
+def versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """(number, folder name) of the complete versions stored under ``path``, ascending."""
     found = []
     for name in child_names(spark, path):
         if name.startswith("v=") and name[2:].isdigit() and is_complete(spark, f"{path}/{name}"):
-            found.append(int(name[2:]))
+            found.append((int(name[2:]), name))
     return sorted(found)
 
 
 def latest_path(spark: SparkSession, path: str) -> str | None:
     done = versions(spark, path)
-    return f"{path}/v={done[-1]:06d}" if done else None
+    return f"{path}/{done[-1][1]}" if done else None
 
 
 def next_path(spark: SparkSession, path: str) -> str:
