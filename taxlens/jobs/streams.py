@@ -21,7 +21,7 @@ from taxlens.streaming.registry_merge import merge_registry_batch, read_registry
 
 
 # Layout of the stream state folders; a new layout never resumes older state.
-STATE_FORMAT = "format2"
+STATE_FORMAT = "format3"
 
 
 def _state(spark: SparkSession, root: str, name: str, state: str | None) -> str:

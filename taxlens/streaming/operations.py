@@ -13,7 +13,8 @@ summary adds the partial sums and counts the stored pairs, each pair stored
 once.
 
 State grows with the distinct (month, class, invoice) pairs, not with the
-lines; pair lookups touch only the months present in the batch.
+lines; pair state is foldered by month, so a batch's lookup reads only the
+months present in the batch.
 """
 
 from __future__ import annotations
@@ -33,8 +34,16 @@ SUMMARY_SCHEMA = ("mes_referencia int, tipo_operacao string, qtd_operacoes bigin
                   "qtd_total decimal(28,3), icms_total decimal(28,2), contribuintes bigint, notas bigint")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+def _write_batch(df: DataFrame, path: str, batch_id: int, by_month: bool = False) -> None:
+    writer = df.write.mode("errorifexists")
+    if by_month:
+        # Pair state is foldered by month, so lookups read only the touched months.
+        # A batch without new pairs stores nothing: every stored attempt then has
+        # the same folder layout, which reading many attempts at once requires.
+        if df.isEmpty():
+            return
+        writer = writer.partitionBy("mes_referencia")
+    writer.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def _batch_paths(spark: SparkSession, path: str, below: int | None = None) -> list[str]:
@@ -54,7 +63,15 @@ def _batch_paths(spark: SparkSession, path: str, below: int | None = None) -> li
 
 def _read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
     paths = _batch_paths(spark, path, below)
-    return spark.read.parquet(*paths) if paths else None
+    if not paths:
+        return None
+    # Each attempt folder is read as its own table (its month folders are its
+    # partitions), then the attempts are stacked.
+    out = None
+    for p in paths:
+        part = spark.read.parquet(p)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def _new_pairs(spark: SparkSession, pairs: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -62,7 +79,7 @@ def _new_pairs(spark: SparkSession, pairs: DataFrame, path: str, batch_id: int)
     if seen is None:
         return pairs
     months = [r[0] for r in pairs.select("mes_referencia").distinct().collect()]
-    seen = seen.where(F.col("mes_referencia").isin(months))
+    seen = seen.where(F.col("mes_referencia").isin(months)).select(*pairs.columns)
     return pairs.join(seen, pairs.columns, "left_anti")
 
 
@@ -75,9 +92,11 @@ def update_state(batch: DataFrame, batch_id: int, state: str) -> None:
                                    F.sum("qtd").alias("qtd_total"), F.sum("vl_icms").alias("icms_total"))
     _write_batch(sums, f"{state}/sums", batch_id)
     filings = lines.select(*KEY, "identificadorarquivo").distinct()
-    _write_batch(_new_pairs(spark, filings, f"{state}/filings", batch_id), f"{state}/filings", batch_id)
+    _write_batch(_new_pairs(spark, filings, f"{state}/filings", batch_id), f"{state}/filings", batch_id,
+                 by_month=True)
     invoices = lines.where(F.col("chv_nfe").isNotNull()).select(*KEY, "chv_nfe").distinct()
-    _write_batch(_new_pairs(spark, invoices, f"{state}/invoices", batch_id), f"{state}/invoices", batch_id)
+    _write_batch(_new_pairs(spark, invoices, f"{state}/invoices", batch_id), f"{state}/invoices", batch_id,
+                 by_month=True)
     lines.unpersist()
 
 
