@@ -1,4 +1,7 @@
-"""Hand-computed answers for nulls, ties, boundaries and known pitfalls."""
+"""Hand-computed answers for nulls, ties, boundaries and known pitfalls.
+
+Every identifier, company name and amount below is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,7 @@ from taxlens.functions.cfop import cfop_label, operation_class
 from taxlens.functions.formatting import money, money_abbreviated, percent_text
 from taxlens.functions.identifiers import clean_cnpj, format_cnpj
 from taxlens.plans import annual_panels as P
+from taxlens.plans.annual_checks import credit_vs_book_adjustments, late_filings
 from taxlens.plans import annual_rules as R
 from taxlens.plans import toll_balance as B
 from taxlens.plans import toll_overview as O
@@ -207,3 +211,25 @@ def test_money_and_percent_formatting(spark):
     assert rows[3].m == "R$ -1.234,50" and rows[4].a == "R$ 2,50 Bi" and rows[5].a == "R$ 1,2 mil"
     p = spark.createDataFrame([(1234.5,), (None,)], "v double").select(percent_text("v").alias("p")).collect()
     assert [r.p for r in p] == ["1.234,5%", "0,0%"]
+
+
+def test_late_filings_due_date_rolls_into_next_year(spark):
+    # Made-up filings: December 2021 is due by 31 January 2022.
+    cadastro = table(spark, "cadastro", [{"ie": "1", "cnpj": "11111111000101", "cnpj_raiz": "11111111"}])
+    raw = _raw(spark, [
+        {"nu_ie": "1", "nu_cnpj": "11111111000101", "nu_ano_ref": "2021", "nu_per_ref": 12,
+         "dt_recepcao": "2022-01-31 23:00:00"},
+        {"nu_ie": "1", "nu_cnpj": "11111111000101", "nu_ano_ref": "2021", "nu_per_ref": 12,
+         "dt_recepcao": "2022-02-10 08:00:00"},
+        {"nu_ie": "1", "nu_cnpj": "11111111000101", "nu_ano_ref": "2021", "nu_per_ref": 11, "sn_cancelada": 1,
+         "dt_recepcao": "2024-01-01 00:00:00"}])
+    r = late_filings(raw, cadastro).first()
+    assert (r.qtd_declaracoes, r.qtd_atrasadas, r.max_atraso_dias) == (2, 1, 10)
+    assert r.pct_atrasadas == pytest.approx(50.0)
+    dcip = table(spark, "dcip", [{"cnpj_raiz": "a", "tipo_beneficio": "TTD47", "ano": 2021, "mes": 1,
+                                  "vl_credito_presumido": 10}])
+    efd = table(spark, "efd_e110", [{"cnpj_raiz": "b", "ano": 2021, "mes": 1, "vl_tot_aj_creditos": 4,
+                                     "vl_icms_recolher": 0, "vl_sld_credor_transportar": 0}])
+    rows = {r.cnpj_raiz: r for r in credit_vs_book_adjustments(dcip, efd).collect()}
+    assert rows["a"].efd_ajustes_credito is None and rows["a"].diferenca is None
+    assert rows["b"].dcip_credito is None and rows["b"].efd_ajustes_credito == Decimal("4.00")
