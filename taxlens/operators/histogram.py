@@ -64,3 +64,24 @@ FROM r CROSS JOIN s LEFT JOIN g ON g.bin = r.bin WHERE s.hi > s.lo
 UNION ALL
 SELECT 1, lo, hi, c FROM s WHERE s.hi = s.lo
 """
+
+
+def histogram_by(df: DataFrame, value: str, n: int, by: str) -> DataFrame:
+    """``by, bin, bin_lo, bin_hi, qtd`` over bins spanning all non-null values; non-empty cells only.
+
+    The bins are shared by every group (one global range), so groups can be
+    compared bin by bin; equal values give one bin with ``bin_lo = bin_hi``.
+    """
+    vals = df.select(by, F.col(value).cast("double").alias("x")).where(F.col("x").isNotNull())
+    lo, hi = value_range(vals, "x")
+    if lo is None:
+        return df.sparkSession.createDataFrame(
+            [], f"`{by}` {dict(df.dtypes)[by]}, bin int, bin_lo double, bin_hi double, qtd bigint")
+    if lo == hi:
+        return (vals.groupBy(by).agg(F.count(F.lit(1)).alias("qtd"))
+                .select(by, F.lit(1).alias("bin"), F.lit(lo).alias("bin_lo"), F.lit(hi).alias("bin_hi"), "qtd"))
+    width = (hi - lo) / n
+    return (vals.groupBy(by, bin_of("x", lo, hi, n).alias("bin")).agg(F.count(F.lit(1)).alias("qtd"))
+            .select(by, "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),
+                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_hi"), "qtd")
+            .orderBy(by, "bin"))

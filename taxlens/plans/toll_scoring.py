@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taxlens.functions.columns import round_half_away
 from taxlens.operators.clustering import kmeans, project
-from taxlens.operators.histogram import bin_of
+from taxlens.operators.histogram import histogram_by
 from taxlens.operators.isolation_forest import isolation_forest
 from taxlens.operators.ranking import competition_rank, top_k
 from taxlens.operators.scaling import standardize
@@ -194,21 +194,7 @@ def score_drivers(features: DataFrame, blended: DataFrame) -> DataFrame:
 
 def score_histogram_by_band(blended: DataFrame, n: int = 25) -> DataFrame:
     """Final scores in ``n`` equal-width bins, counted per band (non-empty cells only)."""
-    row = blended.agg(F.min("score_final").alias("lo"), F.max("score_final").alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    schema = "faixa string, bin int, bin_lo double, bin_hi double, qtd bigint"
-    if lo is None:
-        return blended.sparkSession.createDataFrame([], schema)
-    if hi == lo:
-        return (blended.groupBy("faixa").agg(F.count(F.lit(1)).alias("qtd"))
-                .select("faixa", F.lit(1).alias("bin"), F.lit(lo).alias("bin_lo"), F.lit(hi).alias("bin_hi"),
-                        "qtd"))
-    width = (hi - lo) / n
-    return (blended.groupBy("faixa", bin_of("score_final", lo, hi, n).alias("bin"))
-            .agg(F.count(F.lit(1)).alias("qtd"))
-            .select("faixa", "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),
-                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_hi"), "qtd")
-            .orderBy("faixa", "bin"))
+    return histogram_by(blended, "score_final", n, "faixa")
 
 
 def scoring_table(features: DataFrame, overview: DataFrame, ml_weight: float = 0.6,

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxlens.operators.clustering import kmeans, principal_components, project
-from taxlens.operators.histogram import histogram
+from taxlens.operators.histogram import histogram, histogram_by
 from taxlens.operators.isolation_forest import isolation_forest
 from taxlens.operators.ranking import competition_rank
 from taxlens.operators.scaling import min_max_scale, standardize
@@ -140,3 +140,9 @@ def test_competition_rank_matches_brute_force_across_partitions(spark):
     for i, s in enumerate(scores):
         want = 1 + (sum(1 for t in scored if t > s) if s is not None else len(scored))
         assert got[i] == want
+
+
+def test_histogram_by_group_shares_bins(spark):
+    df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("b", 5.0), ("b", None)], "g string, x double")
+    rows = [(r.g, r.bin, r.qtd) for r in histogram_by(df, "x", 2, "g").collect()]
+    assert rows == [("a", 1, 1), ("a", 2, 1), ("b", 2, 1)]
