@@ -1,0 +1 @@
+"""Incremental maintenance: declaration and operation streams, newest-registration merges."""
