@@ -101,15 +101,19 @@ def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int =
     k = min(k, n)
     centers = _initial_centers(data, key, columns, k, restarts, seed)
     d = len(columns)
+    # A restart whose centers stop moving stays fixed (Lloyd steps are
+    # deterministic), so later passes compute only the restarts still moving.
+    active = np.ones(restarts, dtype=bool)
     cost = np.full(restarts, np.inf)
     for _ in range(max_iter):
-        c = centers
+        idx = np.flatnonzero(active)
+        c = centers[idx]
 
         def step(x, c=c):
             label, dist = _assign(x, c)
-            sums = np.zeros((restarts, k, d))
-            counts = np.zeros((restarts, k))
-            for r in range(restarts):
+            sums = np.zeros((len(c), k, d))
+            counts = np.zeros((len(c), k))
+            for r in range(len(c)):
                 np.add.at(sums[r], label[r], x)
                 np.add.at(counts[r], label[r], 1)
             return sums, counts, dist.sum(axis=1)
@@ -117,15 +121,20 @@ def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int =
         parts = _partials(data, columns, step)
         sums = sum(p[0] for p in parts)
         counts = sum(p[1] for p in parts)
-        cost = sum(p[2] for p in parts)
-        new = np.where(counts[:, :, None] > 0, sums / np.maximum(counts, 1)[:, :, None], centers)
-        moved = float(np.abs(new - centers).max())
-        centers = new
-        if moved <= tol:
+        pass_cost = sum(p[2] for p in parts)
+        new = np.where(counts[:, :, None] > 0, sums / np.maximum(counts, 1)[:, :, None], c)
+        moved = np.abs(new - c).reshape(len(c), -1).max(axis=1)
+        centers[idx] = new
+        done = moved <= tol
+        # A converged restart's centers are the ones this pass measured.
+        cost[idx[done]] = pass_cost[done]
+        active[idx[done]] = False
+        if not active.any():
             break
-    # Cost of the final centers decides the winning restart.
-    final = _partials(data, columns, lambda x: _assign(x, centers)[1].sum(axis=1))
-    cost = sum(final)
+    if active.any():
+        # Restarts stopped by the iteration cap: measure their final centers.
+        idx = np.flatnonzero(active)
+        cost[idx] = sum(_partials(data, columns, lambda x, c=centers[idx]: _assign(x, c)[1].sum(axis=1)))
     best = centers[int(np.argmin(cost))]
     cols = list(columns)
     key_type = dict(data.dtypes)[key]

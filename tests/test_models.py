@@ -146,3 +146,10 @@ def test_histogram_by_group_shares_bins(spark):
     df = spark.createDataFrame([("a", 0.0), ("a", 10.0), ("b", 5.0), ("b", None)], "g string, x double")
     rows = [(r.g, r.bin, r.qtd) for r in histogram_by(df, "x", 2, "g").collect()]
     assert rows == [("a", 1, 1), ("a", 2, 1), ("b", 2, 1)]
+
+
+def test_kmeans_iteration_cap_still_labels_every_row(spark):
+    rng = np.random.default_rng(4)
+    df, cols = _points(spark, rng, [np.zeros(3), np.full(3, 6.0)], 30, spread=2.0)
+    labels = kmeans(df, "k", cols, 2, max_iter=1).collect()
+    assert len(labels) == 60 and {r.cluster for r in labels} <= {0, 1}
