@@ -5,6 +5,7 @@ Every identifier, company name and amount below is made up for the tests.
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 import pytest
@@ -233,3 +234,35 @@ def test_late_filings_due_date_rolls_into_next_year(spark):
     rows = {r.cnpj_raiz: r for r in credit_vs_book_adjustments(dcip, efd).collect()}
     assert rows["a"].efd_ajustes_credito is None and rows["a"].diferenca is None
     assert rows["b"].dcip_credito is None and rows["b"].efd_ajustes_credito == Decimal("4.00")
+
+
+def test_unreturned_matches_brute_force_fifo(spark):
+    # Made-up lines: one hot triple over many days plus small ones, with same-day
+    # ties, null quantities and null partner codes.
+    rnd = random.Random(5)
+    rows = []
+    for i in range(400):
+        part = "HOT" if i % 3 else rnd.choice(["P1", None])
+        day = f"2025-{rnd.randint(1, 12):02d}-{rnd.randint(1, 28):02d}"
+        cfop = rnd.choice([5901, 6901, 5901, 5902, 6903])
+        qtd = None if rnd.random() < 0.05 else rnd.randint(1, 50)
+        rows.append(_line(cfop=cfop, qtd=qtd, dt_doc=day, chv_nfe=f"n{rnd.randint(0, 60):03d}",
+                          vl_item=rnd.randint(1, 9), cod_part=part))
+    fluxo = table(spark, "fluxo_completo", rows)
+    got = sorted((r.cod_part or "", r.chv_nfe, str(r.dt_doc), r.qtd_remetida, r.qtd_pendente)
+                 for r in B.unreturned_shipments(fluxo).collect())
+    want = []
+    for part in {r["cod_part"] for r in rows}:
+        mine = [r for r in rows if r["cod_part"] == part]
+        returned = sum(r["qtd"] or 0 for r in mine if r["cfop"] in (5902, 6902, 5903, 6903))
+        ships = sorted((r for r in mine if r["cfop"] in (5901, 6901)),
+                       key=lambda r: (r["dt_doc"], r["chv_nfe"], r["qtd"] is None, r["qtd"] or 0, r["vl_item"]))
+        before = 0
+        for r in ships:
+            q = r["qtd"] or 0
+            pending = q - min(q, max(0, returned - before))
+            before += q
+            if pending > 0:
+                want.append((part or "", r["chv_nfe"], r["dt_doc"], Decimal(q).quantize(Decimal("0.001")),
+                             Decimal(pending).quantize(Decimal("0.001"))))
+    assert got == sorted(want)
