@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from taxlens.operators.clustering import kmeans, principal_components, project
 from taxlens.operators.histogram import histogram, histogram_by
-from taxlens.operators.isolation_forest import isolation_forest
+from taxlens.operators.isolation_forest import _grow, _path_lengths, average_path, isolation_forest
 from taxlens.operators.ranking import competition_rank
 from taxlens.operators.scaling import min_max_scale, standardize
 from taxlens.operators.statistics import correlation_matrix
@@ -153,3 +153,24 @@ def test_kmeans_iteration_cap_still_labels_every_row(spark):
     df, cols = _points(spark, rng, [np.zeros(3), np.full(3, 6.0)], 30, spread=2.0)
     labels = kmeans(df, "k", cols, 2, max_iter=1).collect()
     assert len(labels) == 60 and {r.cluster for r in labels} <= {0, 1}
+
+
+def test_forest_path_lengths_match_a_recursive_walk():
+    rng = np.random.default_rng(2)
+    sample = rng.normal(size=(64, 4))
+    trees = {}
+    for t in range(5):
+        nodes = _grow(t, sample, 42, 6)
+        trees[t] = {name: np.array([n[i] for n in nodes]) for i, name in
+                    enumerate(["tree", "node", "feature", "threshold", "left", "right", "size"])}
+    points = rng.normal(size=(50, 4)) * 2
+
+    def walk(tree, x, node=0, depth=0):
+        if tree["feature"][node] < 0:
+            return depth + float(average_path([tree["size"][node]])[0])
+        go = tree["left"] if x[tree["feature"][node]] < tree["threshold"][node] else tree["right"]
+        return walk(tree, x, int(go[node]), depth + 1)
+
+    want = np.array([np.mean([walk(tr, x) for tr in trees.values()]) for x in points])
+    assert np.allclose(_path_lengths(points, trees), want)
+    assert all(len(tr["node"]) <= 2 * 64 - 1 for tr in trees.values())
