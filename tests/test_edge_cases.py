@@ -266,3 +266,22 @@ def test_unreturned_matches_brute_force_fifo(spark):
                 want.append((part or "", r["chv_nfe"], r["dt_doc"], Decimal(q).quantize(Decimal("0.001")),
                              Decimal(pending).quantize(Decimal("0.001"))))
     assert got == sorted(want)
+
+
+def test_a_line_can_belong_to_two_parties(spark):
+    # Made-up registry: filing 1 belongs to C1; its line names C2 as participant.
+    fluxo = table(spark, "fluxo_completo", [_line(cfop=5901, qtd=2, vl_item=5, chv_nfe="x", cnpj_participante="C2"),
+                                            _line(cfop=5901, qtd=2, vl_item=5, chv_nfe="x", cnpj_participante="C2")])
+    mapa = table(spark, "mapa_contribuintes", [
+        {"identificadorarquivo": 1, "codigocnpj": "C1", "mes_referencia": 1, "nomeempresarial": "a", "ie": "i",
+         "cod_municipio": "m"},
+        {"identificadorarquivo": 9, "codigocnpj": "C2", "mes_referencia": 1, "nomeempresarial": "b", "ie": "j",
+         "cod_municipio": "m"}])
+    rows = sorted((r.party_cnpj, r.papel) for r in PT.party_flows(fluxo, mapa).collect())
+    assert rows == [("C1", "declarante"), ("C1", "declarante"), ("C2", "participante"), ("C2", "participante")]
+    kpis = {r.party_cnpj: r for r in PT.party_kpis(PT.party_flows(fluxo, mapa), B.shipment_balance(fluxo),
+                                                   PT.party_anomalies(PT.party_flows(fluxo, mapa),
+                                                                      B.unreturned_shipments(fluxo), mapa),
+                                                   mapa).collect()}
+    assert kpis["C1"].total_operacoes == 2 and kpis["C1"].vl_remessas == Decimal("10.00")
+    assert kpis["C1"].qtd_anomalias == 2 and kpis["C2"].qtd_anomalias == 2
