@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxlens.llm.vocabulary import SPLIT_PATTERN, ChunkedEncoder, parse_ranks, read_rank_file
+from taxlens.llm.vocabulary import BATCH_TEXTS, SPLIT_PATTERN, parse_ranks, read_rank_file
 from taxlens.sources.sinks import cut_lineage
 
 CAPACITY = 2048
@@ -116,14 +116,13 @@ def tokenized_pieces(documents: DataFrame, capacity: int = CAPACITY, end_id: int
 
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks.value),
                                   special_tokens={})
-        encode = ChunkedEncoder(lambda s: np.array(coder.encode_ordinary(s), dtype="<u4").tobytes())
         end = end_id.to_bytes(4, "little")
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(at, BATCH_TEXTS)
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = encode(text) + end
+                    ids = coder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
                     total, start, piece = len(ids) // 4, 0, 0
                     while start < total:
                         stop = start + ((total - start - 1) % capacity + 1 if piece == 0 else capacity)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.llm import byte_pairs, exact_duplicates, packing, quality_rules
+from taxlens.llm import byte_pairs, exact_duplicates, near_duplicates, packing, quality_rules
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_rules.assess(documents(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.find_classes(documents(spark, folder))

@@ -11,14 +11,19 @@ import base64
 import os
 import re
 from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # How texts are split before merging; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts a task encodes at a time.
+BATCH_TEXTS = 500
 # Entries a task keeps of chunks already encoded (about 100 MB), and the longest chunk kept.
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 500_000
 LONGEST_CACHED = 64
 
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
@@ -36,29 +41,43 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class ChunkedEncoder:
-    """Encodes whole texts chunk by chunk, remembering chunks it has seen.
+    """Encodes lists of whole texts, each distinct chunk between spaces only once.
 
     A single space before a non-space character always starts a new match of
     :data:`SPLIT_PATTERN`, so a text can be cut there without changing its
-    ids. ``encode`` turns any string into ids as little-endian 32-bit bytes.
+    ids. New chunks are encoded together, each behind its space; a token that
+    starts with a space then starts a chunk. ``encode`` gives the ids of any
+    string as an array of 32-bit integers.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        class Seen(dict):
-            def __missing__(self, chunk: str) -> bytes:
-                ids = encode(" " + chunk)
-                if len(chunk) <= LONGEST_CACHED:
-                    if len(self) >= CACHED_CHUNKS:
-                        self.clear()
-                    self[chunk] = ids
-                return ids
-
-        self._encode = encode
-        self._after_space = Seen().__getitem__
-
-    def __call__(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        cut = _BEFORE_WORD.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        first = self._encode(cut[0]) if cut[0] else b""
-        return first + b"".join(map(self._after_space, cut[1:]))
+    def __init__(self, ranks: dict[bytes, int], encode: Callable[[str], np.ndarray]):
+        self._encode, self._seen = encode, {}
+        self._starts = np.zeros(max(ranks.values()) + 1, bool)
+        self._starts[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit bytes; null counts as empty."""
+        cuts = [(_BEFORE_WORD.split(t) if _SPACE_RUN.search(t) else t.split(" ")) if t else [""] for t in texts]
+        firsts = [self._encode(cut[0]).tobytes() if cut[0] else b"" for cut in cuts]
+        for cut in cuts:
+            del cut[0]
+        passing = self._learn(set().union(*cuts))
+        ids = [first + b"".join(map(self._seen.__getitem__, cut)) for first, cut in zip(firsts, cuts)]
+        for chunk in passing:
+            del self._seen[chunk]
+        return ids
+
+    def _learn(self, chunks: set[str]) -> list[str]:
+        """Encode the chunks not seen yet; returns those too long to be kept."""
+        new = chunks.difference(self._seen)
+        if len(self._seen) + len(new) > CACHED_CHUNKS:
+            self._seen.clear()
+            new = chunks
+        single = [c for c in new if len(c) > LONGEST_CACHED or " " in c]
+        together = list(new.difference(single))
+        if together:
+            ids = self._encode(" " + " ".join(together))
+            data, at = ids.tobytes(), [*(4 * np.flatnonzero(self._starts[ids])).tolist(), 4 * len(ids)]
+            self._seen.update(zip(together, (data[a:b] for a, b in pairwise(at)), strict=True))
+        self._seen.update((c, self._encode(" " + c).tobytes()) for c in single)
+        return single
