@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.llm import byte_pairs, exact_duplicates, near_duplicates, packing, quality_rules
+from taxlens.llm import byte_pairs, exact_duplicates, language, near_duplicates, packing, quality_rules, repeated_passages
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +40,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.find_classes(documents(spark, folder))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the ids is held out of the training."""
+    docs = documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    filters = language.fit(docs.where(~held_out))
+    return language.predict(docs, filters).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier place already has."""
+    return repeated_passages.remove_repeats(documents(spark, folder))
