@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.llm import byte_pairs, exact_duplicates, language, near_duplicates, packing, quality_rules, repeated_passages
+from taxlens.llm import (backoff_scores, byte_pairs, exact_duplicates, language, near_duplicates, packing,
+                         personal_data, quality_rules, repeated_passages)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +54,25 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier place already has."""
     return repeated_passages.remove_repeats(documents(spark, folder))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, and all spans as kind:start:end."""
+    docs = documents(spark, folder)
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s.kind], s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        at = personal_data.KINDS.index(kind)
+        return F.size(F.filter("strict", lambda s: s.kind == at)).cast("long").alias(f"n_{kind}")
+
+    return personal_data.find_spans(docs, personal_data.train(docs)).select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("strict")), 256).alias("base_sha256"),
+        listed(F.sort_array(F.concat("strict", "learned"))).alias("spans"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stupid-backoff score of every document against all others."""
+    return backoff_scores.score(documents(spark, folder))
