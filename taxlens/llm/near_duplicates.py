@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -36,36 +37,40 @@ THRESHOLD = 0.8
 BANDS, BAND_REGISTERS = 25, 5
 # Verify pairs whose registers put them at most four standard errors below the threshold.
 ERRORS = 4
-# Compare all remaining pairs once they are at most this many for each member of a bucket.
-FINISH_AT = 8
+# Compare all remaining pairs once they are at most this many for each place in a bucket.
+FINISH_AT = 1
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def _shingles(words: Words, i: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of text ``i`` and their counts; a shorter text is one shingle."""
-    own = words.hashes[words.first[i]:words.first[i + 1]]
-    if not len(own):
-        return own, own
-    starts = np.arange(max(1, len(own) - size + 1))
-    return np.unique(range_hashes(own, starts, np.minimum(starts + size, len(own))), return_counts=True)
-
-
-def prob_min_hash(shingles: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """The shingle that arrives first at each register (zeros for no shingles)."""
-    first = np.zeros(registers, np.uint64)
-    when = np.full(registers, np.inf)
-    item, weight, t, state = shingles, weights, np.zeros(len(shingles)), mix(shingles + _STEP)
-    while len(item):
+def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and count of each text's distinct shingles; a shorter text is one shingle."""
+    n = np.diff(words.first)
+    each = np.where(n > 0, np.maximum(n - size + 1, 1), 0)
+    text = np.repeat(np.arange(len(n)), each)
+    starts = np.arange(len(text)) - (np.cumsum(each) - each)[text] + words.first[:-1][text]
+    hashes = range_hashes(words.hashes, starts, np.minimum(starts + size, words.first[1:][text]))
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[:len(text)])
+    return text[new], hashes[new], np.diff(np.append(new, len(text)))
+
+
+def prob_min_hash(texts: int, text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
+    """For each text the shingle that arrives first at each register (zeros for no shingles)."""
+    first = np.zeros(texts * registers, np.uint64)
+    when = np.full(texts * registers, np.inf)
+    t, state = np.zeros(len(shingles)), mix(shingles + _STEP)
+    while len(text):
         draw = mix(state)
-        t = t - np.log1p((draw >> np.uint64(11)) * -2.0 ** -53) / weight
-        register = (mix(draw ^ _STEP) % np.uint64(registers)).astype(np.int64)
+        t = t - np.log1p((draw >> np.uint64(11)) * -2.0 ** -53) / weights
+        register = (mix(draw ^ _STEP) % np.uint64(registers)).astype(np.int64) + text * registers
         early = np.flatnonzero(t < when[register])
         early = early[np.argsort(-t[early], kind="stable")]  # the earliest is written last
-        when[register[early]], first[register[early]] = t[early], item[early]
-        going = t < when.max()
-        item, weight, t, state = item[going], weight[going], t[going], state[going] + _STEP
-    return first
+        when[register[early]], first[register[early]] = t[early], shingles[early]
+        going = t < when.reshape(texts, registers).max(1)[text]
+        text, shingles, weights, t, state = text[going], shingles[going], weights[going], t[going], state[going] + _STEP
+    return first.reshape(texts, registers)
 
 
 def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -73,20 +78,13 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             words = words_of(texts)
-            digests, buckets, marks, seen = [], [], [], {}
-            for i in range(len(texts)):
-                own = words.hashes[words.first[i]:words.first[i + 1]]
-                digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
-                if digest not in seen:
-                    items, counts = _shingles(words, i, shingle_words)
-                    held = prob_min_hash(items, 1 + np.log(counts), BANDS * BAND_REGISTERS)
-                    starts = np.arange(0, len(held), BAND_REGISTERS)
-                    seen[digest] = ((range_hashes(held, starts, starts + BAND_REGISTERS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64),
-                                    held.astype("<u2").tobytes())
-                digests.append(digest)
-                buckets.append(seen[digest][0])
-                marks.append(seen[digest][1])
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), pa.array(np.concatenate(buckets)))
+            text, items, counts = _shingles(words, shingle_words)
+            held = prob_min_hash(len(texts), text, items, 1 + np.log(counts), BANDS * BAND_REGISTERS)
+            starts = np.arange(0, held.size, BAND_REGISTERS)
+            buckets = range_hashes(held.ravel(), starts, starts + BAND_REGISTERS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(texts))
+            digests = [hashlib.blake2b(words.hashes[a:b].tobytes(), digest_size=16).digest() for a, b in pairwise(words.first)]
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), pa.array(buckets.view(np.int64)))
+            marks = [row.tobytes() for row in held.astype("<u2")]
             yield pa.record_batch([part.column(0), pa.array(digests, pa.binary()), lists, pa.array(marks, pa.binary())],
                                   names=["doc_id", "digest", "buckets", "marks"])
 
@@ -112,11 +110,11 @@ def _shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             words = words_of(texts)
+            text, items, counts = _shingles(words, shingle_words)
             packed = []
-            for i in range(len(texts)):
-                items, counts = _shingles(words, i, shingle_words)
-                items, where = np.unique(items.astype("<u4"), return_index=True)
-                packed.append(items.tobytes() + np.minimum(counts[where], 65535).astype("<u2").tobytes())
+            for a, b in pairwise(np.searchsorted(text, np.arange(len(texts) + 1))):
+                own, where = np.unique(items[a:b].astype("<u4"), return_index=True)
+                packed.append(own.tobytes() + np.minimum(counts[a:b][where], 65535).astype("<u2").tobytes())
             yield pa.record_batch([part.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
 
     return documents.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string"))).mapInArrow(run, "doc_id long, shingles binary")
