@@ -37,8 +37,8 @@ THRESHOLD = 0.8
 BANDS, BAND_REGISTERS = 25, 5
 # Verify pairs whose registers put them at most four standard errors below the threshold.
 ERRORS = 4
-# Compare all remaining pairs once they are at most this many for each place in a bucket.
-FINISH_AT = 1
+# Compare all remaining pairs once they are at most this many for each place that the buckets had at first.
+FINISH_AT = 4
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -163,9 +163,8 @@ def find_classes(documents: DataFrame, threshold: float = THRESHOLD, shingle_wor
         return (near.join(sets.toDF("u", "su"), "u").join(sets.toDF("v", "sv"), "v")
                 .where(_similarity("su", "sv") >= threshold).select("u", "v"))
 
-    links = None
-    classes = None
-    step = 0
+    links = classes = None
+    step = places = 0
     while True:
         labelled = members.withColumn("class", F.col("doc_id")) if classes is None else (
             members.join(classes, F.col("doc_id") == F.col("node"), "left")
@@ -179,7 +178,9 @@ def find_classes(documents: DataFrame, threshold: float = THRESHOLD, shingle_wor
         size = still.agg(F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs")).first()
         if not size.n:
             break
-        if size.pairs <= FINISH_AT * size.n:
+        places = places or size.n
+        last = size.pairs <= size.n or step > 0 and size.pairs <= FINISH_AT * places
+        if last:
             a, b = members.toDF("bucket", "u", "cu"), members.toDF("bucket", "v", "cv")
             pairs = a.join(b, "bucket").where("cu < cv").select("u", "v")
         else:
@@ -190,7 +191,7 @@ def find_classes(documents: DataFrame, threshold: float = THRESHOLD, shingle_wor
         found = cut_lineage(linked(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))))
         links = found if links is None else links.unionByName(found)
         classes = connected_components(links)
-        if size.pairs <= FINISH_AT * size.n:
+        if last:
             break
         members, step = members.select("bucket", "doc_id"), step + 1
 
