@@ -30,13 +30,15 @@ def money_abbreviated(c) -> Column:
     x = col_of(c).cast("decimal(38,10)")
     a = F.abs(x)
 
-    def scaled(div: str, places: int, unit: str) -> Column:
-        return F.concat(F.lit("R$ "), br_number(x / F.lit(div).cast("decimal(38,10)"), places), F.lit(unit))
+    def scaled(zeros: int, places: int, unit: str) -> Column:
+        # Rounded once, at the last place shown; the division is exact then.
+        shown = F.round(x, places - zeros) / F.lit(10 ** zeros)
+        return F.concat(F.lit("R$ "), br_number(shown, places), F.lit(unit))
 
     return (F.when(x.isNull(), F.lit("R$ 0"))
-            .when(a >= 1_000_000_000, scaled("1000000000", 2, " Bi"))
-            .when(a >= 1_000_000, scaled("1000000", 2, " Mi"))
-            .when(a >= 1_000, scaled("1000", 1, " mil"))
+            .when(a >= 1_000_000_000, scaled(9, 2, " Bi"))
+            .when(a >= 1_000_000, scaled(6, 2, " Mi"))
+            .when(a >= 1_000, scaled(3, 1, " mil"))
             .otherwise(money(x)))
 
 

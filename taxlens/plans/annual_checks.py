@@ -13,7 +13,8 @@ def late_filings(raw: DataFrame, cadastro: DataFrame, years=YEARS) -> DataFrame:
 
     A filing is late when it was received after the last day of the month
     following its reference month. Only valid (not cancelled) filings of
-    registered groups in ``years`` count, as in the monthly table.
+    registered groups in ``years`` count, as in the monthly table. A filing
+    whose reference month is not 1 to 12 has no due date and is left out.
     """
     lo, hi = years
     year = F.expr("try_cast(nu_ano_ref AS INT)")

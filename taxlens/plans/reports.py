@@ -18,9 +18,9 @@ def normalize_identifiers(cadastro: DataFrame) -> DataFrame:
 
 def formatted_declarant_report(overview: DataFrame) -> DataFrame:
     """Filing overview with money, counts and return share written pt-BR style."""
-    rem = F.col("vl_remessas").cast("decimal(38,10)")
-    ret = F.col("vl_retornos").cast("decimal(38,10)")
-    share = F.when(rem > 0, F.lit(100).cast("decimal(38,10)") * ret / rem).otherwise(F.lit(0))
+    # Tenths of a percent by integer division, so the exact share is rounded half up once.
+    tenths = F.expr("sign(vl_retornos) * ((2000 * abs(vl_retornos) + vl_remessas) div (2 * vl_remessas))")
+    share = F.when(F.col("vl_remessas") > 0, tenths / 10).otherwise(F.lit(0))
     return overview.select(
         "identificadorarquivo", money("vl_remessas").alias("vl_remessas_fmt"),
         money_abbreviated("vl_retornos").alias("vl_retornos_abrev"),

@@ -134,6 +134,11 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return stored
 
 
+# Quotes are doubled and blanks around a text are part of it.
+_CSV = {"header": True, "sep": ";", "encoding": "UTF-8", "escape": '"',
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a spreadsheet-friendly CSV folder: header, ';' separator, UTF-8.
 
@@ -144,8 +149,7 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     string column per column.
     """
     as_text = df.select(*[_csv_text(df, c).alias(c) for c in df.columns])
-    (as_text.write.mode("errorifexists")
-     .option("header", True).option("sep", ";").option("encoding", "UTF-8")
+    (as_text.write.mode("errorifexists").options(**_CSV)
      .option("nullValue", "").option("emptyValue", "")
      .csv(next_path(df.sparkSession, path)))
     return as_text
@@ -157,15 +161,16 @@ def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> Dat
     if target is None:
         raise FileNotFoundError(f"no complete export under {path}")
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return (spark.read.option("header", True).option("sep", ";").option("encoding", "UTF-8")
-            .schema(schema).csv(target))
+    return spark.read.options(**_CSV).option("multiLine", True).schema(schema).csv(target)
 
 
 def _csv_text(df: DataFrame, column: str):
     kind = dict(df.dtypes)[column]
     col = F.col(column)
     if kind.startswith("decimal") or kind in ("double", "float"):
-        return F.translate(col.cast("string"), ".", ",")
+        text = col.cast("string")
+        plain = F.call_function("format_number", col, F.lit("0.0" + "#" * 330))
+        return F.translate(F.when(text.contains("E"), plain).otherwise(text), ".", ",")
     if kind == "date":
         return F.date_format(col, "yyyy-MM-dd")
     return col.cast("string")

@@ -6,7 +6,7 @@ import glob
 import os
 
 from taxlens.jobs import runs
-from taxlens.sources.sinks import Warehouse, read_exported_csv, read_latest, replace_table
+from taxlens.sources.sinks import Warehouse, export_csv, read_exported_csv, read_latest, replace_table
 from taxlens.sources.tables import SchemaError, validate
 
 import pytest
@@ -48,3 +48,11 @@ def test_missing_column_fails_before_writing(spark):
     df = spark.createDataFrame([(1,)], "identificadorarquivo bigint")
     with pytest.raises(SchemaError):
         validate(df, "fluxo_completo")
+
+
+def test_texts_survive_the_export(spark, scratch):
+    rows = [(1, ' blank "quoted" ', 0.0001), (2, "two\nlines; a separator", 1.5e12), (3, 'ends with "', -0.5), (4, "back\\slash", None)]
+    df = spark.createDataFrame(rows, "id int, text string, value double")
+    export_csv(df, os.path.join(scratch, "texts"))
+    back = {r.id: (r.text, r.value) for r in read_exported_csv(spark, os.path.join(scratch, "texts"), df.columns).collect()}
+    assert back == {"1": (rows[0][1], "0,0001"), "2": (rows[1][1], "1500000000000,0"), "3": (rows[2][1], "-0,5"), "4": (rows[3][1], None)}
