@@ -18,7 +18,6 @@ from taxlens.operators.ranking import top_k
 from taxlens.operators.statistics import box_stats, correlation_matrix as _corr_matrix
 from taxlens.operators.histogram import histogram_sql
 from taxlens.plans.annual_rules import ALL_FLAGS_SQL as _FLAGS
-from taxlens.plans.warehouse import ANALYTIC_BASE_SQL as _BASE
 from taxlens.plans.warehouse import ANNUAL_CREDITS_SQL as _CREDITS
 from taxlens.plans.warehouse import ANNUAL_DECLARATIONS_SQL as _ANNUAL
 from taxlens.plans.warehouse import MONTHLY_DECLARATIONS_SQL as _MONTHLY
@@ -413,7 +412,7 @@ SELECT cnpj_raiz, printf('%d-%02d', ano, mes) AS periodo, tipo_beneficio,
 CREDIT_KPIS_SQL = f"""
 WITH k AS (SELECT cnpj_raiz, COALESCE(SUM(vl_cp_total), 0) AS cp_total, list_sort(list(DISTINCT tipo_beneficio)) AS tipos,
                   MAX(teve_extempraneo) AS teve_extempraneo FROM ({_CREDITS}) GROUP BY cnpj_raiz),
-     b AS (SELECT cnpj_raiz, SUM(faturamento_total) AS fat FROM ({_BASE}) GROUP BY cnpj_raiz)
+     b AS (SELECT cnpj_raiz, SUM(faturamento_total) AS fat FROM analytic_base GROUP BY cnpj_raiz)
 SELECT k.cnpj_raiz, k.cp_total, k.tipos, k.teve_extempraneo,
        CASE WHEN b.fat IS NULL THEN NULL WHEN b.fat > 0 THEN 100.0 * CAST(k.cp_total AS DOUBLE) / CAST(b.fat AS DOUBLE)
             ELSE 0.0 END AS pct_cp_faturamento
@@ -463,19 +462,7 @@ ORDER BY a.faturamento_total DESC NULLS LAST, a.cnpj_raiz LIMIT 10
 
 TOP_CREDIT_SQL = f"""
 SELECT cnpj_raiz, razao_social, cnae_desc, tipo_cp, faturamento_total, vl_cp_total, icms_recolher_total
-FROM ({_BASE}) WHERE ano = 2024 AND vl_cp_total > 0 ORDER BY vl_cp_total DESC, cnpj_raiz LIMIT 10
-"""
-
-SECTOR_EVOLUTION_SQL = f"""
-SELECT ano, COUNT(DISTINCT cnpj_raiz) AS qtd_contribuintes, SUM(faturamento_total) AS faturamento_setor,
-       SUM(receita_bruta_total) AS receita_bruta_setor, SUM(debitos_total) AS debitos_setor,
-       SUM(creditos_total) AS creditos_setor, SUM(icms_recolher_total) AS icms_setor,
-       SUM(cred_dcip_total) AS dcip_setor, SUM(saidas_internas) AS saidas_internas_setor,
-       SUM(saidas_interestaduais) AS saidas_ie_setor, SUM(exportacao) AS exportacao_setor,
-       SUM(entradas_internas) AS entradas_internas_setor, SUM(entradas_interestaduais) AS entradas_ie_setor,
-       SUM(importacao) AS importacao_setor, AVG(faturamento_total) AS faturamento_medio,
-       AVG(icms_recolher_total) AS icms_medio
-FROM ({_ANNUAL}) GROUP BY ano
+FROM analytic_base WHERE ano = 2024 AND vl_cp_total > 0 ORDER BY vl_cp_total DESC, cnpj_raiz LIMIT 10
 """
 
 SECTOR_KPIS_SQL = f"""

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxlens.functions.columns import dec
-from taxlens.plans.warehouse import ANALYTIC_BASE_SQL as _BASE
 from taxlens.plans.warehouse import registered_roots
 
 # Rule tags, in the order the rules are listed.
@@ -189,7 +188,8 @@ SELECT n.flag, (SELECT COUNT(*) FROM f WHERE f.flag = n.flag) AS total FROM n
 """
 
 
-# Equivalent DuckDB SQL of the rules with their default parameters, for the tests.
+# Equivalent DuckDB SQL of the rules with their default parameters, for the tests. The analytic base is a view.
+_BASE = "SELECT * FROM analytic_base"
 FLAG_LOW_TAX_SQL = _rules_sql(_BASE)[ICMS_BAIXO]
 FLAG_RESALE_INFLOWS_SQL = _rules_sql(_BASE)[ENT_COMERCIAL]
 FLAG_CREDIT_WITHOUT_PRODUCTION_SQL = _rules_sql(_BASE)[CP_SEM_PROD]

@@ -219,29 +219,6 @@ SELECT * FROM (
 WHERE qtd_pendente > 0
 """
 
-BALANCE_BY_DECLARANT_SQL = f"""
-SELECT identificadorarquivo, COUNT(DISTINCT cod_part) AS parceiros, COUNT(DISTINCT cod_item) AS itens,
-       COALESCE(SUM(COALESCE(qtd_remetida, 0)), 0) AS total_qtd_remetida,
-       COALESCE(SUM(COALESCE(vl_remetido, 0)), 0) AS total_vl_remetido,
-       COALESCE(SUM(COALESCE(qtd_retornada, 0)), 0) AS total_qtd_retornada,
-       COALESCE(SUM(COALESCE(vl_retornado, 0)), 0) AS total_vl_retornado,
-       COALESCE(SUM(COALESCE(vl_industrializacao, 0)), 0) AS total_vl_industrializacao,
-       COALESCE(SUM(COALESCE(saldo_qtd, 0)), 0) AS total_saldo_qtd,
-       COALESCE(SUM(COALESCE(saldo_valor, 0)), 0) AS total_saldo_valor,
-       COUNT(*) FILTER (WHERE saldo_qtd > 0) AS itens_pendentes,
-       COUNT(*) FILTER (WHERE saldo_qtd = 0) AS itens_ok,
-       COUNT(*) FILTER (WHERE saldo_qtd < 0) AS itens_excesso
-FROM ({SHIPMENT_BALANCE_SQL}) GROUP BY identificadorarquivo
-"""
-
-UNRETURNED_BY_PARTNER_SQL = f"""
-SELECT cod_part, COUNT(*) AS qtd_anomalias, SUM(qtd_remetida) AS total_qtd_remetida,
-       SUM(vl_remetido) AS total_vl_remetido, SUM(qtd_pendente) AS total_qtd_pendente,
-       COUNT(DISTINCT cod_item) AS itens_pendentes, COUNT(DISTINCT chv_nfe) AS notas_pendentes,
-       MIN(dt_doc) AS primeira_remessa, MAX(dt_doc) AS ultima_remessa
-FROM ({UNRETURNED_SHIPMENTS_SQL}) GROUP BY cod_part
-"""
-
 TOP_PARTNER_BALANCES_SQL = f"""
 SELECT identificadorarquivo, posicao, cod_part, remetido, retornado, industrializado, saldo FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY identificadorarquivo

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from taxlens.functions.cfop import cfop_label, is_return, is_shipment
 from taxlens.operators.ranking import top_k_per_group
 from taxlens.plans.toll_balance import SHIPMENT_BALANCE_SQL, UNRETURNED_SHIPMENTS_SQL
-from taxlens.plans.toll_overview import CFOP_LABEL_SQL
 
 LINE_COLUMNS = ["identificadorarquivo", "chv_nfe", "cod_part", "cnpj_participante", "cod_item", "cfop",
                 "mes_referencia", "dt_doc", "qtd", "vl_item", "vl_icms"]
@@ -176,9 +175,9 @@ LEFT JOIN a ON a.party_cnpj = p.party_cnpj
 """
 
 FLOW_BREAKDOWN_SQL = f"""
-WITH pf AS ({PARTY_FLOWS_SQL})
-SELECT party_cnpj, 'cfop' AS dimensao, {CFOP_LABEL_SQL} AS chave, COALESCE(SUM(vl_item), 0) AS valor,
-       COUNT(vl_item) AS qtd FROM pf GROUP BY 1, 3
+WITH pf AS ({PARTY_FLOWS_SQL}), labels AS (SELECT DISTINCT cfop, cfop_desc FROM classify_operations)
+SELECT party_cnpj, 'cfop' AS dimensao, cfop_desc AS chave, COALESCE(SUM(vl_item), 0) AS valor,
+       COUNT(vl_item) AS qtd FROM pf LEFT JOIN labels ON labels.cfop = pf.cfop GROUP BY 1, 3
 UNION ALL
 SELECT party_cnpj, 'mes', CAST(mes_referencia AS VARCHAR), COALESCE(SUM(vl_item), 0), COUNT(vl_item)
 FROM pf GROUP BY 1, 3

@@ -20,7 +20,6 @@ from taxlens.operators.ranking import competition_rank, top_k
 from taxlens.operators.scaling import standardize
 from taxlens.operators.statistics import correlation_with, percentiles
 from taxlens.plans.annual_scoring import TooFewEntities, band_of
-from taxlens.plans.toll_balance import BALANCE_BY_DECLARANT_SQL
 from taxlens.plans.toll_overview import DECLARANT_OVERVIEW_SQL
 
 KEY = "identificadorarquivo"
@@ -226,7 +225,7 @@ def _features_sql() -> str:
     b = ", ".join(f"COALESCE(CAST(b.{c} AS DOUBLE), 0.0) AS {c}" for c in BALANCE_MEASURES)
     inner = f"""SELECT v.identificadorarquivo, {v}, {b}
         FROM ({DECLARANT_OVERVIEW_SQL}) v
-        LEFT JOIN ({BALANCE_BY_DECLARANT_SQL}) b ON b.identificadorarquivo = v.identificadorarquivo
+        LEFT JOIN balance_by_declarant b ON b.identificadorarquivo = v.identificadorarquivo
         WHERE v.total_operacoes >= 2"""
     return f"""
 SELECT identificadorarquivo, {", ".join(OVERVIEW_MEASURES)},

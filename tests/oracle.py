@@ -6,13 +6,20 @@ import datetime
 import decimal
 import math
 import os
+import re
 
 import duckdb
 
+from taxlens.jobs import annual, toll
+
 TABLES = ["cadastro", "dime_declaracoes", "efd_e110", "dcip", "cfop_sumarizada", "dime_quadros",
           "mapa_contribuintes", "fluxo_completo", "producao_descrita", "inventario", "estoque_terceiros",
           "ajustes_e111"]
 
+# Results with hand-computed tests of their own, which further SQL may read as views.
+DERIVED = {f.__name__: f for f in [annual.analytic_base, toll.participant_overview, toll.balance_by_declarant,
+                                   toll.classify_operations]}
+
 
 def connect(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -43,8 +50,11 @@ def rows_of(records) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in records), key=repr)
 
 
-def sql_rows(root: str, sql: str, columns: list[str]) -> list[tuple]:
+def sql_rows(spark, root: str, sql: str, columns: list[str]) -> list[tuple]:
     con = connect(root)
+    for name, job in DERIVED.items():
+        if re.search(rf"\b{name}\b", sql):
+            con.register(name, job(spark, root).toArrow())
     rel = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql}) q")
     return rows_of(rel.fetchall())
 
@@ -55,7 +65,7 @@ def spark_rows(df, columns: list[str]) -> list[tuple]:
 
 def assert_same(df, root: str, sql: str, columns: list[str] | None = None) -> None:
     columns = columns or df.columns
-    got, want = spark_rows(df, columns), sql_rows(root, sql, columns)
+    got, want = spark_rows(df, columns), sql_rows(df.sparkSession, root, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: spark {g} vs sql {w}"

@@ -285,3 +285,55 @@ def test_a_line_can_belong_to_two_parties(spark):
                                                    mapa).collect()}
     assert kpis["C1"].total_operacoes == 2 and kpis["C1"].vl_remessas == Decimal("10.00")
     assert kpis["C1"].qtd_anomalias == 2 and kpis["C2"].qtd_anomalias == 2
+
+
+def _lines(spark):
+    base = {"identificadorarquivo": 1, "chv_nfe": "n1", "cod_part": "p", "cod_item": "i", "mes_referencia": 202501,
+            "cnpj_participante": "11111111000101", "nome_participante": "A", "municipio_participante": "X",
+            "cfop": 5901, "vl_item": 10, "qtd": 2, "vl_icms": 1}
+    return table(spark, "fluxo_completo", [{**base, **r} for r in [
+        {}, {"identificadorarquivo": 2, "chv_nfe": "n2", "vl_item": None}, {"cfop": 6902, "vl_item": 4, "cod_item": "j"},
+        {"cfop": 5124, "vl_item": 3, "mes_referencia": 202502, "vl_icms": None}, {"cfop": 5901, "nome_participante": "B"},
+        {"cnpj_participante": None, "cfop": 1}]])
+
+
+def test_participant_overview_per_name_as_stored(spark):
+    rows = {r.nome_participante: r for r in O.participant_overview(_lines(spark)).collect()}
+    assert set(rows) == {"A", "B"}
+    a = rows["A"]
+    assert (a.total_operacoes, a.total_declarantes, a.total_notas, a.total_itens, a.meses_ativos) == (4, 2, 2, 2, 2)
+    assert (a.vl_remessas, a.vl_retornos, a.vl_industrializacao, a.total_icms) == (10, 4, 3, 3)
+    assert rows["B"].vl_retornos == 0
+
+
+def test_monthly_operations_per_class(spark):
+    rows = {(r.mes_referencia, r.tipo_operacao): tuple(r)[2:] for r in O.monthly_operations(_lines(spark)).collect()}
+    assert rows == {(202501, "Remessa"): (3, 20, 6, 3, 2, 2), (202501, "Retorno"): (1, 4, 2, 1, 1, 1),
+                    (202501, "Outros"): (1, 10, 2, 1, 1, 1), (202502, "Industrialização"): (1, 3, 2, None, 1, 1)}
+
+
+def test_sector_evolution_sums_and_means_per_year(spark):
+    names = ", ".join(f"{t} decimal(28,2)" for t, _ in W.ANNUAL_TOTALS)
+    width = len(W.ANNUAL_TOTALS)
+    annual = spark.createDataFrame([("1", 2021, *[Decimal(10 + i) for i in range(width)]),
+                                    ("2", 2021, *[Decimal(i) for i in range(width)]),
+                                    ("1", 2022, *[None] * width)], f"cnpj_raiz string, ano int, {names}")
+    first, second = P.sector_evolution(annual).collect()
+    at = {t: i for i, (t, _) in enumerate(W.ANNUAL_TOTALS)}
+    assert (first.ano, first.qtd_contribuintes) == (2021, 2)
+    for column, total in [("faturamento_setor", "faturamento_total"), ("debitos_setor", "debitos_total"),
+                          ("icms_setor", "icms_recolher_total"), ("importacao_setor", "importacao"),
+                          ("saidas_ie_setor", "saidas_interestaduais")]:
+        assert first[column] == 10 + 2 * at[total]
+    assert first.icms_medio == 5 + at["icms_recolher_total"]
+    assert (second.qtd_contribuintes, second.faturamento_setor, second.faturamento_medio) == (1, None, None)
+
+
+def test_unreturned_by_partner_adds_up_largest_first(spark):
+    lines = spark.createDataFrame(
+        [("p", "i", "n1", Decimal(5), Decimal(50), Decimal(2), "2025-01-02"), ("p", "j", "n1", Decimal(1), Decimal(5), Decimal(1), "2025-02-01"),
+         (None, "i", "n2", Decimal(9), Decimal(90), Decimal(9), "2025-01-01")],
+        "cod_part string, cod_item string, chv_nfe string, qtd_remetida decimal(18,3), vl_remetido decimal(18,2), "
+        "qtd_pendente decimal(18,3), dt_doc string")
+    assert [tuple(r) for r in B.unreturned_by_partner(lines).collect()] == [
+        (None, 1, 9, 90, 9, 1, 1, "2025-01-01", "2025-01-01"), ("p", 2, 6, 55, 3, 2, 1, "2025-01-02", "2025-02-01")]
