@@ -40,18 +40,20 @@ def _words(text: Column) -> Column:
 
 
 def _count_of(text: Column, characters: str) -> Column:
-    return (F.length(_text(text)) - F.length(F.translate(_text(text), characters, ""))).cast("long")
+    return F.regexp_count(_text(text), F.lit(f"[{characters}]")).cast("long")
 
 
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur twice or more.
 
-    Windows are sorted by hash with their positions; those equal to a
-    neighbour repeat. Each then adds the words up to the next one, three at most.
+    Most texts have no equal windows and are done after a look at the distinct
+    hashes. Otherwise windows are sorted by hash with their positions; those
+    equal to a neighbour repeat. Each then adds the words up to the next one,
+    three at most.
     """
     def windows(w: Column) -> Column:
-        each = F.transform(w, lambda a, i: F.struct(F.xxhash64(a, F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")))
-        return F.sort_array(F.slice(each, 1, F.greatest(F.size(w) - 2, F.lit(0))))
+        each = F.transform(w, lambda a, i: F.xxhash64(a, F.get(w, i + 1), F.get(w, i + 2)))
+        return F.slice(each, 1, F.greatest(F.size(w) - 2, F.lit(0)))
 
     def repeated(s: Column) -> Column:
         equal = F.filter(s, lambda x, j: (x.h == F.get(s, j - 1).h) | (x.h == F.get(s, j + 1).h))
@@ -61,7 +63,12 @@ def _repeated_words(words: Column) -> Column:
         steps = F.transform(p, lambda a, j: F.least(F.lit(3), F.coalesce(F.get(p, j + 1) - a, F.lit(3))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    return _bind(words, lambda w: _bind(windows(w), lambda s: _bind(repeated(s), covered)))
+    def count(h: Column) -> Column:
+        placed = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+        return F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(
+            _bind(placed, lambda s: _bind(repeated(s), covered)))
+
+    return _bind(words, lambda w: _bind(windows(w), count))
 
 
 def _lines(text: Column) -> Column:
