@@ -45,16 +45,17 @@ def score(documents: DataFrame) -> DataFrame:
     A text without words, or null, has 0 words and a null score. Copies of a
     text count as other documents. Rows that share an id are scored together.
     """
-    pairs = cut_lineage(_pairs(documents))
-    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    words = pairs.groupBy("word").agg(F.sum("n").alias("n_word"))
-    after = pairs.groupBy("before").agg(F.sum("n").alias("n_before"))
-    table = (pairs.groupBy("before", "word").agg(F.sum("n").alias("n_pair"))
-             .join(after, "before").join(words, "word"))
+    # The texts are read twice, for the counts and for the scores: their pairs take far more room than they do.
+    pairs = _pairs(documents).withColumn("pair", F.xxhash64("before", "word"))
+    counts = cut_lineage(pairs.groupBy("pair").agg(F.sum("n").alias("n_pair"), F.min("before").alias("before"), F.min("word").alias("word")))
+    total = counts.agg(F.coalesce(F.sum("n_pair"), F.lit(0))).first()[0]
+    words = counts.groupBy("word").agg(F.sum("n_pair").alias("n_word"))
+    after = counts.groupBy("before").agg(F.sum("n_pair").alias("n_before"))
+    table = counts.join(after, "before").join(words, "word").select("pair", "n_pair", "n_before", "n_word")
     others = F.col("n_pair") - F.col("n")
     each = F.when(others > 0, F.log(others / F.greatest(F.col("n_before") - F.col("n"), F.lit(1)))).otherwise(
         F.log(BACKOFF * F.greatest(F.col("n_word") - F.col("n"), F.lit(1)) / F.lit(float(max(total, 1)))))
-    scored = (pairs.join(table, ["before", "word"]).groupBy("doc_id")
+    scored = (pairs.select("doc_id", "pair", "n").join(table, "pair").groupBy("doc_id")
               .agg(F.sum("n").alias("n_words"), (F.sum(F.col("n") * each) / F.sum("n")).alias("log_score")))
     return documents.select(F.col("doc_id").cast("long")).join(scored, "doc_id", "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), "log_score")
