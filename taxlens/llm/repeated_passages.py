@@ -1,9 +1,12 @@
 """Removal of passages that repeat across or within documents.
 
-A text is read as sentences; one of more than ten words counts as several.
-Every run of four consecutive sentences with at least fifteen words is hashed
-and compared with all others. The first place of a run (smallest doc_id, then
-position) stays; sentences covered by any later place are removed.
+A text is read as sentences; one of more than ten words counts as several, cut
+where the words themselves say so, and thus alike wherever a passage stands.
+From every sentence a run goes on until it has four sentences and fifteen
+words. It is hashed and compared with all others. The first place of a run
+(smallest doc_id, then position) stays; sentences covered by any later place
+that does not overlap it are removed. A shared passage of more than fifty words
+always holds a whole run.
 
 Only hashes and positions are shuffled. A run that repeats very often is
 counted before it is sent on.
@@ -26,13 +29,19 @@ from taxlens.sources.sinks import cut_lineage
 RUN_SENTENCES = 4
 RUN_WORDS = 15
 SENTENCE_WORDS = 10
+# One of so many consecutive words of a longer sentence begins a new one.
+CUT_WORDS = 6
 
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?")] = True
 
 
 def sentence_starts(words: Words) -> np.ndarray:
-    """First word of each sentence: after . ! ? or a line end, in a new text, and after every tenth word."""
+    """First word of each sentence: after . ! ? or a line end, in a new text, and where a long one is cut.
+
+    A sentence of more than ``SENTENCE_WORDS`` is cut at each word that has the
+    smallest hash of any ``CUT_WORDS`` consecutive words in it.
+    """
     n = len(words.starts)
     new = np.zeros(n, bool)
     if not n:
@@ -40,28 +49,41 @@ def sentence_starts(words: Words) -> np.ndarray:
     lines = np.concatenate([[0], np.cumsum(words.data == 10)])
     new[1:] = _STOPS[words.data[words.ends[:-1] - 1]] | (lines[words.starts[1:]] > lines[words.ends[:-1]])
     new[words.first[:-1][words.first[:-1] < n]] = True
-    begun = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    return np.flatnonzero((np.arange(n) - begun) % SENTENCE_WORDS == 0)
+    windows = n - CUT_WORDS + 1
+    if windows > 0:
+        sentence = np.cumsum(new) - 1
+        inside = (np.bincount(sentence) > SENTENCE_WORDS)[sentence[:windows]] & (sentence[:windows] == sentence[CUT_WORDS - 1:])
+        least = words.hashes[:windows].copy()
+        for k in range(1, CUT_WORDS):
+            np.minimum(least, words.hashes[k:k + windows], out=least)
+        for k in range(CUT_WORDS):
+            new[k:k + windows] |= inside & (words.hashes[k:k + windows] == least)
+    return np.flatnonzero(new)
+
+
+def run_ends(starts: np.ndarray, n_words: int) -> np.ndarray:
+    """The sentence behind the run that begins with each sentence; more than there are if the words end before."""
+    enough = np.searchsorted(np.append(starts, n_words), starts + RUN_WORDS)
+    return np.maximum(enough, np.arange(len(starts)) + RUN_SENTENCES)
 
 
 def _runs(documents: DataFrame) -> DataFrame:
-    """run, doc_id and position (sentence number) of every run."""
+    """run, doc_id, position (sentence number) and number of sentences of every run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             words = words_of(texts)
             starts = sentence_starts(words)
             first = np.searchsorted(starts, words.first)
             text = np.repeat(np.arange(len(texts)), np.diff(first))
-            begin, last = np.arange(len(starts)), np.arange(len(starts)) + RUN_SENTENCES
+            last = run_ends(starts, len(words.starts))
             whole = np.flatnonzero(last <= first[1:][text])
             ends = np.append(starts, len(words.starts))[last[whole]]
-            long = ends - starts[whole] >= RUN_WORDS
-            whole, ends = whole[long], ends[long]
             yield pa.record_batch([pa.array(range_hashes(words.hashes, starts[whole], ends).view(np.int64)),
                                    part.column(0).take(pa.array(text[whole])),
-                                   pa.array((begin - first[:-1][text])[whole].astype(np.int32))], names=["run", "doc_id", "position"])
+                                   pa.array((whole - first[:-1][text[whole]]).astype(np.int32)),
+                                   pa.array((last[whole] - whole).astype(np.int32))], names=["run", "doc_id", "position", "sentences"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "run long, doc_id long, position int")
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "run long, doc_id long, position int, sentences int")
 
 
 @F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed_words", LongType())]))
@@ -70,7 +92,8 @@ def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
     for text, runs in zip(texts, repeated):
         words = words_of(pa.array([text]))
         starts = sentence_starts(words)
-        gone = np.unique(np.add.outer(np.asarray(runs), np.arange(RUN_SENTENCES)))
+        last = run_ends(starts, len(words.starts))
+        gone = np.unique(np.concatenate([np.arange(r, last[r]) for r in runs]))
         word, byte = np.append(starts, len(words.starts)), np.append(words.starts[starts], len(words.data))
         keep = np.ones(len(words.data), bool)
         for s in gone:
@@ -87,10 +110,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     sentences is kept byte for byte.
     """
     runs = cut_lineage(_runs(documents.where("doc_id is not null")))
-    place = F.struct("doc_id", "position")
-    first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").select("run", "first")
-    later = (runs.join(first, "run").where(place != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_set("position").alias("repeated")))
+    first = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "position", "sentences")).alias("first"))
+             .where("n > 1").select("run", "first"))
+    apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("position") >= F.col("first.position") + F.col("first.sentences"))
+    later = runs.select("run", "doc_id", "position").join(first, "run").where(apart).groupBy("doc_id").agg(F.collect_set("position").alias("repeated"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     joined = texts.join(cut_lineage(later), "doc_id", "left")
     clean = joined.where("repeated is null").select("doc_id", "text", F.lit(0).cast("long").alias("removed_words"))

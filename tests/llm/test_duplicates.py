@@ -70,6 +70,27 @@ def test_repeated_passage_stays_at_its_first_place_only(spark):
     assert all(found[i].text == text and found[i].removed_words == 0 for i, text in rows if i != 2)
 
 
+def test_no_long_shared_passage_stays_whatever_stands_before_it(spark):
+    def some(name: object, n: int) -> list[str]:
+        return [f"{name}w{i}" for i in range(n)]
+
+    # Made-up passages of 51 words: one sentence without an end, short lines, and sentences of ten words with a long one behind.
+    passages = [" ".join(some("a", 51)), "\n".join(some("b", 51)), " ".join(w + "." * (i in (9, 19, 29, 39)) for i, w in enumerate(some("c", 51)))]
+    rows = [(1000 * p + n, " ".join([*some(f"{p}before{n}", n), passage, *some(f"{p}after{n}", 25 - n)]))
+            for p, passage in enumerate(passages) for n in range(1, 25)]
+    found = {r.doc_id: r for r in repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        shared = set(passages[i // 1000].split())
+        assert [w for w in found[i].text.split() if w not in shared] == [w for w in text.split() if w not in shared]
+        assert found[i].removed_words == len(text.split()) - len(found[i].text.split())
+        assert found[i].removed_words == 0 if i % 1000 == 1 else found[i].removed_words >= repeated_passages.RUN_WORDS
+
+
+def test_first_place_in_a_text_that_repeats_itself_stays_whole(spark):
+    found = repeated_passages.remove_repeats(spark.createDataFrame([(1, "again " * 200)], "doc_id long, text string")).first()
+    assert found.text.split() == ["again"] * repeated_passages.RUN_WORDS and found.removed_words == 200 - repeated_passages.RUN_WORDS
+
+
 def test_empty_tables(no_docs):
     assert exact_duplicates.find_copies(no_docs).count() == 0
     assert near_duplicates.find_classes(no_docs).count() == 0
