@@ -2,7 +2,7 @@
 
 A word is scored by its count after the word before it, divided by the count
 of that word; if the pair occurs nowhere else, by its own share of the corpus
-times 0.4. A document's own words are taken out of the counts first.
+times 0.4. All of a document's own words are taken out of all counts first.
 
 Pairs and words are known by 64-bit hashes. The count tables are partitioned
 by them and joined to the pairs of every document, whose scores are summed.
@@ -23,8 +23,17 @@ from taxlens.sources.sinks import cut_lineage
 BACKOFF = 0.4
 
 
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs."""
+    _, at, n = np.unique(values, return_inverse=True, return_counts=True)
+    return n[at]
+
+
 def _pairs(documents: DataFrame) -> DataFrame:
-    """doc_id, both word hashes and count of each distinct pair; the first word follows the hash 0."""
+    """doc_id, both word hashes and count of each distinct pair; the first word follows the hash 0.
+
+    own_before and own_word are the text's counts of either word in its place, own_total is its length.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             words = words_of(texts)
@@ -32,18 +41,22 @@ def _pairs(documents: DataFrame) -> DataFrame:
             before[words.first[:-1][np.diff(words.first) > 0]] = 0
             text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(words.first))
             _, one, n = np.unique(mix(mix(before + text) ^ words.hashes), return_index=True, return_counts=True)
+            own = [_occurrences(mix(w + mix(text + np.uint64(1))))[one] for w in (before, words.hashes)]
             yield pa.record_batch([part.column(0).take(pa.array(text[one].astype(np.int64))), pa.array(before[one].view(np.int64)),
-                                   pa.array(words.hashes[one].view(np.int64)), pa.array(n.astype(np.int32))], names=["doc_id", "before", "word", "n"])
+                                   pa.array(words.hashes[one].view(np.int64)), pa.array(n.astype(np.int32)),
+                                   *(pa.array(x.astype(np.int32)) for x in (*own, np.diff(words.first)[text[one].astype(np.int64)]))],
+                                  names=["doc_id", "before", "word", "n", "own_before", "own_word", "own_total"])
 
     return documents.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string"))).mapInArrow(
-        run, "doc_id long, before long, word long, n int")
+        run, "doc_id long, before long, word long, n int, own_before int, own_word int, own_total int")
 
 
 def score(documents: DataFrame) -> DataFrame:
     """doc_id, n_words and log_score (mean natural logarithm of the words' scores) of every document.
 
     A text without words, or null, has 0 words and a null score. Copies of a
-    text count as other documents. Rows that share an id are scored together.
+    text count as other documents. Rows that share an id are scored together,
+    each against all other rows.
     """
     # The texts are read twice, for the counts and for the scores: their pairs take far more room than they do.
     pairs = _pairs(documents).withColumn("pair", F.xxhash64("before", "word"))
@@ -53,9 +66,9 @@ def score(documents: DataFrame) -> DataFrame:
     after = counts.groupBy("before").agg(F.sum("n_pair").alias("n_before"))
     table = counts.join(after, "before").join(words, "word").select("pair", "n_pair", "n_before", "n_word")
     others = F.col("n_pair") - F.col("n")
-    each = F.when(others > 0, F.log(others / F.greatest(F.col("n_before") - F.col("n"), F.lit(1)))).otherwise(
-        F.log(BACKOFF * F.greatest(F.col("n_word") - F.col("n"), F.lit(1)) / F.lit(float(max(total, 1)))))
-    scored = (pairs.select("doc_id", "pair", "n").join(table, "pair").groupBy("doc_id")
+    each = F.when(others > 0, F.log(others / (F.col("n_before") - F.col("own_before")))).otherwise(
+        F.log(BACKOFF * F.greatest(F.col("n_word") - F.col("own_word"), F.lit(1)) / F.greatest(F.lit(total) - F.col("own_total"), F.lit(1))))
+    scored = (pairs.drop("before", "word").join(table, "pair").groupBy("doc_id")
               .agg(F.sum("n").alias("n_words"), (F.sum(F.col("n") * each) / F.sum("n")).alias("log_score")))
     return documents.select(F.col("doc_id").cast("long")).join(scored, "doc_id", "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), "log_score")

@@ -78,21 +78,20 @@ def test_scores_equal_plain_counts(spark):
     rows = {1: "a b a b c", 2: "A b", 3: "c c c d", 4: None, 5: " "}
     words = {i: (t or "").lower().split() for i, t in rows.items()}
     pairs = {i: Counter(zip(["", *w], w)) for i, w in words.items()}
-    every = sum(pairs.values(), Counter())
-    total = sum(every.values())
 
-    def score(own: Counter) -> float | None:
+    def score(i: int) -> float | None:
+        others = sum((p for k, p in pairs.items() if k != i), Counter())
         out = 0.0
-        for (before, word), n in own.items():
-            after = sum(k for (b, _), k in every.items() if b == before)
-            single = sum(k for (_, w), k in every.items() if w == word)
-            rest = every[before, word] - n
-            out += n * math.log(rest / max(after - n, 1) if rest else backoff_scores.BACKOFF * max(single - n, 1) / total)
-        return out / sum(own.values()) if own else None
+        for (before, word), n in pairs[i].items():
+            after = sum(k for (b, _), k in others.items() if b == before)
+            single = sum(k for (_, w), k in others.items() if w == word)
+            both = others[before, word]
+            out += n * math.log(both / after if both else backoff_scores.BACKOFF * max(single, 1) / others.total())
+        return out / pairs[i].total() if pairs[i] else None
 
     found = backoff_scores.score(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: r.n_words for r in found} == {i: len(w) for i, w in words.items()}
-    assert {r.doc_id: r.log_score for r in found} == {i: pytest.approx(score(p)) if p else None for i, p in pairs.items()}
+    assert {r.doc_id: r.log_score for r in found} == {i: pytest.approx(score(i)) if p else None for i, p in pairs.items()}
 
 
 def test_empty_tables(no_docs):
