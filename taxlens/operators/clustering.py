@@ -1,10 +1,10 @@
 """K-means profiles and a two-component projection of scaled features.
 
-Both are built from per-partition partial sums: each task reduces its Arrow
-batches with NumPy to a few small arrays, only those arrays reach the
-driver (their size depends on the number of columns, clusters and restarts,
-never on the rows), and the driver adds them up. This is the same
-aggregate-then-combine pattern MLlib uses internally, written so that:
+Both are built from partial sums: each task reduces its Arrow batches with
+NumPy to a few small arrays and adds them up, and the arrays of the tasks are
+added up in a tree, so that the driver gets a few of them however many rows
+there are. This is the same aggregate-then-combine pattern MLlib uses
+internally, written so that:
 
 * every k-means restart advances in the same pass over the data: one Spark
   job per Lloyd iteration for all restarts together, instead of one
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import sys
 import pickle
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -34,16 +35,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PARTIAL_SCHEMA = "part binary"
 
 
-def _partials(df: DataFrame, columns: list[str], reduce) -> list:
-    """Run ``reduce(matrix) -> picklable`` on every Arrow batch; collect the results."""
+def _reduced(df: DataFrame, columns: list[str], reduce, merge):
+    """``reduce(matrix)`` of every Arrow batch, put together by ``merge``; None without rows."""
     cols = list(columns)
 
+    def both(a, b):
+        return b if a is None else a if b is None else merge(a, b)
+
     def run(batches):
+        total = None
         for pdf in batches:
             if len(pdf):
-                yield pd.DataFrame({"part": [pickle.dumps(reduce(pdf[cols].to_numpy(dtype=float)))]})
+                total = both(total, reduce(pdf[cols].to_numpy(dtype=float)))
+        if total is not None:
+            yield pd.DataFrame({"part": [pickle.dumps(total)]})
+
+    parts = df.select(*cols).mapInPandas(run, PARTIAL_SCHEMA).rdd
+    return parts.treeAggregate(None, lambda total, row: both(total, pickle.loads(row[0])), both)
+
+
+def _add(a: tuple, b: tuple) -> tuple:
+    return tuple(x + y for x, y in zip(a, b))
+
 
-    return [pickle.loads(r[0]) for r in df.select(*cols).mapInPandas(run, PARTIAL_SCHEMA).collect()]
+def _least(a: tuple, b: tuple) -> tuple:
+    """Per restart, the smaller value and the row that has it."""
+    less = b[0] < a[0]
+    return np.where(less, b[0], a[0]), np.where(less[:, None], b[1], a[1])
 
 
 # --- k-means -----------------------------------------------------------------------------------
@@ -55,57 +73,62 @@ def _assign(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return label, np.take_along_axis(d, label[:, :, None], axis=2)[:, :, 0]
 
 
-# Size bound of the seeding sample collected to the driver.
-SEED_SAMPLE = 2000
+def _draws(hashes: np.ndarray, restarts: int, step: int) -> np.ndarray:
+    """A number above 0 and up to 1 for each restart and row, which depends on the row's hash only."""
+    turn = np.arange(1, restarts + 1, dtype=np.uint64) + np.uint64(step * restarts)
+    z = hashes.astype(np.uint64)[None, :] + (turn * np.uint64(0x9E3779B97F4A7C15))[:, None]
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (((z ^ (z >> np.uint64(31))) >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
 
 
-def _initial_centers(df: DataFrame, key: str, columns: list[str], k: int, restarts: int,
-                     seed: int) -> np.ndarray:
-    """k-means++ starts, one per restart, drawn from a bounded hash-ordered sample.
+def _initial_centers(data: DataFrame, columns: list[str], k: int, restarts: int) -> np.ndarray:
+    """k-means++ starts, one per restart, drawn from all rows.
 
-    The sample is the ``SEED_SAMPLE`` rows with the smallest hash of
-    (key, seed) -- the same rows whatever the partitioning -- so only a
-    bounded number of rows reaches the driver. Good starts cut the number of
-    Lloyd passes over the full data.
+    Every step is one pass for all restarts. The row with the smallest
+    exponential draw, divided by its squared distance from the centers so far,
+    is the next one: this picks rows in proportion to that distance.
     """
-    h = F.xxhash64(F.col(key), F.lit(seed))
-    sample = df.orderBy(h, key).limit(SEED_SAMPLE).select(*columns).collect()
-    x = np.array([[r[c] for c in columns] for r in sample], dtype=float)
-    centers = np.zeros((restarts, k, len(columns)))
-    for r in range(restarts):
-        rng = np.random.default_rng([seed, r])
-        chosen = [int(rng.integers(len(x)))]
-        d2 = ((x - x[chosen[0]]) ** 2).sum(axis=1)
-        for _ in range(1, k):
-            total = d2.sum()
-            nxt = int(rng.choice(len(x), p=d2 / total)) if total > 0 else int(rng.integers(len(x)))
-            chosen.append(nxt)
-            d2 = np.minimum(d2, ((x - x[nxt]) ** 2).sum(axis=1))
-        centers[r] = x[chosen]
+    centers = np.zeros((restarts, 0, len(columns)))
+    for j in range(k):
+        def pick(m, j=j, centers=centers):
+            x = m[:, :-1]
+            wait = -np.log(_draws(m[:, -1], restarts, j))
+            if j:
+                far = _assign(x, centers)[1]
+                wait = np.divide(wait, far, out=np.full_like(far, np.inf), where=far > 0)
+            first = wait.argmin(axis=1)
+            return wait[np.arange(restarts), first], x[first]
+
+        centers = np.concatenate([centers, _reduced(data, [*columns, "_hash"], pick, _least)[1][:, None]], axis=1)
     return centers
 
 
 def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int = 10, seed: int = 42,
-           max_iter: int = 100, tol: float = 1e-9) -> DataFrame:
+           max_iter: int | None = None, tol: float = 1e-9) -> DataFrame:
     """``key, cluster`` with clusters numbered 0..k-1 by their smallest key.
 
     Lloyd iterations from ``restarts`` random starts run together; the start
-    with the lowest within-cluster sum of squares wins. A cluster left empty
-    keeps its previous center.
+    with the lowest within-cluster sum of squares wins. They go on until no
+    center moves, or for ``max_iter`` passes if given. A cluster left empty
+    starts again at the row farthest from its center.
     """
-    data = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns]).persist()
+    # A double holds 53 bits of the hash.
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11).cast("double").alias("_hash")
+    data = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns], draw).persist()
     n = data.count()
     if n == 0:
         data.unpersist()
         return df.sparkSession.createDataFrame([], f"{key} {dict(df.dtypes)[key]}, cluster int")
     k = min(k, n)
-    centers = _initial_centers(data, key, columns, k, restarts, seed)
+    centers = _initial_centers(data, columns, k, restarts)
     d = len(columns)
     # A restart whose centers stop moving stays fixed (Lloyd steps are
     # deterministic), so later passes compute only the restarts still moving.
     active = np.ones(restarts, dtype=bool)
     cost = np.full(restarts, np.inf)
-    for _ in range(max_iter):
+    sizes = np.zeros((restarts, k))
+    for _ in count() if max_iter is None else range(max_iter):
         idx = np.flatnonzero(active)
         c = centers[idx]
 
@@ -116,25 +139,26 @@ def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int =
             for r in range(len(c)):
                 np.add.at(sums[r], label[r], x)
                 np.add.at(counts[r], label[r], 1)
-            return sums, counts, dist.sum(axis=1)
+            far = dist.argmax(axis=1)
+            return (sums, counts, dist.sum(axis=1)), (-dist[np.arange(len(c)), far], x[far])
 
-        parts = _partials(data, columns, step)
-        sums = sum(p[0] for p in parts)
-        counts = sum(p[1] for p in parts)
-        pass_cost = sum(p[2] for p in parts)
+        (sums, counts, pass_cost), (far, row) = _reduced(data, columns, step, lambda a, b: (_add(a[0], b[0]), _least(a[1], b[1])))
         new = np.where(counts[:, :, None] > 0, sums / np.maximum(counts, 1)[:, :, None], c)
+        for r in np.flatnonzero((counts == 0).any(axis=1) & (far < 0)):
+            new[r, counts[r].argmin()] = row[r]
         moved = np.abs(new - c).reshape(len(c), -1).max(axis=1)
         centers[idx] = new
-        done = moved <= tol
+        # In a large cluster one row moves the center by less than ``tol``, but it changes the sizes.
+        done = (moved <= tol) & ((counts == sizes[idx]).all(axis=1) | (pass_cost >= cost[idx]))
         # A converged restart's centers are the ones this pass measured.
-        cost[idx[done]] = pass_cost[done]
+        cost[idx], sizes[idx] = pass_cost, counts
         active[idx[done]] = False
         if not active.any():
             break
     if active.any():
         # Restarts stopped by the iteration cap: measure their final centers.
         idx = np.flatnonzero(active)
-        cost[idx] = sum(_partials(data, columns, lambda x, c=centers[idx]: _assign(x, c)[1].sum(axis=1)))
+        cost[idx], = _reduced(data, columns, lambda x, c=centers[idx]: (_assign(x, c)[1].sum(axis=1),), _add)
     best = centers[int(np.argmin(cost))]
     cols = list(columns)
     key_type = dict(data.dtypes)[key]
@@ -161,13 +185,11 @@ def cluster_count(n: int, lo: int = 2, hi: int = 5, per: int = 10) -> int:
 
 def covariance_matrix(df: DataFrame, columns: list[str]) -> np.ndarray:
     """Population covariance of ``columns`` from per-partition sums and cross-products."""
-    parts = _partials(df, columns, lambda x: (len(x), x.sum(axis=0), x.T @ x))
+    total = _reduced(df, columns, lambda x: (len(x), x.sum(axis=0), x.T @ x), _add)
     d = len(columns)
-    if not parts:
+    if total is None:
         return np.zeros((d, d))
-    n = sum(p[0] for p in parts)
-    s = sum(p[1] for p in parts)
-    xtx = sum(p[2] for p in parts)
+    n, s, xtx = total
     mean = s / n
     return xtx / n - np.outer(mean, mean)
 

@@ -63,6 +63,18 @@ def test_kmeans_rows_are_nearest_their_own_mean(spark):
     assert set(labelled.cluster) == {0, 1, 2, 3}
 
 
+def test_kmeans_starts_from_any_row_and_ends_when_no_center_moves(spark):
+    # Five lone rows far away among 6,000, and two broad groups that take many passes to part.
+    rng = np.random.default_rng(21)
+    x = np.concatenate([rng.uniform(-1, 1, 6000), 1e4 * np.arange(1, 6)])
+    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(x)], "k long, x double")
+    rows = kmeans(df, "k", ["x"], 7, restarts=3).toPandas().sort_values("k")
+    label = rows.cluster.to_numpy()
+    assert len(set(label[6000:])) == 5 and not set(label[6000:]) & set(label[:6000])
+    means = np.array([x[label == c].mean() for c in range(7)])
+    assert (np.abs(x[:, None] - means).argmin(axis=1) == label).all()
+
+
 def test_principal_components_match_numpy(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(200, 4)) @ np.array([[3, 0, 0, 0], [1, 1, 0, 0], [0, 0, 0.5, 0], [0, 0, 0, 0.1]])
