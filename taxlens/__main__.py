@@ -17,10 +17,10 @@ import argparse
 import inspect
 import sys
 
-from taxlens.jobs import annual, runs, scoring, streams, toll
+from taxlens.jobs import annual, case_files, runs, scoring, streams, toll
 from taxlens.session import build_session
 
-MODULES = [annual, toll, scoring, runs, streams]
+MODULES = [annual, toll, scoring, runs, case_files, streams]
 
 
 def catalog() -> dict:

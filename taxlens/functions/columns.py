@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,3 +54,8 @@ def round_half_away(c, places: int) -> Column:
 def sum_or_zero(c, dtype: str) -> Column:
     """Sum skipping nulls, 0 when every value is null."""
     return F.coalesce(F.sum(col_of(c)), F.lit(0).cast(dtype))
+
+
+def all_equal(pairs: dict[str, str]) -> Column:
+    """Whether the columns of every pair are equal, null equalling null."""
+    return reduce(and_, (F.col(a).eqNullSafe(F.col(b)) for a, b in pairs.items()))

@@ -21,7 +21,7 @@ from taxlens.plans import toll_balance as B
 from taxlens.plans import toll_scoring as TS
 from taxlens.plans import warehouse as W
 from taxlens.plans import reports as RP
-from taxlens.sources.sinks import Warehouse, cut_lineage, export_csv, read_exported_csv
+from taxlens.sources.sinks import Warehouse, cut_lineage
 from taxlens.sources.tables import Tables
 
 ANNUAL_INPUTS = ["dime_declaracoes", "cadastro", "dcip"]
@@ -79,7 +79,7 @@ def annual_audit_run(spark: SparkSession, root: str, warehouse: str | None = Non
     features = cut_lineage(inputs.features(share, tolerance))
     table = wh.replace(AS.scoring_table(features, trees=trees, seed=seed), "annual_risk_scoring")
     shortlist = AS.audit_shortlist(table, features, teams, bands, k)
-    export_csv(shortlist, wh.path("audit_shortlist_csv"))
+    wh.export(shortlist, "audit_shortlist_csv")
     return wh.replace(shortlist, "audit_shortlist")
 
 
@@ -104,16 +104,13 @@ def toll_audit_run(spark: SparkSession, root: str, warehouse: str | None = None,
     features = cut_lineage(TS.toll_features(overview, B.balance_by_declarant(panel)))
     table = wh.replace(TS.scoring_table(features, overview, ml_weight, contamination, k), "toll_risk_scoring")
     result = TS.top_scored(table, top)
-    export_csv(result, wh.path("toll_top_csv"))
+    wh.export(result, "toll_top_csv")
     return wh.replace(result, "toll_audit_top")
 
 
 def declarant_report_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the filing overview as a ';'-separated, decimal-comma CSV folder; return it as read back."""
-    overview = TollInputs(spark, root).overview()
-    target = path or Warehouse.of_session(spark).path("declarant_report_csv")
-    export_csv(overview, target)
-    return read_exported_csv(spark, target, overview.columns)
+    return Warehouse.of_session(spark).export(TollInputs(spark, root).overview(), "declarant_report_csv", path)
 
 
 def formatted_declarant_report(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from taxlens.plans import toll_balance as B
 from taxlens.plans import toll_overview as O
 from taxlens.plans import toll_party as PT
 from taxlens.plans import toll_production as PR
+from taxlens.plans import toll_returns as RT
 from taxlens.sources.tables import Tables
 
 
@@ -99,6 +100,11 @@ def unreturned_kpis(spark: SparkSession, root: str, partners=None, min_value=0,
     return B.unreturned_kpis(filter_unreturned(spark, root, partners, min_value, min_qty))
 
 
+def partner_return_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days between each shipment line and the return lines that settle it, oldest first."""
+    return RT.partner_return_lag(TollInputs(spark, root).fluxo)
+
+
 # --- overviews -------------------------------------------------------------------------------
 
 def classify_operations(spark: SparkSession, root: str) -> DataFrame:
@@ -147,6 +153,11 @@ def top_entities(spark: SparkSession, root: str) -> DataFrame:
     return O.top_entities(x.overview(), x.participants())
 
 
+def registration_versions(spark: SparkSession, root: str) -> DataFrame:
+    """History of each taxpayer's registration: one row per version, with the months it held."""
+    return O.registration_versions(TollInputs(spark, root).mapa)
+
+
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct non-null values of the month, CFOP and partner filter columns."""
     return O.facet_values(TollInputs(spark, root).fluxo)

@@ -8,6 +8,10 @@ version readable and a rerun simply writes the next one, never a mix of two
 runs. Nothing is deleted: earlier versions stay until the data team's
 retention policy removes them.
 
+A finished version is published under the table's name in the session's
+catalog, so ``spark.table("analytic_base")`` or plain SQL reads the rows of
+the newest run and nothing else.
+
 The writer returns a fresh read of what it wrote: later stages build on the
 stored rows instead of re-running the upstream plan, which also cuts the
 lineage a lost executor would otherwise have to replay. Folder listings go
@@ -26,10 +30,10 @@ from taxlens.session import checkpoint_dir
 
 
 class Warehouse:
-    """Folder layout of the stored audit tables under one shared base path."""
+    """Stored audit tables under one shared base path, published in catalog schema ``schema``."""
 
-    def __init__(self, base: str):
-        self.base = base.rstrip("/")
+    def __init__(self, base: str, schema: str = "default"):
+        self.base, self.schema = base.rstrip("/"), schema
 
     @classmethod
     def of_session(cls, spark: SparkSession, base: str | None = None) -> "Warehouse":
@@ -40,7 +44,16 @@ class Warehouse:
         return f"{self.base}/{name}"
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        return replace_table(df, self.path(name), partition_by)
+        stored = replace_table(df, self.path(name), partition_by)
+        publish_table(stored, latest_path(df.sparkSession, self.path(name)), f"{self.schema}.{name}")
+        return stored
+
+    def export(self, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+        """Write the CSV folder ``name`` (or ``path``) and publish it; returns its rows as texts."""
+        path, spark = path or self.path(name), df.sparkSession
+        export_csv(df, path)
+        publish_csv(spark, latest_path(spark, path), f"{self.schema}.{name}", df.columns)
+        return read_exported_csv(spark, path, df.columns)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return read_latest(spark, self.path(name))
@@ -134,6 +147,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return stored
 
 
+def publish_table(stored: DataFrame, target: str, name: str) -> None:
+    """Let the catalog name ``name`` stand for the rows under ``target``, in place of any earlier version."""
+    columns = ", ".join(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in stored.dtypes)
+    stored.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{target}`")
+
+
 # Quotes are doubled and blanks around a text are part of it.
 _CSV = {"header": True, "sep": ";", "encoding": "UTF-8", "escape": '"',
         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -155,6 +174,16 @@ def export_csv(df: DataFrame, path: str) -> DataFrame:
     return as_text
 
 
+def publish_csv(spark: SparkSession, target: str, name: str, columns: list[str]) -> None:
+    """Let the catalog name ``name`` stand for the CSV folder ``target``, all columns as text."""
+    options = ", ".join(f"'{k}' '{v}'" for k, v in (_CSV | {"multiLine": True}).items())
+    schema = ", ".join(f"`{c}` STRING" for c in columns)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING csv OPTIONS ({options}) LOCATION '{target}'")
+    if spark.table(name).columns != columns:
+        raise ValueError(f"{name} is published with other columns; drop it from the catalog first")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+
+
 def read_exported_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read back the newest export written by :func:`export_csv`, all columns as text."""
     target = latest_path(spark, path)

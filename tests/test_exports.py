@@ -35,6 +35,19 @@ def test_rebuild_replaces_tables(spark, sf001, scratch):
     assert os.path.isdir(os.path.join(scratch, "analytic_base", "v=000002", "ano=2020"))
 
 
+def test_catalog_reads_the_newest_run_only(spark, scratch):
+    wh = Warehouse(scratch)
+    for n in (3, 2):
+        df = spark.range(n).selectExpr("id", "cast(id % 2 as int) AS ano", "'a;b' AS text")
+        wh.replace(df, "numbers", ["ano"])
+        back = wh.export(df, "numbers_csv")
+        assert spark.table("numbers").dtypes == df.dtypes
+        assert sorted(spark.table("numbers").collect()) == sorted(df.collect())
+        assert sorted(spark.table("numbers_csv").collect()) == sorted(back.collect()) == [(str(i), str(i % 2), "a;b") for i in range(n)]
+    with pytest.raises(ValueError):
+        wh.export(spark.range(1), "numbers_csv")
+
+
 def test_unfinished_version_is_ignored(spark, scratch):
     table = os.path.join(scratch, "t")
     replace_table(spark.createDataFrame([(1,)], "x int"), table)
