@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxlens.llm import (backoff_scores, byte_pairs, exact_duplicates, language, near_duplicates, packing,
-                         personal_data, quality_rules, repeated_passages)
+from taxlens.llm import (backoff_scores, byte_pairs, exact_duplicates, fingerprints, language, near_duplicates, packing,
+                         personal_data, quality_rules, repeated_passages, token_alignment)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +76,13 @@ def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Stupid-backoff score of every document against all others."""
     return backoff_scores.score(documents(spark, folder))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the component of similar ones it belongs to."""
+    return fingerprints.link(documents(spark, folder)).withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align_documents(documents(spark, folder))
