@@ -10,114 +10,95 @@ from an inverted index:
 2. The planes' union counts the pair's documents; blocks add up.
 3. Each pair's count goes back along its postings: every document gets the
    count as often as its planes say.
-
-Neither tokenizer joins bytes across a single blank between two other
-characters. Texts are cut there, and each distinct piece is aligned only once
-per task, however often it occurs.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxlens.llm.vocabulary import SPLIT_PATTERN, parse_ranks, read_rank_file
+from taxlens.llm.words import slices
 from taxlens.sources.sinks import cut_lineage
 
-FILE_A, FILE_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
+FILE_B = "piece_bpe_32k.model"
 
 # A block ends at this many documents, or earlier once it holds this much text.
 BLOCK_DOCUMENTS, BLOCK_BYTES = 4096, 8_000_000
-# Pieces that a task remembers, and the longest it does.
-KNOWN_PIECES, LONGEST_KNOWN = 300_000, 64
+# Documents aligned together.
+PART_DOCUMENTS = 512
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+# --- alignment ------------------------------------------------------------------------------------
 
-# --- alignment of one piece ---------------------------------------------------------------------
+class Alignment(NamedTuple):
+    """Two token sequences over the same bytes."""
 
-class Piece(NamedTuple):
-    """Tokens of one piece of text in both vocabularies."""
+    a: np.ndarray       # for each link (overlapping pair), in order: which token of either sequence
+    b: np.ndarray
+    last_a: np.ndarray  # for each token: does it end where one of the other sequence ends, and with it a group
+    last_b: np.ndarray
 
-    n_a: int
-    n_b: int
-    groups: list[str]   # ``a1,a2|b1``: ids between two places where both have a token end
-    links: list[int]    # a * 2^32 + b for every overlapping pair of tokens
 
+def align(sizes_a: np.ndarray, sizes_b: np.ndarray) -> Alignment:
+    """Align two token sequences by their tokens' sizes in bytes.
 
-def align(ids_a: list[int], sizes_a: list[int], ids_b: list[int], sizes_b: list[int]) -> Piece:
-    """Align two token lists that cover the same bytes; ``sizes`` are the tokens' bytes."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = (sizes_a[0], sizes_b[0]) if ids_a else (0, 0)
-    while i < len(ids_a):
-        links.append(ids_a[i] << 32 | ids_b[j])
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        if step_a and step_b:
-            groups.append(",".join(map(str, ids_a[first_a:i + 1])) + "|" + ",".join(map(str, ids_b[first_b:j + 1])))
-            first_a, first_b = i + 1, j + 1
-        if step_a:
-            i += 1
-            end_a += sizes_a[i] if i < len(ids_a) else 0
-        if step_b:
-            j += 1
-            end_b += sizes_b[j] if j < len(ids_b) else 0
-    return Piece(len(ids_a), len(ids_b), groups, links)
+    Between two neighbouring token ends, of whichever sequence, lie exactly
+    one token of each: every such stretch is one link.
+    """
+    ends_a, ends_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
+    is_a, is_b = np.zeros(ends_a[-1] + 1, bool), np.zeros(ends_a[-1] + 1, bool)
+    is_a[ends_a] = is_b[ends_b] = True
+    ends = np.flatnonzero(is_a | is_b)
+    at_a, at_b = is_a[ends], is_b[ends]
+    return Alignment(np.cumsum(at_a) - at_a, np.cumsum(at_b) - at_b, is_b[ends_a], is_a[ends_b])
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte that each character of a byte-level vocabulary stands for: printable ones for themselves, others from 256 on."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    others = (b for b in range(256) if b not in set(plain))
-    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
+def _by_group(x: Alignment, labels_a: np.ndarray, labels_b: np.ndarray) -> np.ndarray:
+    """Labels of all tokens, group by group, those of the first sequence before those of the second."""
+    before_a, before_b = (np.append(0, np.flatnonzero(last) + 1) for last in (x.last_a, x.last_b))
+    out = np.empty(len(labels_a) + len(labels_b), np.int64)
+    out[np.arange(len(labels_a)) + before_b[np.cumsum(x.last_a) - x.last_a]] = labels_a
+    out[np.arange(len(labels_b)) + before_a[np.cumsum(x.last_b) - x.last_b + 1]] = labels_b
+    return out
 
 
-class Aligner:
-    """Aligns pieces of text that follow a blank; pieces seen before are looked up."""
+class Vocabularies:
+    """Encodes texts in both vocabularies; every text is taken to follow a blank."""
 
-    def __init__(self, content_a: bytes, content_b: bytes):
+    def __init__(self, ranks: bytes, model: bytes):
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_str(content_a.decode())
-        self._a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._b = SentencePieceProcessor(model_proto=content_b)
-        byte = _byte_of_character()
-        vocabulary = json.loads(content_a)["model"]["vocab"]
-        self._bytes_a = {i: bytes(map(byte.__getitem__, token)) for token, i in vocabulary.items() if byte.keys() >= set(token)}
-        self._bytes_b = {i: bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
-                         for i in range(self._b.get_piece_size()) for p in [self._b.id_to_piece(i)]}
-        self._known: dict[str, Piece | None] = {}
-
-    def __call__(self, pieces: set[str]) -> dict[str, Piece | None]:
-        """The alignment of every piece; None where a tokenizer does not give its bytes back."""
-        if len(self._known) + len(pieces) > KNOWN_PIECES:
-            self._known = {}
-        new = [p for p in pieces if p not in self._known]
-        found = dict(zip(new, map(self._align, new, self._a.encode_batch([" " + p for p in new], add_special_tokens=False),
-                                  self._b.encode(new, num_threads=1)))) if new else {}
-        known = self._known
-        known.update((p, x) for p, x in found.items() if len(p) <= LONGEST_KNOWN)
-        return {p: found[p] if p in found else known[p] for p in pieces}
-
-    def _align(self, piece: str, encoded_a, ids_b: list[int]) -> Piece | None:
-        ids_a, data = encoded_a.ids, b" " + piece.encode()
-        parts_a, parts_b = [self._bytes_a[i] for i in ids_a], [self._bytes_b[i] for i in ids_b]
-        if b"".join(parts_a) != data or b"".join(parts_b) != data:
+
+        tokens = parse_ranks(ranks)
+        self._a = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
+        self._b = SentencePieceProcessor(model_proto=model)
+        self._bytes_b = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
+                         for i in range(self._b.get_piece_size()) for p in [self._b.id_to_piece(i)]]
+        self.n_a, self.n_b = max(tokens.values()) + 1, len(self._bytes_b)
+        self.sizes_a = np.zeros(self.n_a, np.int64)
+        self.sizes_a[list(tokens.values())] = [*map(len, tokens)]
+        self.sizes_b = np.array([*map(len, self._bytes_b)])
+        # Ids as text: inside and at the end of a group's first half, then of its second half.
+        self.texts = [f"{i}{end}" for n, ends in ((self.n_a, ",|"), (self.n_b, ",;")) for end in ends for i in range(n)]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of both vocabularies; None for a text without tokens or not given back byte by byte."""
+        if not text:
             return None
-        return align(ids_a, list(map(len, parts_a)), ids_b, list(map(len, parts_b)))
+        ids_b = self._b.encode(text)
+        if b"".join(map(self._bytes_b.__getitem__, ids_b)) != b" " + text.encode():
+            return None
+        return self._a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(ids_b)
 
 
 # --- compressed bitmaps of the documents of a block ----------------------------------------------
@@ -158,72 +139,54 @@ def count_documents(bitmaps: list[bytes]) -> int:
 
 # --- the index ------------------------------------------------------------------------------------
 
-_INDEX = pa.schema([("block", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
-                    ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string()),
-                    ("pair", pa.int64()), ("documents", pa.int64()), ("planes", pa.list_(pa.binary()))])
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-    """Ids and texts of each block."""
-    ids, texts, size = [], [], 0
-    for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()
-        for i, (doc_id, length) in enumerate(zip(batch.column(0).to_pylist(), lengths)):
-            ids.append(doc_id)
-            texts.append(batch.column(1)[i].as_py())
-            size += length
-            if len(ids) == BLOCK_DOCUMENTS or size >= BLOCK_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield ids, texts
-
-
-def _postings(places: np.ndarray, pieces: np.ndarray, links: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pair, place and multiplicity of all links, by pair and place; ``pieces[i]`` occurs in the document at ``places[i]``."""
-    seen, times = np.unique(places << 32 | pieces, return_counts=True)
-    places, pieces = seen >> 32, seen & 0xFFFFFFFF
-    sizes = np.fromiter(map(len, links), np.int64, len(links))
-    pairs = np.fromiter(chain.from_iterable(links), np.int64, sizes.sum())
-    each = sizes[pieces]
-    at = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each) + np.repeat((np.cumsum(sizes) - sizes)[pieces], each)
-    distinct, pair = np.unique(pairs, return_inverse=True)
-    keys, times = pair[at] * BLOCK_DOCUMENTS + np.repeat(places, each), np.repeat(times, each)
+_DOCUMENT = [("block", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
+             ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string())]
+_POSTING = [("block", pa.int64()), ("token_a", pa.int32()), ("token_b", pa.int32()), ("documents", pa.int64()), ("planes", pa.list_(pa.binary()))]
+_INDEX = pa.schema([*_DOCUMENT, *_POSTING[1:]])
+
+
+def _rows(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    n = len(next(iter(columns.values())))
+    return pa.record_batch([columns.get(f.name, pa.nulls(n, f.type)).cast(f.type) for f in _INDEX], schema=_INDEX)
+
+
+def _align_part(ids: pa.Array, texts: pa.Array, block: int, first: int, both: Vocabularies) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """Rows of some documents of a block, and their links as distinct (pair, place) numbers with multiplicities."""
+    encoded = [both.encode(t) for t in texts.to_pylist()]
+    held = [x for x in encoded if x]
+    sums, shas = np.zeros((4, len(encoded)), np.int64), [""] * len(encoded)
+    keys = times = np.zeros(0, np.int64)
+    if held:
+        a, b = (np.concatenate(side) for side in zip(*held))
+        x = align(both.sizes_a[a], both.sizes_b[b])
+        where = np.array([i for i, e in enumerate(encoded) if e])
+        sizes = np.array([[len(a), len(b)] for a, b in held]).T
+        ends = np.cumsum(sizes, 1)
+        links = np.searchsorted(x.a, ends[0])
+        groups = np.append(0, np.cumsum(x.last_a))[ends[0]]
+        sums[:, where] = [*sizes, np.diff(groups, prepend=0), np.diff(links, prepend=0)]
+        ordered = _by_group(x, a + both.n_a * x.last_a, 2 * both.n_a + b + both.n_b * x.last_b)
+        for i, (start, end) in zip(where.tolist(), pairwise([0, *ends.sum(0).tolist()])):
+            text = "".join(map(both.texts.__getitem__, ordered[start:end].tolist()))
+            shas[i] = hashlib.sha256(text[:-1].encode()).hexdigest()
+        place = first + np.repeat(where, sums[3, where])
+        keys, times = np.unique((a[x.a] * both.n_b + b[x.b]) * BLOCK_DOCUMENTS + place, return_counts=True)
+    names = ("n_a", "n_b", "n_groups", "n_links")
+    return _rows({"block": pa.array(np.full(len(ids), block)), "place": pa.array(first + np.arange(len(ids))), "doc_id": ids,
+                  **{name: pa.array(n) for name, n in zip(names, sums)}, "groups_sha256": pa.array(shas)}), keys, times
+
+
+def _postings(parts: list[tuple[np.ndarray, np.ndarray]], block: int, both: Vocabularies) -> Iterator[pa.RecordBatch]:
+    """One row for each pair of tokens linked in a block."""
+    keys, times = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(keys, kind="stable")
-    keys, times = keys[order], times[order]
-    new = np.flatnonzero(np.diff(keys, prepend=-1))
-    return distinct[keys[new] // BLOCK_DOCUMENTS], keys[new] % BLOCK_DOCUMENTS, np.add.reduceat(times, new) if len(new) else times
-
-
-def _index_block(block: int, ids: list, texts: list, aligner: Aligner) -> Iterator[pa.RecordBatch]:
-    """One row for each document of a block, then one for each pair of tokens linked in it."""
-    cuts = [_BETWEEN_WORDS.split(t) if t else [] for t in texts]
-    aligned = aligner(set(chain.from_iterable(cuts)))
-    number = {p: n for n, p in enumerate(aligned)}
-    links, rows, places, pieces = [x.links if x else [] for x in aligned.values()], [], [], []
-    for place, (doc_id, cut) in enumerate(zip(ids, cuts)):
-        parts = [aligned[p] for p in cut]
-        if not parts or None in parts:
-            rows.append((block, place, doc_id, 0, 0, 0, 0, ""))
-            continue
-        groups = hashlib.sha256(";".join(chain.from_iterable(p.groups for p in parts)).encode()).hexdigest()
-        rows.append((block, place, doc_id, sum(p.n_a for p in parts), sum(p.n_b for p in parts), sum(len(p.groups) for p in parts),
-                     sum(len(p.links) for p in parts), groups))
-        places.append(np.full(len(cut), place))
-        pieces.append(np.fromiter(map(number.__getitem__, cut), np.int64, len(cut)))
-    nothing = [pa.nulls(len(rows), f.type) for f in list(_INDEX)[8:]]
-    yield pa.record_batch([*[pa.array(c, f.type) for c, f in zip(zip(*rows), _INDEX)], *nothing], schema=_INDEX)
-    if not places:
-        return
-    pair, place, times = _postings(np.concatenate(places), np.concatenate(pieces), links)
-    starts = [*np.flatnonzero(np.diff(pair, prepend=-1)).tolist(), len(pair)]
-    for at in range(0, len(starts) - 1, 20_000):
-        spans = list(zip(starts[at:at + 20_000], starts[at + 1:at + 20_001]))
-        bitmaps = [planes(place[a:b], times[a:b]) for a, b in spans]
-        held = pa.array(map(count_documents, bitmaps), pa.int64())
-        columns = [pa.array(np.full(len(spans), block)), *[pa.nulls(len(spans), f.type) for f in list(_INDEX)[1:8]],
-                   pa.array(pair[[a for a, _ in spans]]), held, pa.array(bitmaps, pa.list_(pa.binary()))]
-        yield pa.record_batch(columns, schema=_INDEX)
+    times, (pairs, places) = times[order], np.divmod(keys[order], BLOCK_DOCUMENTS)
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    bitmaps = [planes(places[a:b], times[a:b]) for a, b in pairwise([*starts.tolist(), len(pairs)])]
+    if bitmaps:
+        token_a, token_b = np.divmod(pairs[starts], both.n_b)
+        yield _rows({"block": pa.array(np.full(len(starts), block)), "token_a": pa.array(token_a), "token_b": pa.array(token_b),
+                     "documents": pa.array([*map(count_documents, bitmaps)]), "planes": pa.array(bitmaps, pa.list_(pa.binary()))})
 
 
 def _scores(key: tuple, postings: pa.Table) -> pa.Table:
@@ -240,32 +203,36 @@ def _scores(key: tuple, postings: pa.Table) -> pa.Table:
     return pa.table({"block": np.full(len(hit), key[0].as_py()), "place": hit.astype(np.int32), "n_best": best[hit], "count_sum": total[hit]})
 
 
-def _content(folder: str | None, name: str) -> bytes:
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
-        return f.read()
-
-
 def index(documents: DataFrame, tokenizer_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Aligned documents, and the postings (block, pair, documents, planes) of all pairs linked in them."""
-    contents = documents.sparkSession.sparkContext.broadcast((_content(tokenizer_dir, FILE_A), _content(tokenizer_dir, FILE_B)))
+    """Aligned documents, and the postings (block, token_a, token_b, documents, planes) of all pairs linked in them."""
+    contents = documents.sparkSession.sparkContext.broadcast((read_rank_file(tokenizer_dir), read_rank_file(tokenizer_dir, FILE_B)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, blocks = Aligner(*contents.value), count(TaskContext.get().partitionId() << 32)
-        for block, (ids, texts) in zip(blocks, _blocks(batches)):
-            yield from _index_block(block, ids, texts, aligner)
+        both, block, first, size, parts = Vocabularies(*contents.value), TaskContext.get().partitionId() << 32, 0, 0, []
+        for part, texts in slices(batches):
+            for at in range(0, len(texts), PART_DOCUMENTS):
+                ids, some = part.column(0).slice(at, PART_DOCUMENTS), texts.slice(at, PART_DOCUMENTS)
+                if parts and (first + len(ids) > BLOCK_DOCUMENTS or size >= BLOCK_BYTES):
+                    yield from _postings(parts, block, both)
+                    block, first, size, parts = block + 1, 0, 0, []
+                rows, *links = _align_part(ids, some, block, first, both)
+                yield rows
+                parts.append(links)
+                first, size = first + len(ids), size + some.nbytes
+        if parts:
+            yield from _postings(parts, block, both)
 
     stored = cut_lineage(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
-             "pair long, documents long, planes array<binary>"))
-    return (stored.where("pair is null").drop("pair", "documents", "planes"),
-            stored.where("pair is not null").select("block", "pair", "documents", "planes"))
+             "token_a int, token_b int, documents long, planes array<binary>"))
+    return (stored.where("token_a is null").select(*[name for name, _ in _DOCUMENT]),
+            stored.where("token_a is not null").select(*[name for name, _ in _POSTING]))
 
 
 def pair_counts(postings: DataFrame) -> DataFrame:
-    """pair, held (documents with it) and is_best: whether no other pair of its first token is in more documents."""
-    held = postings.groupBy("pair").agg(F.sum("documents").alias("held"))
-    of_token = Window.partitionBy(F.shiftright("pair", 32))
-    return held.withColumn("is_best", F.col("held") == F.max("held").over(of_token))
+    """token_a, token_b, held (documents with both linked) and is_best: whether no pair of token_a is in more documents."""
+    held = postings.groupBy("token_a", "token_b").agg(F.sum("documents").alias("held"))
+    return held.withColumn("is_best", F.col("held") == F.max("held").over(Window.partitionBy("token_a")))
 
 
 def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -278,7 +245,7 @@ def align_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     digest. Rows with a repeated or null id are documents of their own.
     """
     aligned, postings = index(documents, tokenizer_dir)
-    scores = (postings.join(pair_counts(postings), "pair").select("block", "planes", "held", "is_best")
+    scores = (postings.join(pair_counts(postings), ["token_a", "token_b"]).select("block", "planes", "held", "is_best")
               .groupBy("block").applyInArrow(_scores, "block long, place int, n_best long, count_sum long"))
     zero = F.lit(0).cast("long")
     return aligned.join(scores, ["block", "place"], "left").select(

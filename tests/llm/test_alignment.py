@@ -19,17 +19,26 @@ def _spans(parts: list[bytes]) -> list[tuple[int, int]]:
     return list(zip([0, *ends], ends))
 
 
+FILE_A = "byte_bpe_50k.json"
+
+
+def _bytes_of(token: str) -> bytes:
+    """Bytes that a token's characters stand for: printable ones for themselves, the others from 256 on, in order."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return bytes(ord(c) if ord(c) < 256 else others[ord(c) - 256] for c in token)
+
+
 def _plain(texts: dict[int, str | None]) -> dict[int, tuple]:
     """Whole texts encoded at once, every token of one vocabulary compared with every token of the other."""
     folder = os.environ["TOKENIZER_DIR"]
-    a = Tokenizer.from_file(os.path.join(folder, T.FILE_A))
+    a = Tokenizer.from_file(os.path.join(folder, FILE_A))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(folder, T.FILE_B))
-    byte = T._byte_of_character()
     links, out, holding = {}, {}, Counter()
     for i, text in texts.items():
         ids_a, ids_b = (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)) if text else ([], [])
-        parts_a = [bytes(byte[c] for c in a.id_to_token(x)) for x in ids_a]
+        parts_a = [_bytes_of(a.id_to_token(x)) for x in ids_a]
         parts_b = [bytes([int(p[1:-1], 16)]) if b.is_byte(x) else p.replace("▁", " ").encode() for x in ids_b for p in [b.id_to_piece(x)]]
         if not b"".join(parts_a) == b"".join(parts_b) == (" " + (text or "")).encode():
             ids_a = ids_b = parts_a = parts_b = []
@@ -58,6 +67,7 @@ def odd_texts(texts):
 
 def test_alignment_equals_plain_comparison(spark, odd_texts, monkeypatch):
     monkeypatch.setattr(T, "BLOCK_DOCUMENTS", 64)
+    monkeypatch.setattr(T, "PART_DOCUMENTS", 7)
     rows = spark.createDataFrame([(i, t, 1, "x") for i, t in odd_texts.items()], "doc_id long, text string, pair int, block string").repartition(2)
     found = {r.doc_id: (r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups_sha256) for r in T.align_documents(rows).collect()}
     assert found == _plain(odd_texts)
