@@ -324,3 +324,9 @@ def credit_vs_book_adjustments(spark: SparkSession, root: str) -> DataFrame:
     """Presumed credit claimed per group and year against the credit adjustments booked in the books."""
     t = Tables(spark, root)
     return C.credit_vs_book_adjustments(t.dcip, t.efd_e110)
+
+
+def credit_without_production_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a group books presumed credit without any own production."""
+    t = Tables(spark, root)
+    return C.credit_without_production_months(t.dcip, t.producao_mensal)

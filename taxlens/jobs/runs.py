@@ -18,6 +18,7 @@ from taxlens.jobs.toll import TollInputs
 from taxlens.plans import annual_rules as R
 from taxlens.plans import annual_scoring as AS
 from taxlens.plans import toll_balance as B
+from taxlens.plans import toll_overview as O
 from taxlens.plans import toll_scoring as TS
 from taxlens.plans import warehouse as W
 from taxlens.plans import reports as RP
@@ -118,6 +119,11 @@ def formatted_declarant_report(spark: SparkSession, root: str) -> DataFrame:
     return RP.formatted_declarant_report(TollInputs(spark, root).overview())
 
 
+def formatted_monthly_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly toll operations with short counts and values and plain quantities, pt-BR style."""
+    return RP.formatted_monthly_report(O.monthly_operations(TollInputs(spark, root).fluxo))
+
+
 def normalize_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Every registry row with its cleaned CNPJ, group root and display format."""
     return RP.normalize_identifiers(Tables(spark, root).cadastro)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxlens.jobs.annual import AnnualInputs
 from taxlens.jobs.toll import TollInputs
+from taxlens.operators.histogram import histogram
 from taxlens.plans import annual_scoring as A
 from taxlens.plans import toll_balance as B
 from taxlens.plans import toll_scoring as T
@@ -69,6 +70,11 @@ def risk_rank(spark: SparkSession, root: str) -> DataFrame:
     return A.risk_rank(_annual_scored(spark, root)[1])
 
 
+def annual_score_histogram(spark: SparkSession, root: str, n: int = 40) -> DataFrame:
+    """Annual risk scores of all groups in ``n`` equal-width bins."""
+    return histogram(cut_lineage(annual_risk_score(spark, root)), "score_fiscal", n)
+
+
 def annual_clusters(spark: SparkSession, root: str) -> DataFrame:
     """K-means with ``k = min(5, max(2, n // 10))`` over the standardized inputs."""
     return A.clusters(cut_lineage(A.standardized_features(annual_feature_table(spark, root))))
@@ -172,6 +178,17 @@ def toll_cluster_profiles(spark: SparkSession, root: str, k: int = 4) -> DataFra
     return T.toll_cluster_profiles(cut_lineage(T.toll_clusters(features, k)), features, blended)
 
 
+def toll_cluster_members(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Filings of each cluster with name and main figures, largest shippers first."""
+    features, overview = toll_feature_table(spark, root)
+    return T.toll_cluster_members(cut_lineage(T.toll_clusters(features, k)), overview)
+
+
+def toll_score_summary(spark: SparkSession, root: str, ml_weight: float = 0.6) -> DataFrame:
+    """Headline of the toll scoring run: filings per priority band."""
+    return T.toll_score_summary(_blended(spark, root, ml_weight)[2])
+
+
 def explain_risk(spark: SparkSession, root: str) -> DataFrame:
     """Ordered reasons why each filing looks risky; empty when none applies."""
     features, risk, _ = _blended(spark, root)

@@ -21,7 +21,7 @@ from taxlens.streaming.registry_merge import merge_registry_batch, read_registry
 
 
 # Layout of the stream state folders; a new layout never resumes older state.
-STATE_FORMAT = "format3"
+STATE_FORMAT = "format4"
 
 
 def _state(spark: SparkSession, root: str, name: str, state: str | None) -> str:
@@ -41,7 +41,7 @@ def monthly_declarations_stream(spark: SparkSession, root: str, state: str | Non
 def toll_operations_stream(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream the invoice lines into the monthly operations summary; return the summary."""
     base = _state(spark, root, "monthly_operations", state)
-    return maintain_monthly_operations(spark, f"{root.rstrip('/')}/fluxo_completo.parquet", f"{base}/state",
+    return maintain_monthly_operations(spark, f"{root.rstrip('/')}/fluxo_completo.parquet", f"{base}/table",
                                        f"{base}/checkpoint")
 
 

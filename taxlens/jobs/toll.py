@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.plans import toll_balance as B
+from taxlens.plans import toll_checks as CK
 from taxlens.plans import toll_overview as O
 from taxlens.plans import toll_party as PT
 from taxlens.plans import toll_production as PR
@@ -297,3 +298,18 @@ def assessment_series(spark: SparkSession, root: str) -> DataFrame:
 def top_adjustments(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Per taxpayer, the ``k`` adjustment codes with the largest total value."""
     return PR.top_adjustments(Tables(spark, root).ajustes_e111, k)
+
+
+def stock_vs_balance(spark: SparkSession, root: str, month: int | None = None) -> DataFrame:
+    """Goods still out at the end of ``month`` against the processors' stock; by default the newest month reported."""
+    t = Tables(spark, root)
+    stock = t.estoque_industrializador
+    if month is None:
+        month = stock.agg(F.max("mes_referencia")).first()[0] or 0
+    return CK.stock_vs_balance(t.fluxo_completo, stock, month)
+
+
+def assessment_vs_declaration(spark: SparkSession, root: str) -> DataFrame:
+    """Each toll taxpayer's monthly digital-book assessment beside the declaration totals of its group."""
+    t = Tables(spark, root)
+    return CK.assessment_vs_declaration(t.ajustes_e111, t.dime_encomenda)

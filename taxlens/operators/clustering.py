@@ -73,7 +73,7 @@ def _assign(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return label, np.take_along_axis(d, label[:, :, None], axis=2)[:, :, 0]
 
 
-def _draws(hashes: np.ndarray, restarts: int, step: int) -> np.ndarray:
+def random_draws(hashes: np.ndarray, restarts: int, step: int) -> np.ndarray:
     """A number above 0 and up to 1 for each restart and row, which depends on the row's hash only."""
     turn = np.arange(1, restarts + 1, dtype=np.uint64) + np.uint64(step * restarts)
     z = hashes.astype(np.uint64)[None, :] + (turn * np.uint64(0x9E3779B97F4A7C15))[:, None]
@@ -93,7 +93,7 @@ def _initial_centers(data: DataFrame, columns: list[str], k: int, restarts: int)
     for j in range(k):
         def pick(m, j=j, centers=centers):
             x = m[:, :-1]
-            wait = -np.log(_draws(m[:, -1], restarts, j))
+            wait = -np.log(random_draws(m[:, -1], restarts, j))
             if j:
                 far = _assign(x, centers)[1]
                 wait = np.divide(wait, far, out=np.full_like(far, np.inf), where=far > 0)
@@ -111,7 +111,8 @@ def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int =
     Lloyd iterations from ``restarts`` random starts run together; the start
     with the lowest within-cluster sum of squares wins. They go on until no
     center moves, or for ``max_iter`` passes if given. A cluster left empty
-    starts again at the row farthest from its center.
+    starts again at the row farthest from its center. With fewer distinct
+    points than clusters, equal rows are split, so that every label is used.
     """
     # A double holds 53 bits of the hash.
     draw = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit(seed)), 11).cast("double").alias("_hash")
@@ -120,7 +121,9 @@ def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int =
     if n == 0:
         data.unpersist()
         return df.sparkSession.createDataFrame([], f"{key} {dict(df.dtypes)[key]}, cluster int")
-    k = min(k, n)
+    if k > n:
+        data.unpersist()
+        raise ValueError(f"{k} clusters need as many rows, got {n}")
     centers = _initial_centers(data, columns, k, restarts)
     d = len(columns)
     # A restart whose centers stop moving stays fixed (Lloyd steps are
@@ -171,6 +174,14 @@ def kmeans(df: DataFrame, key: str, columns: list[str], k: int, restarts: int =
 
     labelled = data.mapInPandas(label_rows, f"{key} {key_type}, _c int")
     firsts = labelled.groupBy("_c").agg(F.min(key).alias("_first"))
+    used = {r["_c"]: r["_first"] for r in firsts.collect()}
+    if len(used) < k:
+        # Every cluster then holds equal rows: those with the smallest keys, but for each cluster's first, get the spare labels.
+        spare = [c for c in range(k) if c not in used]
+        others = labelled.where(~F.col(key).isin(list(used.values()))).orderBy(key).limit(len(spare)).collect()
+        moved = F.create_map(*[F.lit(x) for row, c in zip(others, spare) for x in (row[key], c)])
+        labelled = labelled.withColumn("_c", F.coalesce(F.try_element_at(moved, F.col(key)), F.col("_c")))
+        firsts = labelled.groupBy("_c").agg(F.min(key).alias("_first"))
     order = firsts.select("_c", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("cluster"))
     # ``order`` has at most k rows.
     return labelled.join(F.broadcast(order), "_c").select(key, "cluster")

@@ -3,10 +3,10 @@
 MLlib has no isolation forest, so it is built from Spark primitives:
 
 1. Sampling. Each tree draws ``psi = min(256, n)`` rows: the rows with the
-   smallest hash of (key, tree, seed). Hashes do not depend on partitioning,
-   so the forest is the same for the same seed whatever the layout. Rows are
-   first thinned by a hash threshold so only about ``4 psi`` candidates per
-   tree leave the map side; the per-tree top-``psi`` is a window limit.
+   smallest draws from a hash of (key, seed). They do not depend on
+   partitioning, so the forest is the same for the same seed whatever the
+   layout. Each task draws for all trees at once and passes on only the rows
+   below a threshold, about ``2 psi`` a tree in all.
 2. Growing. One tree per ``applyInPandas`` group: a random non-constant
    feature and a uniform split point per node, to depth ``ceil(log2 psi)``.
    Each tree is at most ``2 psi - 1`` nodes, so the forest collected to the
@@ -26,9 +26,12 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxlens.operators.clustering import random_draws
+from taxlens.operators.statistics import percentiles
+
 # The task-side code of this module travels with each job, so executors
 # need NumPy and pandas but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -117,32 +120,33 @@ def isolation_forest(df: DataFrame, key: str, columns: list[str], trees: int = 2
     psi = min(sample_size, n)
     max_depth = max(1, math.ceil(math.log2(psi))) if psi > 1 else 0
 
-    def draw(p: float) -> DataFrame:
-        u = (F.xxhash64(F.col(key), F.col("tree"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-             .cast("double") / F.lit(float(2 ** 63)))
-        cand = (data.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                .withColumn("_u", u))
-        if p < 1.0:
-            cand = cand.where(F.col("_u") < F.lit(p))
-        w = Window.partitionBy("tree").orderBy("_u", key)
-        return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
-
-    p = min(1.0, 4.0 * psi / n + 64.0 / n)
-    sample = draw(p)
-    if p < 1.0:
-        fewest = sample.groupBy("tree").count().agg(F.min("count"), F.count(F.lit(1))).first()
-        if fewest[0] is None or fewest[0] < psi or fewest[1] < trees:
-            sample = draw(1.0)
-
     cols = list(columns)
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_u", key])
-        tree = int(pdf["tree"].iloc[0])
-        nodes = _grow(tree, pdf[cols].to_numpy(dtype=float), seed, max_depth)
-        return pd.DataFrame(nodes, columns=["tree", "node", "feature", "threshold", "left", "right", "size"])
-
-    nodes = (sample.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)).toPandas()
+    # A double holds 53 bits of the hash.
+    hashed = data.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11).cast("double"))
+
+    def grown(below: float) -> pd.DataFrame:
+        """The forest's nodes, each tree from the ``psi`` smallest draws below a threshold."""
+        def draw(batches):
+            for pdf in batches:
+                u = random_draws(pdf["_hash"].to_numpy(), trees, 0)
+                tree, row = np.nonzero(u <= below)
+                yield pdf[cols].iloc[row].assign(tree=tree.astype("int32"), _u=u[tree, row], _hash=pdf["_hash"].to_numpy()[row])
+
+        def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+            # Rows that tie here are equal in all that counts.
+            pdf = pdf.sort_values(["_u", "_hash", *cols]).head(psi)
+            nodes = _grow(int(pdf["tree"].iloc[0]), pdf[cols].to_numpy(dtype=float), seed, max_depth)
+            return pd.DataFrame(nodes, columns=["tree", "node", "feature", "threshold", "left", "right", "size"])
+
+        sampled = ", ".join([*(f"`{c}` double" for c in cols), "tree int", "_u double", "_hash double"])
+        return hashed.mapInPandas(draw, sampled).groupBy("tree").applyInPandas(grow, NODE_SCHEMA).toPandas()
+
+    below = min(1.0, (2.0 * psi + 64.0) / n)
+    nodes = grown(below)
+    # A root's size is its tree's sample; draw again in the rare case that one fell short.
+    while below < 1.0 and (nodes.loc[nodes["node"] == 0, "size"] == psi).sum() < trees:
+        below = min(1.0, 4 * below)
+        nodes = grown(below)
     forest = {}
     for t, g in nodes.groupby("tree"):
         g = g.sort_values("node")
@@ -160,7 +164,7 @@ def isolation_forest(df: DataFrame, key: str, columns: list[str], trees: int = 2
 
     # Kept for the two passes below (percentile, then decisions); entity-sized.
     scored = data.mapInPandas(score, f"{key} {key_type}, _neg_s double").persist()
-    offset = scored.agg(F.percentile("_neg_s", contamination)).first()[0]
+    offset = percentiles(scored, {"offset": ("_neg_s", contamination)})["offset"]
     decision = F.col("_neg_s") - F.lit(offset)
     return scored.select(key, decision.alias("decision"),
                          F.when(decision < 0, 1).otherwise(0).cast("int").alias("is_anomalia"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxlens.functions.columns import all_equal
+from taxlens.operators.running import in_slices, sum_before
+
 
 def _corr_of(a: Column, b: Column) -> Column:
     """Pearson correlation aggregate of two double columns over rows where both
@@ -54,15 +57,29 @@ def correlation_with(df: DataFrame, columns: list[str], target: str,
     return names.join(corr, "p", "left").select(name, value)
 
 
+def quantiles(df: DataFrame, group: str, value: str, shares: list[float]) -> DataFrame:
+    """``group``, ``n`` and ``q``: exact linear percentiles of the non-null values of each group.
+
+    Values are ranked where they lie after a range partitioning, and each
+    percentile takes the two values next to its place. No group is gathered.
+    """
+    values = df.select(F.col(group), F.col(value).cast("double").alias("_v"), F.lit(1).alias("_one")).where("_v is not null")
+    sliced = in_slices(values, [group], ["_v"])
+    sizes = sliced.groupBy(group).agg(F.count("*").alias("n")).withColumnRenamed(group, "_g")
+    ranked = sum_before(sliced, [group], ["_v"], "_one", "_at").join(sizes, all_equal({group: "_g"}))
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in shares]
+    near = [F.max(F.when(F.col("_at") == side(place), F.col("_v"))).alias(f"_{name}{i}")
+            for i, place in enumerate(places) for name, side in (("lo", F.floor), ("hi", F.ceil))]
+    between = [F.when(F.floor(place) == place, F.col(f"_lo{i}")).otherwise(
+        (F.ceil(place) - place) * F.col(f"_lo{i}") + (place - F.floor(place)) * F.col(f"_hi{i}")) for i, place in enumerate(places)]
+    return ranked.groupBy(group, "n").agg(*near).select(group, "n", F.array(*between).alias("q"))
+
+
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: n, min, linear quartiles, max, 1.5 IQR whiskers and outlier count."""
     x = F.col(value).cast("double")
-    q = F.percentile(x, [0.25, 0.5, 0.75])
-    stats = (df.where(x.isNotNull()).groupBy(group)
-             .agg(F.count(x).alias("n"), F.min(x).alias("minimo"), q.alias("_q"),
-                  F.max(x).alias("maximo"))
-             .select(group, "n", "minimo", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("mediana"),
-                     F.col("_q")[2].alias("q3"), "maximo"))
+    stats = quantiles(df, group, value, [0, 0.25, 0.5, 0.75, 1]).select(
+        group, "n", *[F.col("q")[i].alias(name) for i, name in enumerate(["minimo", "q1", "mediana", "q3", "maximo"])])
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(group, (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
     v = F.col("_v")
@@ -77,12 +94,13 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def percentiles(df: DataFrame, specs: dict[str, tuple[str, float]]) -> dict[str, float | None]:
-    """Exact linear percentiles, one aggregate pass: ``{name: (column, p)}``.
+    """Exact linear percentiles, all in one pass: ``{name: (column, share)}``; None for a column without values.
 
     Returns plain numbers: these are statistics, a handful of doubles.
     """
     if not specs:
         return {}
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), p).alias(n)
-                   for n, (c, p) in specs.items()]).first()
-    return {n: row[n] for n in specs}
+    columns, shares = sorted({c for c, _ in specs.values()}), sorted({p for _, p in specs.values()})
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])))
+    found = {r["column"]: dict(zip(shares, r["q"])) for r in quantiles(long, "column", "value", shares).collect()}
+    return {name: found.get(c, {}).get(p) for name, (c, p) in specs.items()}

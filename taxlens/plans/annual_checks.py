@@ -46,6 +46,15 @@ def credit_vs_book_adjustments(dcip: DataFrame, efd: DataFrame) -> DataFrame:
                     (F.col("dcip_credito") - F.col("efd_ajustes_credito")).alias("diferenca"))
 
 
+def credit_without_production_months(credits: DataFrame, production: DataFrame) -> DataFrame:
+    """Months in which a group books TTD47 or TTD372 credit while no establishment of it produces anything."""
+    month = ["cnpj_raiz", "ano", "mes"]
+    booked = (credits.where(F.col("tipo_beneficio").isin("TTD47", "TTD372")).groupBy(*month)
+              .agg(F.sum("vl_credito_presumido").alias("vl_credito")).where("vl_credito > 0"))
+    return booked.join(production.where("vl_producao_propria > 0"), month, "left_anti")
+
+
+
 # Equivalent DuckDB SQL, for the tests.
 LATE_FILINGS_SQL = """
 WITH r AS (SELECT substr(nu_cnpj, 1, 8) AS cnpj_raiz, TRY_CAST(nu_ano_ref AS INTEGER) AS ano,
@@ -67,3 +76,11 @@ SELECT COALESCE(c.cnpj_raiz, b.cnpj_raiz) AS cnpj_raiz, COALESCE(c.ano, b.ano) A
        b.efd_ajustes_credito, c.dcip_credito - b.efd_ajustes_credito AS diferenca
 FROM c FULL OUTER JOIN b ON c.cnpj_raiz = b.cnpj_raiz AND c.ano = b.ano
 """
+
+CREDIT_WITHOUT_PRODUCTION_MONTHS_SQL = """
+SELECT cnpj_raiz, ano, mes, SUM(vl_credito_presumido) AS vl_credito
+FROM dcip d
+WHERE tipo_beneficio IN ('TTD47', 'TTD372')
+  AND NOT EXISTS (FROM producao_mensal p WHERE p.cnpj_raiz = d.cnpj_raiz AND p.ano = d.ano AND p.mes = d.mes AND p.vl_producao_propria > 0)
+GROUP BY ALL HAVING SUM(vl_credito_presumido) > 0
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxlens.functions.formatting import count_text, money, money_abbreviated, percent_text
+from taxlens.functions.formatting import count_abbreviated, count_text, money, money_abbreviated, percent_text, quantity_text
 from taxlens.functions.identifiers import clean_cnpj, format_cnpj
 
 
@@ -28,6 +28,12 @@ def formatted_declarant_report(overview: DataFrame) -> DataFrame:
         percent_text(share, 1).alias("pct_retorno_fmt"))
 
 
+def formatted_monthly_report(monthly: DataFrame) -> DataFrame:
+    """Monthly toll operations with short counts and values and plain quantities, pt-BR style."""
+    return monthly.select("mes_referencia", "tipo_operacao", count_abbreviated("qtd_operacoes").alias("operacoes_abrev"),
+                          quantity_text("qtd_total").alias("qtd_fmt"), money_abbreviated("valor_total").alias("valor_abrev"))
+
+
 NORMALIZE_IDENTIFIERS_SQL = """
 SELECT ie, cnpj, regexp_replace(cnpj, '[./\\-\\s]', '', 'g') AS cnpj_limpo,
        substr(regexp_replace(cnpj, '[./\\-\\s]', '', 'g'), 1, 8) AS raiz,

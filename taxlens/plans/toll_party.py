@@ -2,10 +2,10 @@
 
 A party is a CNPJ of the toll registry; its filings are the registry's filing
 ids for it. A line belongs to a party through its filing (declarant), its
-participant CNPJ (participant), or both. Both memberships are equi-joins
-(AQE broadcasts the registry side when its measured size allows, and splits
-a skewed partner key otherwise); the participant side drops lines already
-claimed through the filing, so each line appears once per party.
+participant CNPJ (participant), or both. The lines are read once: each gets
+the list of its parties by two equi-joins with the registry (AQE broadcasts
+that side when its measured size allows, and splits a skewed partner key
+otherwise) and is then repeated for each party of the list.
 """
 
 from __future__ import annotations
@@ -30,18 +30,28 @@ def parties(mapa: DataFrame) -> DataFrame:
     return mapa.select(F.col("codigocnpj").alias("party_cnpj")).distinct()
 
 
+def for_each_party(rows: DataFrame, partner: str, mapa: DataFrame) -> DataFrame:
+    """``rows`` once for every party: the taxpayers of the row's filing and, if registered, the one in ``partner``.
+
+    ``party_cnpj`` names the party and ``papel`` its part in the row: declarante, participante or ambos.
+    """
+    declarants = (party_filings(mapa).groupBy(F.col("identificadorarquivo").alias("_filing"))
+                  .agg(F.collect_set("party_cnpj").alias("_declarants")))
+    registered = parties(mapa).withColumnRenamed("party_cnpj", "_registered")
+    linked = (rows.join(declarants, rows["identificadorarquivo"] == F.col("_filing"), "left")
+              .join(registered, rows[partner] == F.col("_registered"), "left")
+              .withColumn("_declarants", F.coalesce("_declarants", F.array().cast("array<string>"))))
+    everyone = F.array_compact(F.array_union("_declarants", F.array("_registered")))
+    declares = F.array_contains("_declarants", F.col("party_cnpj"))
+    return (linked.withColumn("party_cnpj", F.explode(everyone))
+            .withColumn("papel", F.when(~declares, "participante").when(F.col(partner) == F.col("party_cnpj"), "ambos").otherwise("declarante"))
+            .drop("_filing", "_declarants", "_registered"))
+
+
 def party_flows_with_names(fluxo: DataFrame, mapa: DataFrame) -> DataFrame:
     """Party flows carrying the line's partner name as well."""
     lines = fluxo.select(*LINE_COLUMNS, "nome_participante")
-    filings = party_filings(mapa)
-    as_declarant = (lines.join(filings, "identificadorarquivo", "inner")
-                    .withColumn("papel", F.when(F.col("cnpj_participante") == F.col("party_cnpj"), "ambos")
-                                .otherwise("declarante")))
-    as_participant = (lines.join(parties(mapa), lines["cnpj_participante"] == F.col("party_cnpj"), "inner")
-                      .join(filings, ["party_cnpj", "identificadorarquivo"], "left_anti")
-                      .withColumn("papel", F.lit("participante")))
-    cols = PARTY_FLOW_COLUMNS + ["nome_participante"]
-    return as_declarant.select(*cols).unionByName(as_participant.select(*cols))
+    return for_each_party(lines, "cnpj_participante", mapa).select(*PARTY_FLOW_COLUMNS, "nome_participante")
 
 
 def party_flows(fluxo: DataFrame, mapa: DataFrame) -> DataFrame:
@@ -64,13 +74,7 @@ def party_balance(balance: DataFrame, mapa: DataFrame) -> DataFrame:
 
     A panel row matching both ways counts once.
     """
-    filings = party_filings(mapa)
-    by_filing = balance.join(filings, "identificadorarquivo", "inner").select("party_cnpj", "saldo_valor")
-    by_code = (balance.join(parties(mapa), balance["cod_part"] == F.col("party_cnpj"), "inner")
-               .join(filings, ["party_cnpj", "identificadorarquivo"], "left_anti")
-               .select("party_cnpj", "saldo_valor"))
-    return (by_filing.unionByName(by_code).groupBy("party_cnpj")
-            .agg(F.sum("saldo_valor").alias("saldo_pendente")))
+    return for_each_party(balance, "cod_part", mapa).groupBy("party_cnpj").agg(F.sum("saldo_valor").alias("saldo_pendente"))
 
 
 def party_kpis(flows: DataFrame, balance: DataFrame, anomalies: DataFrame, mapa: DataFrame) -> DataFrame:

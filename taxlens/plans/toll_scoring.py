@@ -146,6 +146,23 @@ def toll_clusters(features: DataFrame, k: int = 4, restarts: int = 10, seed: int
     return labels.join(coords, KEY).select(KEY, "cluster", "pca_x", "pca_y")
 
 
+def toll_cluster_members(labels: DataFrame, overview: DataFrame) -> DataFrame:
+    """Filings of each cluster with name and main figures, largest shippers first."""
+    rem = F.col("vl_remessas").cast("double")
+    share = F.when(rem > 0, F.lit(100.0) * F.col("vl_retornos").cast("double") / rem).otherwise(F.lit(0.0))
+    return (labels.select(KEY, "cluster").join(overview, KEY)
+            .select("cluster", KEY, "codigocnpj", "nomeempresarial", "total_operacoes", "vl_remessas", "vl_retornos",
+                    share.alias("pct_retorno"), "total_icms", "total_parceiros")
+            .orderBy("cluster", F.col("vl_remessas").desc(), KEY))
+
+
+def toll_score_summary(blended: DataFrame) -> DataFrame:
+    """Filings per priority band, highest band first; an empty band counts 0."""
+    bands = [label for _, label in reversed(BANDS)]
+    counts = blended.agg(*[F.count_if(F.col("faixa") == label).alias(label) for label in bands])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(label).alias("faixa"), F.col(f"`{label}`").alias("qtd")) for label in bands])))
+
+
 def toll_cluster_profiles(labels: DataFrame, features: DataFrame, blended: DataFrame) -> DataFrame:
     """Per cluster and metric: size, rounded mean and mean relative to the largest cluster mean."""
     j = labels.select(KEY, "cluster").join(features, KEY).join(blended.select(KEY, "score_final"), KEY)

@@ -50,6 +50,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
                         "vl_entradas_comerciais": MONEY, "vl_producao_propria": MONEY},
     "dime_quadros": {"cnpj_raiz": "string", "ano": "int", "q9070": MONEY,
                      "bc_devolucoes": MONEY, "q14031": MONEY},
+    "producao_mensal": {"cnpj_raiz": "string", "ano": "int", "mes": "int", "vl_producao_propria": MONEY},
     "mapa_contribuintes": {"identificadorarquivo": "bigint", "codigocnpj": "string",
                            "nomeempresarial": "string", "ie": "string",
                            "cod_municipio": "string", "nome_fantasia": "string",
@@ -70,6 +71,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "estoque_terceiros": {"identificadorarquivo": "bigint", "cod_item": "string",
                           "cod_part": "string", "nome_proprietario": "string",
                           "mes_referencia": "int", "qtd": QTY},
+    "estoque_industrializador": {"identificadorarquivo": "bigint", "cod_part": "string", "cod_item": "string",
+                                 "mes_referencia": "int", "qtd": QTY},
+    "dime_encomenda": {
+        "nu_ie": "string", "nu_cnpj": "string", "nu_ano_ref": "string", "nu_per_ref": "int", "sn_cancelada": "int",
+        **{m: MONEY for m in ["vl_tot_deb", "vl_tot_cred", "vl_deb_recolher", "vl_cred_mes_seguinte"]},
+        "dt_recepcao": "timestamp",
+    },
     "ajustes_e111": {
         "codigocnpj": "string", "cod_aj_apur": "string", "descr_compl_aj": "string",
         "ano_referencia": "int", "mes_referencia": "int",

@@ -1,136 +1,52 @@
 """Monthly toll-operation summary kept current while invoice lines stream in.
 
 Lines arrive in any order; each updates the row of its booked month and
-operation class, however late. Sums and counts add up across micro-batches,
-but the distinct filings and invoices of a (month, class) do not, so the
-state keeps the distinct pairs themselves: each micro-batch stores its
-partial sums and the pairs no earlier batch has seen, in an attempt folder
-below a folder named by its batch id. A batch replayed after a restart
-writes another attempt and compares only with earlier batches, so every
-attempt of a batch holds the same rows; readers take one finished attempt
-per batch. No line is counted twice or lost, and nothing is deleted. The
-summary adds the partial sums and counts the stored pairs, each pair stored
-once.
-
-State grows with the distinct (month, class, invoice) pairs, not with the
-lines; pair state is foldered by month, so a batch's lookup reads only the
-months present in the batch.
+operation class, however late. Sums add up across micro-batches. Filings and
+invoices count once per row, so each of them passes a duplicate filter first.
+Both the filter and the sums live in Spark's own keyed streaming state: a
+batch touches only the keys it brings, and a restart resumes from the stream's
+checkpoint without losing or repeating a line.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxlens.functions.cfop import operation_class
-from taxlens.sources.sinks import child_names, is_complete, stream_source
+from taxlens.sources.sinks import read_latest, replace_table, stream_source
 from taxlens.sources.tables import validate
 
 KEY = ["mes_referencia", "tipo_operacao"]
 
-SUMMARY_SCHEMA = ("mes_referencia int, tipo_operacao string, qtd_operacoes bigint, valor_total decimal(28,2), "
-                  "qtd_total decimal(28,3), icms_total decimal(28,2), contribuintes bigint, notas bigint")
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, by_month: bool = False) -> None:
-    writer = df.write.mode("errorifexists")
-    if by_month:
-        # Pair state is foldered by month, so lookups read only the touched months.
-        # A batch without new pairs stores nothing: every stored attempt then has
-        # the same folder layout, which reading many attempts at once requires.
-        if df.isEmpty():
-            return
-        writer = writer.partitionBy("mes_referencia")
-    writer.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-
-
-def _batch_paths(spark: SparkSession, path: str, below: int | None = None) -> list[str]:
-    """One finished attempt folder per stored batch (the first by name), optionally before ``below``."""
-    found = []
-    for name in child_names(spark, path):
-        if not name.startswith("batch_id="):
-            continue
-        batch = int(name.split("=", 1)[1])
-        if below is not None and batch >= below:
-            continue
-        done = [a for a in child_names(spark, f"{path}/{name}") if is_complete(spark, f"{path}/{name}/{a}")]
-        if done:
-            found.append(f"{path}/{name}/{done[0]}")
-    return found
-
-
-def _read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame | None:
-    paths = _batch_paths(spark, path, below)
-    if not paths:
-        return None
-    # Each attempt folder is read as its own table (its month folders are its
-    # partitions), then the attempts are stacked.
-    out = None
-    for p in paths:
-        part = spark.read.parquet(p)
-        out = part if out is None else out.unionByName(part)
-    return out
 
+def monthly_summary(lines: DataFrame) -> DataFrame:
+    """Per booked month and operation class of a stream of lines: line count, sums, filings and invoices."""
+    lines = lines.withColumn("tipo_operacao", operation_class())
+    parts = lines.select(*KEY, F.lit(1).alias("line"), "vl_item", "qtd", "vl_icms")
+    for column in ("identificadorarquivo", "chv_nfe"):
+        once = lines.where(F.col(column).isNotNull()).select(*KEY, column).dropDuplicates()
+        parts = parts.unionByName(once, allowMissingColumns=True)
+    return parts.groupBy(*KEY).agg(
+        F.count("line").alias("qtd_operacoes"), F.sum("vl_item").alias("valor_total"), F.sum("qtd").alias("qtd_total"),
+        F.sum("vl_icms").alias("icms_total"), F.count("identificadorarquivo").alias("contribuintes"), F.count("chv_nfe").alias("notas"))
 
-def _new_pairs(spark: SparkSession, pairs: DataFrame, path: str, batch_id: int) -> DataFrame:
-    seen = _read_batches(spark, path, below=batch_id)
-    if seen is None:
-        return pairs
-    months = [r[0] for r in pairs.select("mes_referencia").distinct().collect()]
-    seen = seen.where(F.col("mes_referencia").isin(months)).select(*pairs.columns)
-    return pairs.join(seen, pairs.columns, "left_anti")
 
-
-def update_state(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Fold one micro-batch of invoice lines into the state folders under ``state``."""
-    spark = batch.sparkSession
-    lines = batch.select("mes_referencia", operation_class().alias("tipo_operacao"), "identificadorarquivo",
-                         "chv_nfe", "vl_item", "qtd", "vl_icms").persist()
-    sums = lines.groupBy(*KEY).agg(F.count(F.lit(1)).alias("qtd_operacoes"), F.sum("vl_item").alias("valor_total"),
-                                   F.sum("qtd").alias("qtd_total"), F.sum("vl_icms").alias("icms_total"))
-    _write_batch(sums, f"{state}/sums", batch_id)
-    filings = lines.select(*KEY, "identificadorarquivo").distinct()
-    _write_batch(_new_pairs(spark, filings, f"{state}/filings", batch_id), f"{state}/filings", batch_id,
-                 by_month=True)
-    invoices = lines.where(F.col("chv_nfe").isNotNull()).select(*KEY, "chv_nfe").distinct()
-    _write_batch(_new_pairs(spark, invoices, f"{state}/invoices", batch_id), f"{state}/invoices", batch_id,
-                 by_month=True)
-    lines.unpersist()
-
-
-def summary(spark: SparkSession, state: str) -> DataFrame:
-    """The maintained monthly summary, read from the state folders."""
-    stored = {part: _read_batches(spark, f"{state}/{part}") for part in ("sums", "filings", "invoices")}
-    if stored["sums"] is None:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    sums = (stored["sums"].groupBy(*KEY)
-            .agg(F.sum("qtd_operacoes").cast("bigint").alias("qtd_operacoes"),
-                 F.sum("valor_total").cast("decimal(28,2)").alias("valor_total"),
-                 F.sum("qtd_total").cast("decimal(28,3)").alias("qtd_total"),
-                 F.sum("icms_total").cast("decimal(28,2)").alias("icms_total")))
-    filings = stored["filings"].groupBy(*KEY).agg(F.count(F.lit(1)).alias("contribuintes"))
-    invoices = (stored["invoices"].groupBy(*KEY).agg(F.count(F.lit(1)).alias("notas"))
-                if stored["invoices"] is not None else
-                spark.createDataFrame([], "mes_referencia int, tipo_operacao string, notas bigint"))
-    return (sums.join(filings, KEY, "left").join(invoices, KEY, "left")
-            .select(*KEY, "qtd_operacoes", "valor_total", "qtd_total", "icms_total",
-                    F.coalesce(F.col("contribuintes"), F.lit(0)).cast("bigint").alias("contribuintes"),
-                    F.coalesce(F.col("notas"), F.lit(0)).cast("bigint").alias("notas")))
-
-
-def maintain_monthly_operations(spark: SparkSession, source: str, state: str, checkpoint: str,
+def maintain_monthly_operations(spark: SparkSession, source: str, table: str, checkpoint: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every line file available under ``source``; return the summary."""
+    """Process every line file available under ``source``; return the summary stored at ``table``."""
     schema = spark.read.parquet(source).schema
     validate(spark.createDataFrame([], schema), "fluxo_completo",
              ["mes_referencia", "cfop", "identificadorarquivo", "chv_nfe", "vl_item", "qtd", "vl_icms"])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    query = (reader.parquet(stream_source(spark, source)).writeStream
-             .foreachBatch(lambda df, batch_id: update_state(df, batch_id, state))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+    def store(summary: DataFrame, _: int) -> None:
+        # A batch that runs again after a stop stores the same summary once more.
+        replace_table(summary, table)
+
+    query = (monthly_summary(reader.parquet(stream_source(spark, source))).writeStream.outputMode("complete")
+             .foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return summary(spark, state)
+    return read_latest(spark, table)

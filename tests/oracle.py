@@ -14,11 +14,11 @@ from taxlens.jobs import annual, toll
 
 TABLES = ["cadastro", "dime_declaracoes", "efd_e110", "dcip", "cfop_sumarizada", "dime_quadros",
           "mapa_contribuintes", "fluxo_completo", "producao_descrita", "inventario", "estoque_terceiros",
-          "ajustes_e111"]
+          "ajustes_e111", "producao_mensal", "estoque_industrializador", "dime_encomenda"]
 
 # Results with hand-computed tests of their own, which further SQL may read as views.
 DERIVED = {f.__name__: f for f in [annual.analytic_base, toll.participant_overview, toll.balance_by_declarant,
-                                   toll.classify_operations]}
+                                   toll.classify_operations]} | {"series": toll.assessment_series}
 
 
 def connect(root: str) -> duckdb.DuckDBPyConnection:

@@ -11,7 +11,7 @@ from taxlens.operators.histogram import histogram, histogram_by
 from taxlens.operators.isolation_forest import _grow, _path_lengths, average_path, isolation_forest
 from taxlens.operators.ranking import competition_rank
 from taxlens.operators.scaling import min_max_scale, standardize
-from taxlens.operators.statistics import correlation_matrix
+from taxlens.operators.statistics import correlation_matrix, percentiles, quantiles
 from taxlens.plans import annual_scoring as A
 
 
@@ -186,3 +186,37 @@ def test_forest_path_lengths_match_a_recursive_walk():
     want = np.array([np.mean([walk(tr, x) for tr in trees.values()]) for x in points])
     assert np.allclose(_path_lengths(points, trees), want)
     assert all(len(tr["node"]) <= 2 * 64 - 1 for tr in trees.values())
+
+
+def test_equal_rows_are_split_so_that_every_cluster_label_is_used(spark):
+    rows = [(i, float(i % 3), 0.0) for i in range(12)]
+    df = spark.createDataFrame(rows, "k long, x double, y double")
+    label = {r.k: r.cluster for r in kmeans(df, "k", ["x", "y"], 4).collect()}
+    assert set(label.values()) == {0, 1, 2, 3}
+    assert all(len({i % 3 for i, c in label.items() if c == cluster}) == 1 for cluster in range(4))
+    firsts = [min(i for i, c in label.items() if c == cluster) for cluster in range(4)]
+    assert firsts == sorted(firsts)
+    same = spark.createDataFrame([(i, 5.0) for i in range(6)], "k long, x double")
+    assert sorted(r.cluster for r in kmeans(same, "k", ["x"], 6).collect()) == [0, 1, 2, 3, 4, 5]
+    with pytest.raises(ValueError):
+        kmeans(same, "k", ["x"], 7)
+
+
+def test_quantiles_equal_numpy(spark):
+    rng = np.random.default_rng(8)
+    groups = {"ties": rng.integers(0, 4, 301).astype(float), "one": np.array([7.0]), "two": np.array([1.0, 2.0]), "many": rng.normal(size=2000)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None), ("two", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    shares = [0, 0.1, 0.25, 0.5, 0.9, 1]
+    found = {r.g: (r.n, list(r.q)) for r in quantiles(df, "g", "v", shares).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g][0] == len(values) and found[g][1] == pytest.approx(np.quantile(values, shares).tolist(), abs=1e-12)
+    assert percentiles(df.where("g = 'none'"), {"p": ("v", 0.5)}) == {"p": None}
+
+
+def test_forest_is_the_same_under_any_partitioning(spark):
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([(i, *map(float, rng.normal(size=2))) for i in range(3000)], "k long, a double, b double")
+    first, second = (isolation_forest(df.repartition(n), "k", ["a", "b"], trees=20).orderBy("k").collect() for n in (1, 7))
+    assert first == second and sum(r.is_anomalia for r in first) == pytest.approx(450, abs=3)

@@ -55,3 +55,8 @@ def test_group_history_equals_the_filtered_table(spark, sf001):
     whole = annual.monthly_declarations(spark, sf001).where("cnpj_raiz = '03858741'")
     assert one.count() == whole.count() > 0
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_party_flows_read_the_lines_once(spark, sf001):
+    plan = _plan(toll.party_flows(spark, sf001))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "fluxo_completo" in line]) == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from oracle import rows_of
 from taxlens.plans.toll_overview import latest_registration, monthly_operations
 from taxlens.plans.warehouse import monthly_declarations
 from taxlens.streaming.declarations import maintain_monthly_declarations
-from taxlens.streaming.operations import maintain_monthly_operations, summary, update_state
+from taxlens.streaming.operations import maintain_monthly_operations
 from taxlens.streaming.registry_merge import merge_registry_batch, read_registry
 
 
@@ -39,18 +40,23 @@ def test_declaration_stream_restarts_without_loss_or_duplicates(spark, data_dir,
     assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
 
 
-def test_operations_stream_matches_batch_and_tolerates_a_rerun_batch(spark, data_dir, scratch):
-    root = f"{data_dir}/sf0.001"
-    lines = spark.read.parquet(f"{root}/fluxo_completo.parquet")
-    landing = os.path.join(scratch, "landing")
-    _land(lines, landing, ["dt_doc", "chv_nfe"], 3)
-    state, cp = os.path.join(scratch, "state"), os.path.join(scratch, "cp")
-    got = maintain_monthly_operations(spark, os.path.join(landing, "*"), state, cp, max_files_per_trigger=1)
-    want = monthly_operations(lines)
-    assert rows_of(got.collect()) == rows_of(want.select(*got.columns).collect())
-    # A micro-batch replayed after a crash (same id) must not count twice.
-    update_state(spark.read.parquet(os.path.join(landing, "part2")), 1, state)
-    assert rows_of(summary(spark, state).collect()) == rows_of(want.select(*got.columns).collect())
+def test_operations_stream_equals_the_batch_summary_after_a_restart(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/fluxo_completo.parquet")
+    landed, landing, late = (os.path.join(scratch, name) for name in ("landed", "landing", "late"))
+    _land(lines, landed, ["dt_doc", "chv_nfe"], 3)
+    os.makedirs(landing)
+    shutil.copytree(os.path.join(landed, "part1"), os.path.join(landing, "part1"))
+    # Every line of the first file comes once more, with the later ones.
+    _land(lines, late, ["dt_doc", "chv_nfe"], 1)
+    table, cp, source = os.path.join(scratch, "table"), os.path.join(scratch, "cp"), os.path.join(landing, "*")
+    first = maintain_monthly_operations(spark, source, table, cp)
+    assert rows_of(first.collect()) == rows_of(monthly_operations(spark.read.parquet(os.path.join(landed, "part1"))).select(*first.columns).collect())
+    for part in ("part2", "part3"):
+        shutil.copytree(os.path.join(landed, part), os.path.join(landing, part))
+    shutil.copytree(os.path.join(late, "part1"), os.path.join(landing, "again"))
+    for _ in range(2):
+        got = maintain_monthly_operations(spark, source, table, cp, max_files_per_trigger=1)
+        assert rows_of(got.collect()) == rows_of(monthly_operations(lines.unionAll(lines)).select(*got.columns).collect())
 
 
 def test_registry_merge_any_order_and_idempotent(spark, data_dir, scratch):
