@@ -21,7 +21,6 @@ from taxlens.plans.annual_rules import ALL_FLAGS_SQL as _FLAGS
 from taxlens.plans.warehouse import ANNUAL_CREDITS_SQL as _CREDITS
 from taxlens.plans.warehouse import ANNUAL_DECLARATIONS_SQL as _ANNUAL
 from taxlens.plans.warehouse import MONTHLY_DECLARATIONS_SQL as _MONTHLY
-from taxlens.plans.warehouse import SECTOR_PANEL_SQL as _PANEL
 
 REGISTRY_COLUMNS = ["ie", "cnpj", "cnpj_raiz", "razao_social", "nome_fantasia", "cnae", "cnae_desc",
                     "regime_tributacao", "enquadramento", "nome_ges", "municipio",
@@ -467,19 +466,19 @@ FROM analytic_base WHERE ano = 2024 AND vl_cp_total > 0 ORDER BY vl_cp_total DES
 
 SECTOR_KPIS_SQL = f"""
 SELECT COUNT(DISTINCT cnpj_raiz) AS qtd_grupos, SUM(faturamento_total) AS fat_total,
-       SUM(icms_recolher_total) AS icms_total, SUM(cred_dcip_total) AS dcip_total FROM ({_PANEL})
+       SUM(icms_recolher_total) AS icms_total, SUM(cred_dcip_total) AS dcip_total FROM sector_panel
 """
 
 REVENUE_HISTOGRAM_SQL = histogram_sql(
-    f"SELECT faturamento_total AS x FROM ({_PANEL}) WHERE ano = 2024 AND faturamento_total > 0", 50)
+    "SELECT faturamento_total AS x FROM sector_panel WHERE ano = 2024 AND faturamento_total > 0", 50)
 
 TAX_BURDEN_DISTRIBUTION_SQL = histogram_sql(f"""
 SELECT x FROM (SELECT CASE WHEN bc_saidas_total > 0 THEN 100.0 * CAST(icms_recolher_total AS DOUBLE)
                             / CAST(bc_saidas_total AS DOUBLE) ELSE 0.0 END AS x
-               FROM ({_PANEL}) WHERE ano = 2024) WHERE x BETWEEN 0 AND 30""", 50)
+               FROM sector_panel WHERE ano = 2024) WHERE x BETWEEN 0 AND 30""", 50)
 
 REVENUE_CONCENTRATION_SQL = f"""
-WITH p AS (SELECT cnpj_raiz, faturamento_total FROM ({_PANEL}) WHERE ano = 2024),
+WITH p AS (SELECT cnpj_raiz, faturamento_total FROM sector_panel WHERE ano = 2024),
      t AS (SELECT * FROM p ORDER BY faturamento_total DESC NULLS LAST, cnpj_raiz LIMIT 10)
 SELECT 'Top 10' AS grupo, COALESCE((SELECT SUM(faturamento_total) FROM t), 0) AS faturamento
 UNION ALL
@@ -487,7 +486,7 @@ SELECT 'Demais', COALESCE((SELECT SUM(faturamento_total) FROM p), 0) - COALESCE(
 """
 
 REVENUE_BOXPLOT_SQL = f"""
-WITH p AS (SELECT nome_ges, CAST(faturamento_total AS DOUBLE) AS x FROM ({_PANEL})
+WITH p AS (SELECT nome_ges, CAST(faturamento_total AS DOUBLE) AS x FROM sector_panel
            WHERE ano = 2024 AND nome_ges IS NOT NULL),
      t AS (SELECT nome_ges FROM p GROUP BY nome_ges ORDER BY SUM(x) DESC NULLS LAST, nome_ges LIMIT 10),
      s AS (SELECT nome_ges, COUNT(x) AS n, MIN(x) AS minimo, quantile_cont(x, 0.25) AS q1,
@@ -505,13 +504,13 @@ CORRELATION_MATRIX_SQL = "\nUNION ALL\n".join(
   CASE WHEN stddev_pop(CAST({a} AS DOUBLE)) > 0 AND stddev_pop(CAST({b} AS DOUBLE)) > 0
        THEN GREATEST(-1.0, LEAST(1.0, covar_pop(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE))
             / (stddev_pop(CAST({a} AS DOUBLE)) * stddev_pop(CAST({b} AS DOUBLE))))) END AS corr
-FROM ({_PANEL}) WHERE ano = 2024 AND {a} IS NOT NULL AND {b} IS NOT NULL"""
+FROM sector_panel WHERE ano = 2024 AND {a} IS NOT NULL AND {b} IS NOT NULL"""
     for a in CORRELATION_MEASURES for b in CORRELATION_MEASURES)
 
 REVENUE_VS_TAX_POINTS_SQL = f"""
 SELECT cnpj_raiz, razao_social, municipio, faturamento_total, icms_recolher_total,
        GREATEST(cred_dcip_total, 0) AS dcip_positivo
-FROM ({_PANEL}) WHERE ano = 2024 AND faturamento_total > 0
+FROM sector_panel WHERE ano = 2024 AND faturamento_total > 0
 """
 
 REVENUE_GROWTH_SQL = f"""
@@ -519,7 +518,7 @@ SELECT cnpj_raiz, f AS fat_primeiro_ano, l AS fat_ultimo_ano,
        CASE WHEN f > 0 THEN 100.0 * CAST(l - f AS DOUBLE) / CAST(f AS DOUBLE) ELSE 0.0 END AS variacao_fat_pct
 FROM (SELECT cnpj_raiz, arg_min(faturamento_total, ano) FILTER (WHERE faturamento_total IS NOT NULL) AS f,
              arg_max(faturamento_total, ano) FILTER (WHERE faturamento_total IS NOT NULL) AS l
-      FROM ({_PANEL}) GROUP BY cnpj_raiz)
+      FROM sector_panel GROUP BY cnpj_raiz)
 """
 
 CREDIT_FEATURES_SQL = f"""
@@ -527,7 +526,7 @@ WITH k AS (SELECT cnpj_raiz, SUM(vl_cp_total) AS s, COUNT(DISTINCT tipo_benefici
            FROM ({_CREDITS}) GROUP BY cnpj_raiz)
 SELECT p.cnpj_raiz, COALESCE(k.s, 0) AS cp_total_dcip, COALESCE(k.t, 0) AS qtd_tipos_ttd,
        COALESCE(k.e, 0) AS teve_extempraneo
-FROM (SELECT DISTINCT cnpj_raiz FROM ({_PANEL})) p LEFT JOIN k ON p.cnpj_raiz = k.cnpj_raiz
+FROM (SELECT DISTINCT cnpj_raiz FROM sector_panel) p LEFT JOIN k ON p.cnpj_raiz = k.cnpj_raiz
 """
 
 _FLAG_NAMES = ["ICMS_BAIXO", "ENT_COMERCIAL", "CP_SEM_PROD", "CP_CUMULATIVO", "Q9070_Q14031"]
@@ -539,7 +538,7 @@ WITH f AS ({_FLAGS}),
            FROM f GROUP BY cnpj_raiz)
 SELECT p.cnpj_raiz, COALESCE(g.qtd_flags, 0) AS qtd_flags,
        {", ".join(f"COALESCE(g.{n}, 0) AS {n}" for n in _FLAG_NAMES)}
-FROM (SELECT DISTINCT cnpj_raiz FROM ({_PANEL})) p LEFT JOIN g ON p.cnpj_raiz = g.cnpj_raiz
+FROM (SELECT DISTINCT cnpj_raiz FROM sector_panel) p LEFT JOIN g ON p.cnpj_raiz = g.cnpj_raiz
 """
 
 _RATIO = "CASE WHEN CAST({b} AS DOUBLE) > 0 THEN CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE) ELSE 0.0 END"
@@ -552,7 +551,7 @@ WITH g AS (SELECT cnpj_raiz, MAX(razao_social) AS razao_social, MAX(cnae) AS cna
                   {", ".join(f"SUM({c}) AS {n}" for n, c in ANNUAL_FEATURE_SUMS)},
                   AVG(faturamento_total) AS fat_medio, AVG(icms_recolher_total) AS icms_medio,
                   COALESCE(stddev_samp(CAST(faturamento_total AS DOUBLE)), 0.0) AS fat_std
-           FROM ({_PANEL}) GROUP BY cnpj_raiz),
+           FROM sector_panel GROUP BY cnpj_raiz),
      h AS (SELECT *, saidas_int + saidas_ie + exportacao AS total_saidas,
                   entradas_int + entradas_ie + importacao AS total_entradas FROM g)
 SELECT h.cnpj_raiz, razao_social, cnae, cnae_desc, regime, nome_ges, municipio, ind_simples, qtd_anos,

@@ -17,7 +17,7 @@ TABLES = ["cadastro", "dime_declaracoes", "efd_e110", "dcip", "cfop_sumarizada",
           "ajustes_e111", "producao_mensal", "estoque_industrializador", "dime_encomenda"]
 
 # Results with hand-computed tests of their own, which further SQL may read as views.
-DERIVED = {f.__name__: f for f in [annual.analytic_base, toll.participant_overview, toll.balance_by_declarant,
+DERIVED = {f.__name__: f for f in [annual.analytic_base, annual.sector_panel, toll.participant_overview, toll.balance_by_declarant,
                                    toll.classify_operations]} | {"series": toll.assessment_series}
 
 

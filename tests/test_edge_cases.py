@@ -337,3 +337,25 @@ def test_unreturned_by_partner_adds_up_largest_first(spark):
         "qtd_pendente decimal(18,3), dt_doc string")
     assert [tuple(r) for r in B.unreturned_by_partner(lines).collect()] == [
         (None, 1, 9, 90, 9, 1, 1, "2025-01-01", "2025-01-01"), ("p", 2, 6, 55, 3, 2, 1, "2025-01-02", "2025-02-01")]
+
+
+def test_sector_panel_takes_each_attribute_from_any_row_of_the_group(spark):
+    cadastro = table(spark, "cadastro", [
+        {"cnpj_raiz": "1", "razao_social": "ZETA", "nome_ges": "A", "ind_simples_nacional": "S"},
+        {"cnpj_raiz": "1", "razao_social": "alfa", "nome_ges": "B", "municipio": "X"},
+        {"cnpj_raiz": "2", "razao_social": "Never declared"}, {"cnpj_raiz": None, "razao_social": "No root"}])
+    raw = _raw(spark, [{"nu_ie": ie, "nu_cnpj": "1", "nu_ano_ref": year} for ie, year in [("a", "2021"), ("b", "2021"), ("a", "2022")]])
+    annual = W.annual_declarations(raw.select(F.col("nu_ie").alias("ie"), F.lit("1").alias("cnpj_raiz"), F.col("nu_ano_ref").cast("int").alias("ano"),
+                                              *[F.col(m).alias(W.MEASURE_RENAMES.get(m, m)) for m in W.RAW_DECLARATION_MEASURES]))
+    rows = {r.ano: r for r in W.sector_panel(annual, cadastro).collect()}
+    assert {y: (r.qtd_estabelecimentos, r.faturamento_total) for y, r in rows.items()} == {2021: (2, Decimal(200)), 2022: (1, Decimal(100))}
+    # Lower case sorts behind upper case.
+    assert all((r.razao_social, r.nome_ges, r.municipio, r.ind_simples_nacional, r.cnae) == ("alfa", "B", "X", "S", None) for r in rows.values())
+
+
+def test_top_product_classes(spark):
+    lines = [("1", "cloth", 5, 1, "P"), ("1", "cloth", 7, 2, "Q"), ("1", "Cloth", 12, 1, None), ("2", "yarn", None, 1, "P"), ("", "none", 99, 1, "P"), (None, "none", 99, 1, "P")]
+    fluxo = table(spark, "fluxo_completo", [_line(cod_ncm=n, descr_item=d, vl_item=v, identificadorarquivo=f, cod_part=p, qtd=1) for n, d, v, f, p in lines])
+    found = [(r.cod_ncm, r.descr_item, r.operacoes, r.valor_total, r.contribuintes, r.parceiros) for r in O.top_ncm(fluxo).collect()]
+    assert found == [("1", "Cloth", 1, 12, 1, 0), ("1", "cloth", 2, 12, 2, 2), ("2", "yarn", 1, None, 1, 1)]
+    assert len(O.top_ncm(fluxo, 1).collect()) == 1
