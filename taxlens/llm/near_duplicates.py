@@ -6,13 +6,12 @@
    random registers; a register keeps the shingle that arrives first. Later
    arrivals are not drawn once none can win any more. Two texts agree in a
    register with the probability Jaccard similarity of their shingles.
-3. Texts that agree in all registers of a band share a bucket. Pairs within a
-   bucket are never listed: one member at a time is compared with those not
-   yet in its class. Only when few pairs across classes are left are they
-   compared all. So a large group of copies costs about one comparison a
-   member, and no pair that shares a bucket is missed.
-4. A comparison first counts equal registers; pairs that come near the
-   threshold are verified on all shingles of both texts.
+3. Texts that agree in all registers of a band share a bucket. First every
+   member of a bucket is verified against one of them, which is all that a
+   group of close copies needs, however large it is.
+4. Buckets whose members are still in several classes are compared whole, in
+   blocks of bounded size, on the exact shingles. A block returns only the
+   links that join its members, never a list of pairs.
 """
 
 from __future__ import annotations
@@ -34,11 +33,10 @@ from taxlens.sources.sinks import cut_lineage
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BANDS, BAND_REGISTERS = 25, 5
-# Verify pairs whose registers put them at most four standard errors below the threshold.
-ERRORS = 4
-# Compare all remaining pairs once they are at most this many for each place that the buckets had at first.
-FINISH_AT = 4
+# Texts at the threshold share a bucket with 99 % probability, those half alike with 9 %.
+BANDS, BAND_REGISTERS = 25, 8
+# Members of a bucket that one task compares with each other, or with as many others.
+BLOCK_MEMBERS = 256
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -74,7 +72,7 @@ def prob_min_hash(texts: int, text: np.ndarray, shingles: np.ndarray, weights: n
 
 
 def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, a digest of all words, the bucket of each band and 16 bits of each register."""
+    """doc_id, a digest of all words and the bucket of each band."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in slices(batches):
             words = words_of(texts)
@@ -84,12 +82,10 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
             buckets = range_hashes(held.ravel(), starts, starts + BAND_REGISTERS) + np.tile(np.arange(BANDS, dtype=np.uint64), len(texts))
             digests = [hashlib.blake2b(words.hashes[a:b].tobytes(), digest_size=16).digest() for a, b in pairwise(words.first)]
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), pa.array(buckets.view(np.int64)))
-            marks = [row.tobytes() for row in held.astype("<u2")]
-            yield pa.record_batch([part.column(0), pa.array(digests, pa.binary()), lists, pa.array(marks, pa.binary())],
-                                  names=["doc_id", "digest", "buckets", "marks"])
+            yield pa.record_batch([part.column(0), pa.array(digests, pa.binary()), lists], names=["doc_id", "digest", "buckets"])
 
     return documents.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string"))).mapInArrow(
-        run, "doc_id long, digest binary, buckets array<long>, marks binary")
+        run, "doc_id long, digest binary, buckets array<long>")
 
 
 def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -114,21 +110,15 @@ def _shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
             packed = []
             for a, b in pairwise(np.searchsorted(text, np.arange(len(texts) + 1))):
                 own, where = np.unique(items[a:b].astype("<u4"), return_index=True)
-                packed.append(own.tobytes() + np.minimum(counts[a:b][where], 65535).astype("<u2").tobytes())
+                packed.append(own.tobytes() + counts[a:b][where].astype("<u4").tobytes())
             yield pa.record_batch([part.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
 
     return documents.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string"))).mapInArrow(run, "doc_id long, shingles binary")
 
 
 def _weighted(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    n = len(packed) // 6
-    return np.frombuffer(packed, "<u4", n), 1 + np.log(np.frombuffer(packed, "<u2", n, 4 * n))
-
-
-@F.pandas_udf(DoubleType())
-def _equal_registers(a: pd.Series, b: pd.Series) -> pd.Series:
-    pairs = zip(a, b)
-    return pd.Series([float(np.mean(np.frombuffer(x, "<u2") == np.frombuffer(y, "<u2"))) for x, y in pairs], dtype=float)
+    n = len(packed) // 8
+    return np.frombuffer(packed, "<u4", n), 1 + np.log(np.frombuffer(packed, "<u4", n, 4 * n))
 
 
 @F.pandas_udf(DoubleType())
@@ -136,70 +126,93 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([probability_jaccard(_weighted(x), _weighted(y)) for x, y in zip(a, b)], dtype=float)
 
 
+def similar(sets: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> np.ndarray:
+    """Which of several weighted sets are at least as similar as ``threshold``, as a square matrix."""
+    shingles, place = np.unique(np.concatenate([items for items, _ in sets]), return_inverse=True)
+    sizes = np.array([len(items) for items, _ in sets])
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    for first in range(0, len(shingles), 4096):
+        there = (place >= first) & (place < first + 4096)
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owner[there], place[there] - first] = 1
+        shared += held @ held.T
+    # Without repeated shingles all weights are 1, and this is the exact similarity.
+    found = shared >= threshold * (sizes[:, None] + sizes - shared)
+    for i in np.flatnonzero([(weights > 1).any() for _, weights in sets]):
+        # Sets with repeated shingles are compared one by one.
+        for j in np.flatnonzero(shared[i] > 0):
+            found[i, j] = found[j, i] = i == j or probability_jaccard(sets[i], sets[j]) >= threshold
+    return found
+
+
+def _joining_links(threshold: float):
+    """Links that join the members of one block, or of two, in the classes they do not share yet."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        ids, classes = rows["doc_id"].to_pylist(), rows["class"].to_pylist()
+        near = similar([_weighted(x) for x in rows["shingles"].to_pylist()], threshold)
+        parent = {c: c for c in classes}
+
+        def top(c: int) -> int:
+            while parent[c] != c:
+                parent[c] = c = parent[parent[c]]
+            return c
+
+        links = []
+        for i, j in zip(*(x.tolist() for x in np.nonzero(np.triu(near, 1)))):
+            a, b = top(classes[i]), top(classes[j])
+            if a != b:
+                parent[b] = a
+                links.append((ids[i], ids[j]))
+        return pa.table({"u": pa.array([u for u, _ in links], pa.int64()), "v": pa.array([v for _, v in links], pa.int64())})
+
+    return run
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members of each bucket dealt into blocks; every two blocks of a bucket meet in one group (``bucket``, ``one``, ``other``)."""
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    dealt = members.join(sizes, "bucket").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    partner = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return dealt.withColumn("partner", partner).select(
+        "bucket", F.least("own", "partner").alias("one"), F.greatest("own", "partner").alias("other"), "doc_id", "class")
+
+
 def find_classes(documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id, class_id (smallest doc_id of its class) and whether it is that one.
+    """One row per document: doc_id, class_id (smallest doc_id of its class) and whether it is the one that stays.
 
     Documents are in one class when a chain of texts, each at least
-    ``threshold`` similar to the next, links them. Case and white space do not
-    count. Texts without words form one class. A row without an id gets no
-    class and is not compared. Ids are expected to be unique.
+    ``threshold`` similar to the next, links them; a link is found with 99 %
+    probability at the threshold and more above it. Case and white space do
+    not count. Texts without words form one class. Rows with a null or
+    repeated id are documents of their own: exactly one row of each class
+    stays, one with an id if there is any.
     """
-    known = documents.where("doc_id is not null")
-    signed = cut_lineage(signatures(known, shingle_words))
-    copies = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    texts = cut_lineage(signed.join(copies.select("doc_id"), "doc_id").select("doc_id", "buckets", "marks"))
-    rows = texts.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = cut_lineage(rows.join(shared, "bucket"))
-    marks = texts.select("doc_id", "marks")
-    least = threshold - ERRORS * (threshold * (1 - threshold) / (BANDS * BAND_REGISTERS)) ** 0.5
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (u, v) at least as similar as the threshold."""
-        near = cut_lineage(pairs.distinct().join(marks.toDF("u", "mu"), "u").join(marks.toDF("v", "mv"), "v")
-                           .where(_equal_registers("mu", "mv") >= least).select("u", "v"))
-        needed = near.select(F.col("u").alias("doc_id")).union(near.select("v")).distinct()
-        sets = cut_lineage(_shingle_sets(known.join(needed, "doc_id", "left_semi"), shingle_words))
-        return (near.join(sets.toDF("u", "su"), "u").join(sets.toDF("v", "sv"), "v")
-                .where(_similarity("su", "sv") >= threshold).select("u", "v"))
-
-    links = classes = None
-    step = places = 0
-    while True:
-        labelled = members.withColumn("class", F.col("doc_id")) if classes is None else (
-            members.join(classes, F.col("doc_id") == F.col("node"), "left")
-            .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class")))
-        # Buckets whose members are all in one class have nothing left to find.
-        per_class = labelled.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-        per_bucket = per_class.groupBy("bucket").agg(F.count("*").alias("classes"), F.sum("n").alias("n"),
-                                                     F.sum(F.col("n") * F.col("n")).alias("within"))
-        still = per_bucket.where("classes > 1")
-        members = cut_lineage(labelled.join(still.select("bucket"), "bucket"))
-        size = still.agg(F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs")).first()
-        if not size.n:
-            break
-        places = places or size.n
-        last = size.pairs <= size.n or step > 0 and size.pairs <= FINISH_AT * places
-        if last:
-            a, b = members.toDF("bucket", "u", "cu"), members.toDF("bucket", "v", "cv")
-            pairs = a.join(b, "bucket").where("cu < cv").select("u", "v")
-        else:
-            hub = members.groupBy("bucket").agg(F.min_by(F.struct("doc_id", "class"), F.xxhash64("doc_id", F.lit(step))).alias("hub"))
-            pairs = members.join(hub, "bucket").where("class != hub.class").select(F.col("hub.doc_id").alias("u"), F.col("doc_id").alias("v"))
-            # A hub has now met every member of its bucket.
-            members = members.join(hub.select("bucket", F.col("hub.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
-        found = cut_lineage(linked(pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))))
-        links = found if links is None else links.unionByName(found)
-        classes = connected_components(links)
-        if last:
-            break
-        members, step = members.select("bucket", "doc_id"), step + 1
-
-    own = copies.withColumnRenamed("doc_id", "node")
-    if classes is not None:
-        own = own.join(classes, "node", "left")
-    else:
-        own = own.withColumn("component", F.col("node"))
-    own = own.select("digest", F.coalesce("component", "node").alias("class_id"))
-    return signed.select("doc_id", "digest").join(own, "digest").select(
-        "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    # From here on rows go by a number of their own.
+    rows = cut_lineage(documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"))
+    texts = rows.select(F.col("row").alias("doc_id"), "text")
+    signed = cut_lineage(signatures(texts, shingle_words))
+    copies = signed.groupBy("digest").agg(F.min_by(F.struct("doc_id", "buckets"), "doc_id").alias("t"))
+    placed = copies.select("t.doc_id", F.explode("t.buckets").alias("bucket"))
+    # Of buckets with the same members one is enough.
+    who = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b"))
+    shared = placed.groupBy("bucket").agg(who.alias("who")).where("who.n > 1").groupBy("who").agg(F.min("bucket").alias("bucket"))
+    members = cut_lineage(placed.join(shared.select("bucket"), "bucket"))
+    sets = cut_lineage(_shingle_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words))
+
+    hubs = members.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("u"))
+    pairs = members.join(hubs, "bucket").where("doc_id != u").select("u", F.col("doc_id").alias("v")).distinct()
+    links = cut_lineage(pairs.join(sets.toDF("u", "su"), "u").join(sets.toDF("v", "sv"), "v").where(_similarity("su", "sv") >= threshold).select("u", "v"))
+    classes = connected_components(links)
+    labelled = members.join(classes, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("class"))
+    several = labelled.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("bucket")
+    blocks = _in_blocks(cut_lineage(labelled.join(several, "bucket"))).join(sets, "doc_id")
+    more = blocks.groupBy("bucket", "one", "other").applyInArrow(_joining_links(threshold), "u long, v long")
+    classes = connected_components(links.unionByName(more))
+
+    named = (signed.select("doc_id", "digest").join(copies.select("digest", F.col("t.doc_id").alias("text")), "digest")
+             .join(classes, F.col("text") == F.col("node"), "left")
+             .select(F.col("doc_id").alias("row"), F.coalesce("component", "text").alias("class")).join(rows.select("row", "doc_id"), "row"))
+    first = named.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"))
+    return named.join(first, "class").select("doc_id", F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("kept"))

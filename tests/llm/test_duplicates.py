@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from taxlens.llm import exact_duplicates, near_duplicates, repeated_passages
 from taxlens.llm.components import connected_components
 
@@ -55,6 +58,25 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(docs, texts):
     assert all(r.kept == (r.doc_id == r.class_id) for r in rows)
 
 
+def test_rows_with_null_or_repeated_ids_keep_one_of_each_class(spark):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(None, a), (None, a), (7, a + " end"), (7, b), (7, b), (None, c), (9, None), (None, "")]
+    found = near_duplicates.find_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (0, 7, False), (0, 7, False), (0, 9, False), (7, 7, False), (7, 7, True), (7, 7, True), (9, 9, True)]
+
+
+def test_blocks_find_the_links_of_all_pairs(monkeypatch):
+    draw = random.Random(2)
+    sets = []
+    for _ in range(60):
+        start = draw.randint(0, 40)
+        items = np.array(sorted(draw.sample(range(start, start + 34), 30)), "<u4")
+        sets.append((items, 1 + np.log(np.array([draw.choice([1, 1, 3]) if draw.random() < 0.05 else 1 for _ in items]))))
+    expected = np.array([[near_duplicates.probability_jaccard(a, b) >= 0.8 for a in sets] for b in sets])
+    assert (near_duplicates.similar(sets, 0.8) == expected).all() and 60 < expected.sum() < 3000
+
+
 def test_components(spark):
     links = [(1, 2), (2, 1), (3, 2), (9, 3), (5, 5), (7, 8), (8, 6), *((20, i) for i in range(21, 60))]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "u long, v long")).collect()}
