@@ -8,6 +8,8 @@ a rule names them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +22,21 @@ def good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_rules.keep_good(docs)
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    dropped = verdicts.where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+def _one_of_each(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``find`` keeps. It sees a number for each row as its id, so null and repeated ids do no harm."""
+    numbered = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    kept = find(numbered.select(F.col("_row").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates.find_copies(docs))
+    return _one_of_each(docs, exact_duplicates.find_copies)
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate class."""
-    return _without(docs, near_duplicates.find_classes(docs))
+    return _one_of_each(docs, near_duplicates.find_classes)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
