@@ -31,6 +31,9 @@ CAPACITY = 2048
 # The pieces of one length are numbered in this many independent groups.
 NUMBERING_GROUPS = 1024
 
+# Texts that stand for one token of their own wherever they occur.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                      ("length", pa.int64()), ("ids", pa.binary())])
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -102,12 +105,15 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[np.ndarray, int
 
 
 def tokenized_pieces(documents: DataFrame, capacity: int = CAPACITY, end_id: int = 0,
-                     tokenizer_dir: str | None = None) -> DataFrame:
+                     tokenizer_dir: str | None = None, special_tokens: dict[str, int] = SPECIAL_TOKENS,
+                     token_bytes: int = 4) -> DataFrame:
     """Token ids of every whole text plus ``end_id``, cut into pieces of at most ``capacity``.
 
-    Returns doc_id, piece, start, length and ids (little-endian 32-bit). Only
-    the first piece may be shorter than ``capacity``. A null text counts as
-    empty and gives one piece holding ``end_id``.
+    Returns doc_id, piece, start, length and ids (little-endian integers of
+    ``token_bytes`` bytes, 2 or 4). Only the first piece may be shorter than
+    ``capacity``. A null text counts as empty and gives one piece holding
+    ``end_id``. ``special_tokens`` found in a text become their single id; with
+    none given they are encoded as ordinary text.
     """
     ranks = documents.sparkSession.sparkContext.broadcast(read_rank_file(tokenizer_dir))
 
@@ -115,18 +121,19 @@ def tokenized_pieces(documents: DataFrame, capacity: int = CAPACITY, end_id: int
         import tiktoken
 
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(ranks.value),
-                                  special_tokens={})
-        end = end_id.to_bytes(4, "little")
+                                  special_tokens=special_tokens)
+        special, kind = set(special_tokens), f"<u{token_bytes}"
+        end = end_id.to_bytes(token_bytes, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = coder.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
-                    total, start, piece = len(ids) // 4, 0, 0
+                    ids = coder.encode_to_numpy(text or "", allowed_special=special, disallowed_special=()).astype(kind).tobytes() + end
+                    total, start, piece = len(ids) // token_bytes, 0, 0
                     while start < total:
                         stop = start + ((total - start - 1) % capacity + 1 if piece == 0 else capacity)
-                        rows.append((doc_id, piece, start, stop - start, ids[4 * start:4 * stop]))
+                        rows.append((doc_id, piece, start, stop - start, ids[token_bytes * start:token_bytes * stop]))
                         start, piece = stop, piece + 1
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _PIECES)], schema=_PIECES)
 

@@ -25,6 +25,16 @@ def test_pieces_hold_the_tokens_of_whole_texts(docs, texts):
     assert pieces == {i: [*library.encode(t or "", add_special_tokens=False).ids, 0] for i, t in texts.items()}
 
 
+def test_end_marks_inside_texts_are_single_tokens_unless_ordinary(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "a <|endoftext| b"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in packing.tokenized_pieces(rows).collect()}
+    assert found == {i: [*library.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+    plain = {r.doc_id: np.frombuffer(r.ids, "<u2").tolist() for r in packing.tokenized_pieces(rows, special_tokens={}, token_bytes=2).collect()}
+    assert 50256 in found[0] and not any(50256 in ids for ids in plain.values()) and plain[2] == found[2]
+
+
 @pytest.mark.parametrize("lengths", [[10] * 7, [7, 3, 6, 4, 5, 5, 1, 9], [4] * 30 + [3] * 40 + [1] * 11, [1], []])
 def test_packing_leaves_no_gap_and_no_spare_sequence(spark, lengths):
     rows = spark.createDataFrame([(i, n, None) for i, n in enumerate(lengths)], "doc_id int, length long, offset string")
