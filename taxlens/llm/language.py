@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from taxlens.llm.words import mix, slices
 
-# Texts of each language that a fit reads, about.
+# Texts of each language that a fit reads, about, and the languages it can hold (8 MB for every 64).
 TRAINING_TEXTS = 20_000
+MOST_LANGUAGES = 1024
 # An n-gram belongs to a language if it makes up this share of its n-grams
 # (so a language has at most 50,000), and a tenth of its share in any other.
 LEAST_SHARE, LEAST_RATIO = 2e-5, 0.1
@@ -28,11 +29,13 @@ UNKNOWN = "und"
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Four-byte n-grams of all texts, and where those of each text begin."""
+    """Four-byte n-grams of all texts, each of four bytes or more, and where those of each text begin."""
     at = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[at[0]:at[-1]].astype(np.uint32)
     grams = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16) | data[3:] << np.uint32(24)
-    return grams, np.minimum(at[:-1] - at[0], len(grams) - 1)
+    # The last three bytes of a text begin no n-gram: it would reach into the next text.
+    across = (at[1:-1, None] - at[0] - np.arange(1, 4)).ravel()
+    return np.delete(grams, across), at[:-1] - at[0] - 3 * np.arange(len(texts))
 
 
 def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,9 +63,12 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageFilters:
 
     The sample is drawn by a hash of doc_id. Rows without id, text or
     language are not used; an empty table gives filters without a language.
+    More than ``MOST_LANGUAGES`` languages are an error.
     """
     labelled = labelled.where("doc_id is not null and text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1024).collect()}
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"column lang has more than {MOST_LANGUAGES} languages")
     languages = sorted(sizes)
     if not languages:
         return LanguageFilters([], np.zeros((1, SLOTS), np.uint64))

@@ -74,6 +74,25 @@ def test_languages_of_held_out_texts(spark, sf001, docs):
     assert all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_a_language_score_depends_on_the_text_alone(spark):
+    labelled = [(1, "der hund und die katze", "de"), (2, "the dog and the cat", "en")]
+    filters = language.fit(spark.createDataFrame(labelled, "doc_id long, text string, lang string"))
+    texts = ["der hund", "the", "zz", "", "der hund und the dog"]
+
+    def scores(some: list[str]) -> list[tuple]:
+        rows = spark.createDataFrame(list(enumerate(some)), "doc_id long, text string").coalesce(1)
+        return [(r.lang_pred, r.score) for r in language.predict(rows, filters).orderBy("doc_id").collect()]
+
+    alone = [scores([t])[0] for t in texts]
+    assert scores(texts) == alone and scores(texts[::-1]) == alone[::-1]
+
+
+def test_too_many_languages_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        language.fit(spark.createDataFrame([(1, "a", "de"), (2, "b", "en")], "doc_id long, text string, lang string"))
+
+
 def test_scores_equal_plain_counts(spark):
     rows = {1: "a b a b c", 2: "A b", 3: "c c c d", 4: None, 5: " "}
     words = {i: (t or "").lower().split() for i, t in rows.items()}
