@@ -116,20 +116,16 @@ def order_rules(documents: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MOR
                 rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by estimated rejections per second, highest first.
 
-    Every rule runs alone over the first ``rows`` texts; at most that many
-    rows are held. On an empty table the given order stays.
+    Every rule runs alone over the first ``rows`` texts. ``take`` stops at the
+    first partitions that hold them, and only verdicts leave the tasks. On an
+    empty table the given order stays.
     """
-    sample = documents.select("text").limit(rows).persist()
     value = {}
-    try:
-        sample.count()
-        for rule in rules:
-            found = rejects(rule, {m: MEASURES[m](F.col("text")) for m in rule.measures})
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(found)).first()[0]
-            value[rule.name] = rejected / (time.perf_counter() - began)
-    finally:
-        sample.unpersist()
+    for rule in rules:
+        found = documents.select(rejects(rule, {m: MEASURES[m](F.col("text")) for m in rule.measures}))
+        began = time.perf_counter()
+        rejected = sum(bool(verdict) for verdict, in found.take(rows))
+        value[rule.name] = rejected / (time.perf_counter() - began)
     return sorted(rules, key=lambda rule: -value[rule.name])
 
 
