@@ -32,6 +32,9 @@ SENTENCE_WORDS = 10
 # One of so many consecutive words of a longer sentence begins a new one.
 CUT_WORDS = 6
 
+# Bits of a run's hash that are kept with its place.
+_CHECK = 0xFFFFFFFF
+
 _STOPS = np.zeros(256, bool)
 _STOPS[list(b".!?")] = True
 
@@ -89,12 +92,17 @@ def _runs(documents: DataFrame) -> DataFrame:
 @F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed_words", LongType())]))
 def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
     out = []
-    for text, runs in zip(texts, repeated):
+    for text, places in zip(texts, repeated):
         words = words_of(pa.array([text]))
         starts = sentence_starts(words)
         last = run_ends(starts, len(words.starts))
-        gone = np.unique(np.concatenate([np.arange(r, last[r]) for r in runs]))
         word, byte = np.append(starts, len(words.starts)), np.append(words.starts[starts], len(words.data))
+        # Another text with the same id may have been meant: only a run that is really there goes.
+        runs, check = places >> 32, places & _CHECK
+        there = runs < np.searchsorted(last, len(starts), "right")
+        runs, check = runs[there], check[there]
+        runs = runs[range_hashes(words.hashes, starts[runs], word[last[runs]]).view(np.int64) & _CHECK == check]
+        gone = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.arange(r, last[r]) for r in runs)]))
         keep = np.ones(len(words.data), bool)
         for s in gone:
             keep[byte[s]:byte[s + 1]] = False
@@ -106,15 +114,17 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and removed_words, for every document.
 
     A null text stays null. Rows without an id are returned as they are and
-    take no part; ids are expected to be unique. Text between the removed
-    sentences is kept byte for byte.
+    take no part. Texts that share an id count as one document: a run at the
+    same place in several of them is one place, and stays or goes in all. Text
+    between the removed sentences is kept byte for byte.
     """
     runs = cut_lineage(_runs(documents.where("doc_id is not null")))
     first = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "position", "sentences")).alias("first"))
              .where("n > 1").select("run", "first"))
     apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("position") >= F.col("first.position") + F.col("first.sentences"))
-    later = runs.select("run", "doc_id", "position").join(first, "run").where(apart).groupBy("doc_id").agg(F.collect_set("position").alias("repeated"))
+    place = F.shiftleft(F.col("position").cast("long"), 32).bitwiseOR(F.col("run").bitwiseAND(_CHECK))
+    later = runs.select("run", "doc_id", "position").join(first, "run").where(apart).groupBy("doc_id").agg(F.collect_set(place).alias("repeated"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     joined = texts.join(cut_lineage(later), "doc_id", "left")
-    clean = joined.where("repeated is null").select("doc_id", "text", F.lit(0).cast("long").alias("removed_words"))
-    return clean.unionByName(joined.where("repeated is not null").select("doc_id", _without("text", "repeated").alias("x")).select("doc_id", "x.*"))
+    clean = joined.where("repeated is null or text is null").select("doc_id", "text", F.lit(0).cast("long").alias("removed_words"))
+    return clean.unionByName(joined.where("repeated is not null and text is not null").select("doc_id", _without("text", "repeated").alias("x")).select("doc_id", "x.*"))

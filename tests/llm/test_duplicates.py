@@ -92,6 +92,15 @@ def test_repeated_passage_stays_at_its_first_place_only(spark):
     assert all(found[i].text == text and found[i].removed_words == 0 for i, text in rows if i != 2)
 
 
+def test_texts_with_one_id_lose_only_what_repeats_in_them(spark):
+    passage = "Every part of this passage is shared. It has a few sentences. They are quite short ones. The last one ends here."
+    rows = [(1, passage), (2, "Short and clean."), (2, f"Own words come first here. {passage}"), (2, None),
+            (2, "None of these words repeat. They are clean. So they stay. All of them, to the last one of this text. Every one. Yes.")]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in found) == sorted(
+        (i, "Own words come first here. " if t and t.startswith("Own") else t or "") for i, t in rows)
+
+
 def test_no_long_shared_passage_stays_whatever_stands_before_it(spark):
     def some(name: object, n: int) -> list[str]:
         return [f"{name}w{i}" for i in range(n)]
