@@ -38,6 +38,9 @@ BANDS, BAND_REGISTERS = 25, 8
 # Members of a bucket that one task compares with each other, or with as many others.
 BLOCK_MEMBERS = 256
 
+# Most bits of the filter that tells which texts share a bucket (128 MB).
+FILTER_BITS = 1 << 30
+
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -101,10 +104,31 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
     return float((n / (other + rest_a / v + rest_b / w)).sum())
 
 
-def _shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id and the distinct shingles (32 bits of each) with their counts."""
+def _marks(members: DataFrame) -> np.ndarray:
+    """Bits set where an id of ``members`` hashes to, 8 to 16 for each of them up to ``FILTER_BITS``."""
+    bits = min(FILTER_BITS, 1 << max(10, (8 * members.count()).bit_length()))
+    slots = members.select(F.pmod(F.xxhash64("doc_id"), F.lit(bits)).alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toPandas()
+    marks = np.zeros(bits // 64, np.int64)
+    marks[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return marks.view(np.uint64)
+
+
+def _shingle_sets(documents: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+    """doc_id and the distinct shingles (32 bits of each) with their counts, of all ``members`` and a few others.
+
+    A filter of the members' ids goes to the texts, so no text is shuffled.
+    """
+    marks = documents.sparkSession.sparkContext.broadcast(_marks(members))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column(2).to_numpy().astype(np.uint64) % np.uint64(64 * len(marks.value))
+            found = marks.value[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)
+            yield batch.filter(pa.array(found.astype(bool)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in slices(batches):
+        for part, texts in slices(wanted(batches)):
             words = words_of(texts)
             text, items, counts = _shingles(words, shingle_words)
             packed = []
@@ -113,7 +137,8 @@ def _shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
                 packed.append(own.tobytes() + counts[a:b][where].astype("<u4").tobytes())
             yield pa.record_batch([part.column(0), pa.array(packed, pa.binary())], names=["doc_id", "shingles"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string"))).mapInArrow(run, "doc_id long, shingles binary")
+    return documents.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")), F.xxhash64("doc_id")).mapInArrow(
+        run, "doc_id long, shingles binary")
 
 
 def _weighted(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -199,7 +224,7 @@ def find_classes(documents: DataFrame, threshold: float = THRESHOLD, shingle_wor
     who = F.struct(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("a"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("b"))
     shared = placed.groupBy("bucket").agg(who.alias("who")).where("who.n > 1").groupBy("who").agg(F.min("bucket").alias("bucket"))
     members = cut_lineage(placed.join(shared.select("bucket"), "bucket"))
-    sets = cut_lineage(_shingle_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words))
+    sets = cut_lineage(_shingle_sets(texts, members, shingle_words))
 
     hubs = members.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("u"))
     pairs = members.join(hubs, "bucket").where("doc_id != u").select("u", F.col("doc_id").alias("v")).distinct()
