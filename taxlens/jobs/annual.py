@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from taxlens.plans import annual_checks as C
 from taxlens.plans import annual_panels as P
 from taxlens.plans import annual_rules as R
+from taxlens.plans import continuity as K
 from taxlens.plans import warehouse as W
 from taxlens.sources.tables import Tables
 
@@ -330,3 +331,14 @@ def credit_without_production_months(spark: SparkSession, root: str) -> DataFram
     """Months in which a group books presumed credit without any own production."""
     t = Tables(spark, root)
     return C.credit_without_production_months(t.dcip, t.producao_mensal)
+
+
+def credit_carryover_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months that bring forward another tax credit than the month before carried over."""
+    return K.credit_carryover_breaks(AnnualInputs(spark, root).monthly())
+
+
+def undeclared_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a group was active without a valid monthly declaration."""
+    t = Tables(spark, root)
+    return K.undeclared_activity(t.dime_declaracoes, t.efd_e110, t.dcip, t.producao_mensal)
