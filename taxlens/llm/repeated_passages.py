@@ -32,7 +32,7 @@ SENTENCE_WORDS = 10
 # One of so many consecutive words of a longer sentence begins a new one.
 CUT_WORDS = 6
 
-# Bits of a run's hash that are kept with its place.
+# Bits of a run's hash that are kept with its place if ids repeat.
 _CHECK = 0xFFFFFFFF
 
 _STOPS = np.zeros(256, bool)
@@ -90,18 +90,18 @@ def _runs(documents: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed_words", LongType())]))
-def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+def _without(texts: pd.Series, repeated: pd.Series, kept_bits: pd.Series) -> pd.DataFrame:
     out = []
-    for text, places in zip(texts, repeated):
+    for text, places, bits in zip(texts, repeated, kept_bits):
         words = words_of(pa.array([text]))
         starts = sentence_starts(words)
         last = run_ends(starts, len(words.starts))
         word, byte = np.append(starts, len(words.starts)), np.append(words.starts[starts], len(words.data))
         # Another text with the same id may have been meant: only a run that is really there goes.
-        runs, check = places >> 32, places & _CHECK
+        runs, check = places >> 32, places & bits
         there = runs < np.searchsorted(last, len(starts), "right")
         runs, check = runs[there], check[there]
-        runs = runs[range_hashes(words.hashes, starts[runs], word[last[runs]]).view(np.int64) & _CHECK == check]
+        runs = runs[range_hashes(words.hashes, starts[runs], word[last[runs]]).view(np.int64) & bits == check]
         gone = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.arange(r, last[r]) for r in runs)]))
         keep = np.ones(len(words.data), bool)
         for s in gone:
@@ -122,9 +122,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     first = (runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "position", "sentences")).alias("first"))
              .where("n > 1").select("run", "first"))
     apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("position") >= F.col("first.position") + F.col("first.sentences"))
-    place = F.shiftleft(F.col("position").cast("long"), 32).bitwiseOR(F.col("run").bitwiseAND(_CHECK))
+    repeats = documents.where("doc_id is not null").groupBy(F.col("doc_id").cast("long")).count().where("count > 1")
+    bits = F.lit(0 if repeats.isEmpty() else _CHECK).cast("long")
+    place = F.shiftleft(F.col("position").cast("long"), 32).bitwiseOR(F.col("run").bitwiseAND(bits))
     later = runs.select("run", "doc_id", "position").join(first, "run").where(apart).groupBy("doc_id").agg(F.collect_set(place).alias("repeated"))
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     joined = texts.join(cut_lineage(later), "doc_id", "left")
     clean = joined.where("repeated is null or text is null").select("doc_id", "text", F.lit(0).cast("long").alias("removed_words"))
-    return clean.unionByName(joined.where("repeated is not null and text is not null").select("doc_id", _without("text", "repeated").alias("x")).select("doc_id", "x.*"))
+    return clean.unionByName(joined.where("repeated is not null and text is not null").select("doc_id", _without("text", "repeated", bits).alias("x")).select("doc_id", "x.*"))
