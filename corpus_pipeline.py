@@ -36,7 +36,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate class."""
-    return _one_of_each(docs, near_duplicates.find_classes)
+    return _one_of_each(docs, lambda numbered: near_duplicates.classes_of_rows(numbered.withColumn("row", F.col("doc_id"))))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

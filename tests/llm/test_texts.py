@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from taxlens.llm import backoff_scores, language, personal_data, quality_rules
+from taxlens.llm import backoff_scores, language, near_duplicates, personal_data, quality_rules
+from taxlens.sources.sinks import cut_lineage
 
 
 def _measures(text: str | None) -> tuple:
@@ -120,6 +121,20 @@ def test_empty_tables(no_docs):
     assert backoff_scores.score(no_docs).count() == 0
 
 
+def test_near_duplicates_stage_stores_texts_once(docs, monkeypatch):
+    stored = []
+
+    def counted(df):
+        stored.append("text" in df.columns)
+        return cut_lineage(df)
+
+    monkeypatch.setattr(corpus_pipeline, "cut_lineage", counted)
+    monkeypatch.setattr(near_duplicates, "cut_lineage", counted)
+    left = {r.doc_id for r in corpus_pipeline.dissimilar_texts(docs.sparkSession, docs, "").collect()}
+    assert sum(stored) == 1
+    assert {5, 11, 12, 13, 14, 15, 18} <= left and len(left & {1, 2, 3, 4}) == len(left & {16, 17}) == len(left & {6, 7, 8}) == 1
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     kept = docs
