@@ -65,11 +65,11 @@ def words_of(texts: pa.Array) -> Words:
     return Words(data, at, np.searchsorted(starts, at), starts, ends, range_hashes(data, starts, ends))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """The rows of the batches in parts of bounded text, each with its texts (null as empty)."""
+def slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows of the batches in parts of about ``size`` bytes of text, each with its texts (null as empty)."""
     for batch in batches:
         texts = pc.fill_null(batch.column(column), "")
-        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:

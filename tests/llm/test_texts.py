@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
+import random
 import re
 from collections import Counter
+from itertools import chain
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +117,34 @@ def test_scores_equal_plain_counts(spark):
     assert {r.doc_id: r.log_score for r in found} == {i: pytest.approx(score(i)) if p else None for i, p in pairs.items()}
 
 
+def test_scores_of_several_blocks_need_less_room_than_the_texts(spark, monkeypatch):
+    draw, sizes = random.Random(3), []  # made-up words
+    words = [f"{draw.choice('abcdefgh')}word{i}" for i in range(500)]
+    rows = [(i, " ".join(draw.choices(words, k=400))) for i in range(400)] + [(None, "aword0 x"), (7, "x aword0 x")]
+
+    def stored(df):
+        out = cut_lineage(df)
+        sizes.append(sum(os.path.getsize(f.removeprefix("file://")) for f in out.inputFiles()))
+        return out
+
+    monkeypatch.setattr(backoff_scores, "cut_lineage", stored)
+    found = {r.doc_id: r for r in backoff_scores.score(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    assert sum(sizes) < sum(len(t) for _, t in rows)
+
+    texts = [t.split() for _, t in rows]
+    pairs, single = [Counter(zip(["", *w], w)) for w in texts], Counter(chain.from_iterable(texts))
+    every, after = sum(pairs, Counter()), Counter(chain.from_iterable(["", *w[:-1]] for w in texts))
+
+    def log_sum(w: list[str]) -> float:
+        own, own_single, own_after = Counter(zip(["", *w], w)), Counter(w), Counter(["", *w[:-1]])
+        return sum(math.log((every[p] - own[p]) / (after[p[0]] - own_after[p[0]]) if every[p] > own[p] else
+                            backoff_scores.BACKOFF * max(single[p[1]] - own_single[p[1]], 1) / (single.total() - len(w))) for p in zip(["", *w], w))
+
+    assert found[3].log_score == pytest.approx(log_sum(texts[3]) / 400)
+    assert found[7].n_words == 403 and found[7].log_score == pytest.approx((log_sum(texts[7]) + log_sum(texts[-1])) / 403)
+    assert found[None].n_words == 0 and found[None].log_score is None
+
+
 def test_empty_tables(no_docs):
     assert quality_rules.assess(no_docs).count() == quality_rules.keep_good(no_docs).count() == 0
     assert personal_data.find_spans(no_docs, personal_data.train(no_docs)).count() == 0
